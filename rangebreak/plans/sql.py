@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return, over views named like the
+landed tables. Tests compare the Spark jobs with these statements."""
+
+ORACLE_SQL: dict[str, str] = {}
