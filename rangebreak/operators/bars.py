@@ -25,23 +25,31 @@ def whole_volume(col: Column | str) -> Column:
     return F.coalesce(F.round(c), F.lit(0.0)).cast("bigint")
 
 
-def normalize_bars(raw: DataFrame) -> DataFrame:
-    """One bar row per vendor record: UTC ``ts``, whole ``volume`` (null as 0), ``num_trades``.
-
-    Nothing is filtered or repaired; ``batch`` and ``landed_at`` are carried for deduplication.
-    """
+def parse_bars(raw: DataFrame) -> DataFrame:
+    """Vendor records with the store's names and a UTC ``ts``; values as landed (volume may be null)."""
     return raw.select(
         "ticker",
         epoch_ms_to_utc("timestamp").alias("ts"),
-        "open", "high", "low", "close",
-        whole_volume("volume").alias("volume"),
-        "vwap",
+        "open", "high", "low", "close", "volume", "vwap",
         F.col("transactions").cast("int").alias("num_trades"),
         "batch",
         "landed_at",
     )
 
 
+def finish_bars(parsed: DataFrame) -> DataFrame:
+    """Whole ``volume`` with null as 0."""
+    return parsed.withColumn("volume", whole_volume("volume"))
+
+
+def normalize_bars(raw: DataFrame) -> DataFrame:
+    """One bar row per vendor record: UTC ``ts``, whole ``volume`` (null as 0), ``num_trades``.
+
+    Nothing is filtered or repaired; ``batch`` and ``landed_at`` are carried for deduplication.
+    """
+    return finish_bars(parse_bars(raw))
+
+
 def complete_feed_rows(raw: DataFrame) -> Column:
     """Predicate: the record has every field the bar table requires."""
     cond = F.lit(True)
@@ -60,11 +68,13 @@ def first_landed(bars: DataFrame, key: tuple[str, ...] = ("ticker", "ts"),
                  order: tuple[str, ...] = ("landed_at", "batch")) -> DataFrame:
     """Per key, the row with the smallest ``order`` tuple; exact repeats collapse.
 
-    Rows are compared on ``order`` first and then on all their values, so the pick
-    is deterministic whatever the input order or partitioning.
+    Rows are compared on ``order`` first and then on all their values (a missing value
+    after a present one), so the pick is deterministic whatever the input order or
+    partitioning, and a copy with more fields filled wins over a sparser one.
     """
     rest = [c for c in bars.columns if c not in key]
-    ordering = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest if c not in order])
+    ties = [e for c in rest if c not in order for e in (F.col(c).isNull(), F.col(c))]
+    ordering = F.struct(*[F.col(c) for c in order], *ties)
     picked = bars.groupBy(*key).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_r"))
     return picked.select(*key, *[F.col("_r." + c).alias(c) for c in rest])
 
@@ -72,7 +82,7 @@ def first_landed(bars: DataFrame, key: tuple[str, ...] = ("ticker", "ts"),
 def bar_store_rows(raw: DataFrame) -> DataFrame:
     """Landed records to store rows: complete records only, first landed version per ``(ticker, ts)``."""
     ok, _ = split_quarantine(raw)
-    return first_landed(normalize_bars(ok)).select(*BAR_COLUMNS)
+    return finish_bars(first_landed(parse_bars(ok))).select(*BAR_COLUMNS)
 
 
 def schema_violations(raw: DataFrame) -> DataFrame:
@@ -105,8 +115,8 @@ def day_partitioned(raw: DataFrame, session: Session = Session(), days: DataFram
     be small, such as one pick per day).
     """
     ok, _ = split_quarantine(raw)
-    bars = localize(normalize_bars(ok), session)
+    bars = localize(parse_bars(ok), session)
     if days is not None:
         bars = bars.join(F.broadcast(days.select("ticker", "date").distinct()), ["ticker", "date"], "left_semi")
     bars = bars.repartition("ticker", "date")
-    return first_landed(bars, key=("ticker", "date", "ts"))
+    return finish_bars(first_landed(bars, key=("ticker", "date", "ts")))

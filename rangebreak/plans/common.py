@@ -30,8 +30,9 @@ def vendor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "daily_feed")
     rows = raw.select(
         "ticker", F.to_date(epoch_ms_to_utc("timestamp")).alias("date"), "open", "high", "low", "close",
-        whole_volume("volume").alias("volume"), "vwap", "landed_at")
-    return first_landed(rows, key=("ticker", "date"), order=("landed_at",)).select(*DAILY_COLUMNS)
+        "volume", "vwap", "landed_at")
+    first = first_landed(rows, key=("ticker", "date"), order=("landed_at",))
+    return first.withColumn("volume", whole_volume("volume")).select(*DAILY_COLUMNS)
 
 
 def selected_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +51,13 @@ SQL_BARS = """bars AS (
   SELECT ticker, make_timestamp(timestamp * 1000) AS ts, open, high, low, close,
          CAST(coalesce(round(volume), 0) AS BIGINT) AS volume, vwap, transactions AS num_trades,
          batch, landed_at, timestamp
-  FROM bar_feed
-  WHERE ticker IS NOT NULL AND timestamp IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL
-    AND low IS NOT NULL AND close IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY ticker, timestamp
-                             ORDER BY landed_at, batch, open, high, low, close, volume, vwap, transactions) = 1
+  FROM (SELECT * FROM bar_feed
+        WHERE ticker IS NOT NULL AND timestamp IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL
+          AND low IS NOT NULL AND close IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY ticker, timestamp
+                                   ORDER BY landed_at, batch, open NULLS LAST, high NULLS LAST, low NULLS LAST,
+                                            close NULLS LAST, volume NULLS LAST, vwap NULLS LAST,
+                                            transactions NULLS LAST) = 1)
 )"""
 
 SQL_LBARS = SQL_BARS + """, lbars AS (
@@ -125,10 +128,12 @@ SQL_EXITS = """, touches AS (
 )"""
 
 SQL_VENDOR_DAILY = """vdaily AS (
-  SELECT ticker, date, open, high, low, close, volume, vwap FROM (
-    SELECT ticker, CAST(make_timestamp(timestamp * 1000) AS DATE) AS date, open, high, low, close,
-           CAST(coalesce(round(volume), 0) AS BIGINT) AS volume, vwap, landed_at FROM daily_feed)
-  QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY landed_at, open, high, low, close, volume, vwap) = 1
+  SELECT ticker, date, open, high, low, close, CAST(coalesce(round(volume), 0) AS BIGINT) AS volume, vwap FROM (
+    SELECT ticker, CAST(make_timestamp(timestamp * 1000) AS DATE) AS date, open, high, low, close, volume, vwap,
+           landed_at FROM daily_feed)
+  QUALIFY row_number() OVER (PARTITION BY ticker, date
+                             ORDER BY landed_at, open NULLS LAST, high NULLS LAST, low NULLS LAST, close NULLS LAST,
+                                      volume NULLS LAST, vwap NULLS LAST) = 1
 )"""
 
 SQL_SELECTED = """selected AS (SELECT DISTINCT ticker FROM universe_snapshot WHERE in_top50)"""

@@ -17,7 +17,7 @@ from rangebreak.config import Session
 from rangebreak.operators import bars as B
 from rangebreak.operators import daily as D
 from rangebreak.operators import loading as L
-from rangebreak.plans.common import session_bars, vendor_daily
+from rangebreak.plans.common import SQL_BARS, SQL_ROLLUP, SQL_VENDOR_DAILY, session_bars, vendor_daily
 from rangebreak.sources.store import BarStore, DailyTable
 from rangebreak.sources.tables import read_table
 from rangebreak.workspace import new_store_root
@@ -45,7 +45,7 @@ def load_bars(spark: SparkSession, raw: DataFrame, store_dir: str) -> DataFrame:
     ok, bad = B.split_quarantine(raw)
     bad.write.mode("append").parquet(os.path.join(store_dir, "_quarantine"))
     store = BarStore(spark, os.path.join(store_dir, "bars"), SESSION)
-    store.append_unseen(B.first_landed(B.normalize_bars(ok)).select(*B.BAR_COLUMNS))
+    store.append_unseen(B.bar_store_rows(ok))
     return store.bars()
 
 
@@ -106,7 +106,7 @@ def refresh(spark: SparkSession, raw: DataFrame, store_dir: str) -> DataFrame:
     bad.write.mode("append").parquet(os.path.join(store_dir, "_quarantine"))
     store = BarStore(spark, os.path.join(store_dir, "bars"), SESSION)
     table = DailyTable(spark, os.path.join(store_dir, "daily"))
-    appended = store.append_unseen(B.first_landed(B.normalize_bars(ok)).select(*B.BAR_COLUMNS))
+    appended = store.append_unseen(B.bar_store_rows(ok))
     touched = B.localize(appended, SESSION).select("ticker", "date").distinct()
     touched_months = touched.select(F.date_format("date", "yyyy-MM").alias("month")).distinct()
     stored = store.read().join(F.broadcast(touched_months), "month", "left_semi").drop("month")
@@ -168,3 +168,100 @@ def refresh_plan(spark: SparkSession, data_dir: str, end: dt.date = dt.date(2025
 def refresh_plan_per_ticker(spark: SparkSession, data_dir: str, end: dt.date = dt.date(2025, 1, 31)) -> DataFrame:
     """Range still to load per ticker from its own latest bar, so lagging tickers get filled."""
     return L.refresh_plan(read_table(spark, data_dir, "bar_feed"), end, per_ticker=True)
+
+
+# Reference SQL (DuckDB dialect, over views named like the landed tables) stating what the load
+# jobs return; tests compare each job with its statement.
+
+BARS_NORMALIZE_SQL = """
+SELECT ticker, make_timestamp(timestamp * 1000) AS ts, open, high, low, close,
+       CAST(coalesce(round(volume), 0) AS BIGINT) AS volume, vwap, transactions AS num_trades, batch, landed_at
+FROM bar_feed"""
+
+BARS_SCHEMA_CHECK_SQL = """
+SELECT rule, CAST(violations AS BIGINT) AS violations FROM (
+  SELECT count(*) FILTER (WHERE ticker IS NULL) AS null_ticker,
+         count(*) FILTER (WHERE timestamp IS NULL) AS null_timestamp,
+         count(*) FILTER (WHERE open IS NULL) AS null_open,
+         count(*) FILTER (WHERE high IS NULL) AS null_high,
+         count(*) FILTER (WHERE low IS NULL) AS null_low,
+         count(*) FILTER (WHERE close IS NULL) AS null_close,
+         count(*) FILTER (WHERE volume IS NULL) AS null_volume,
+         count(*) FILTER (WHERE volume IS NOT NULL AND volume <> floor(volume)) AS fractional_volume,
+         count(*) FILTER (WHERE ticker IS NOT NULL AND timestamp IS NOT NULL)
+           - count(DISTINCT (ticker, timestamp)) FILTER (WHERE ticker IS NOT NULL AND timestamp IS NOT NULL)
+           AS duplicate_key
+  FROM bar_feed
+) UNPIVOT (violations FOR rule IN (null_ticker, null_timestamp, null_open, null_high, null_low, null_close,
+                                   null_volume, fractional_volume, duplicate_key))"""
+
+# The bar store after loading everything; loading in batches, by stream or with replays must equal it.
+BAR_STORE_SQL = "WITH " + SQL_BARS + """
+SELECT ticker, ts, open, high, low, close, volume, vwap, num_trades FROM bars"""
+
+DAILY_ROLLUP_SQL = "WITH " + SQL_ROLLUP + """
+SELECT ticker, date, open, high, low, close, volume, vwap FROM rollup"""
+
+DAILY_DIRECT_LOAD_SQL = "WITH " + SQL_VENDOR_DAILY + """
+SELECT ticker, date, open, high, low, close, volume, vwap FROM vdaily"""
+
+
+def daily_replace_sql(since: str | None) -> str:
+    """Vendor rows with the rollup (of sessions from ``since`` on, if given) replacing matching keys."""
+    cond = f"WHERE date >= DATE '{since}'" if since else ""
+    return "WITH " + SQL_ROLLUP + ", " + SQL_VENDOR_DAILY + f""", fresh AS (SELECT * FROM rollup {cond})
+SELECT ticker, date, open, high, low, close, volume, vwap FROM fresh
+UNION ALL
+SELECT ticker, date, open, high, low, close, volume, vwap FROM vdaily
+WHERE (ticker, date) NOT IN (SELECT (ticker, date) FROM fresh)"""
+
+
+DAILY_BAR_BUILD_SQL = daily_replace_sql(None)
+DAILY_UPSERT_SQL = daily_replace_sql("2024-07-01")
+
+SQL_ACTIVE = """active AS (
+  SELECT DISTINCT upper(trim(symbol)) AS ticker FROM listings WHERE symbol IS NOT NULL
+  EXCEPT
+  SELECT upper(trim(symbol)) FROM exclusions WHERE symbol IS NOT NULL
+)"""
+
+ACTIVE_SYMBOLS_SQL = "WITH " + SQL_ACTIVE + " SELECT ticker FROM active"
+
+SQL_CHUNKS = SQL_ACTIVE + """, chunks AS (
+  SELECT ticker, timespan, CAST(s AS DATE) AS chunk_start, least(CAST(s AS DATE) + 29, DATE '2024-12-31') AS chunk_end
+  FROM active, (VALUES ('minute'), ('day')) AS t(timespan),
+       generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2024-12-31', INTERVAL 30 DAY) AS g(s)
+)"""
+
+DATE_CHUNKS_SQL = "WITH " + SQL_CHUNKS + " SELECT ticker, timespan, chunk_start, chunk_end FROM chunks"
+
+PENDING_CHUNKS_SQL = "WITH " + SQL_CHUNKS + """
+SELECT ticker, timespan, chunk_start, chunk_end FROM chunks c
+WHERE NOT EXISTS (SELECT 1 FROM load_ledger l WHERE l.status = 'ok' AND l.ticker = c.ticker
+                  AND l.timespan = c.timespan AND l.chunk_start = c.chunk_start)"""
+
+SQL_LATEST_ATTEMPTS = """latest AS (
+  SELECT ticker, timespan, chunk_start, chunk_end, rows_downloaded, status, error_msg, downloaded_at
+  FROM load_ledger
+  QUALIFY row_number() OVER (PARTITION BY ticker, timespan, chunk_start
+                             ORDER BY downloaded_at DESC, chunk_end DESC NULLS LAST,
+                                      rows_downloaded DESC NULLS LAST, status DESC NULLS LAST,
+                                      error_msg DESC NULLS LAST) = 1
+)"""
+
+LOAD_LOG_UPSERT_SQL = "WITH " + SQL_LATEST_ATTEMPTS + " SELECT * FROM latest"
+
+LOAD_PROGRESS_SQL = "WITH " + SQL_LATEST_ATTEMPTS + """
+SELECT status, count(*) AS chunks, CAST(coalesce(sum(rows_downloaded), 0) AS BIGINT) AS rows
+FROM latest GROUP BY status"""
+
+REFRESH_PLAN_SQL = """
+SELECT ticker, CAST(make_timestamp((SELECT max(timestamp) FROM bar_feed) * 1000) AS DATE) + 1 AS start,
+       DATE '2025-01-31' AS "end"
+FROM (SELECT DISTINCT ticker FROM bar_feed)
+WHERE CAST(make_timestamp((SELECT max(timestamp) FROM bar_feed) * 1000) AS DATE) + 1 <= DATE '2025-01-31'"""
+
+REFRESH_PLAN_PER_TICKER_SQL = """
+SELECT ticker, start, DATE '2025-01-31' AS "end" FROM (
+  SELECT ticker, CAST(make_timestamp(max(timestamp) * 1000) AS DATE) + 1 AS start FROM bar_feed GROUP BY ticker)
+WHERE start <= DATE '2025-01-31'"""
