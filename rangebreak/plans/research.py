@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rangebreak.config import Costs, Session, SetupRules
 from rangebreak.operators import signals, trades
-from rangebreak.plans.common import session_bars
+from rangebreak.plans.common import (SQL_DAYS, SQL_EXITS, SQL_LBARS, SQL_PERCENT_BRACKETS, SQL_RANGE_BRACKETS,
+                                     session_bars, sql_entries)
 
 SESSION = Session()
 RULES = SetupRules()
@@ -108,3 +109,58 @@ def r_multiple_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """R-multiple statistics of the study trades under several relative-volume screens."""
     from rangebreak.operators.relvol import r_multiple_sweep as sweep
     return sweep(study_trades(spark, data_dir), relative_volume(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, over views named like the landed tables) stating what the research
+# jobs return; tests compare each job with its statement.
+SESSION_LOCALIZE_SQL = "WITH " + SQL_LBARS + """
+SELECT ticker, ts, date, m, open, high, low, close, volume FROM lbars"""
+
+OPENING_RANGE_SQL = "WITH " + SQL_DAYS + """
+SELECT ticker, date, day_bars, range_bars, orb_high, orb_low, width, orb_volume, valid FROM days"""
+
+SETUP_BARS_SQL = "WITH " + SQL_DAYS + """
+SELECT ticker, date, ts, m, open, high, low, close, orb_high, orb_low FROM setups"""
+
+BREAKOUT_ENTRY_SQL = "WITH " + SQL_DAYS + sql_entries(870) + """
+SELECT ticker, date, direction, entry_time, signal_close, entry_price, orb_high, orb_low FROM entries"""
+
+PERCENT_BRACKET_SQL = "WITH " + SQL_DAYS + sql_entries(870) + SQL_PERCENT_BRACKETS + """
+SELECT ticker, date, direction, entry_price, risk, stop, target FROM brackets"""
+
+RANGE_BRACKET_SQL = "WITH " + SQL_DAYS + sql_entries(None) + SQL_RANGE_BRACKETS + """
+SELECT ticker, date, direction, entry_price, risk, stop, target FROM brackets"""
+
+FIRST_TOUCH_EXIT_SQL = "WITH " + SQL_DAYS + sql_entries(870) + SQL_PERCENT_BRACKETS + SQL_EXITS + """
+SELECT ticker, date, direction, entry_price, exit_time, exit_price, reason_exit FROM exits"""
+
+UNCLOSED_ENTRIES_SQL = "WITH " + SQL_DAYS + sql_entries(870) + SQL_PERCENT_BRACKETS + SQL_EXITS + """
+SELECT b.ticker, b.date, b.direction, b.entry_time, b.entry_price, l.last_bar_ts, l.last_close
+FROM brackets b
+JOIN (SELECT ticker, date, max(ts) AS last_bar_ts, arg_max(close, ts) AS last_close FROM setups GROUP BY ticker, date) l
+  USING (ticker, date)
+WHERE NOT EXISTS (SELECT 1 FROM exits e WHERE e.ticker = b.ticker AND e.date = b.date)"""
+
+FIXED_RISK_SIZE_SQL = "WITH " + SQL_DAYS + sql_entries(None) + SQL_RANGE_BRACKETS + """
+SELECT ticker, date, risk, CAST(greatest(1, floor(1e2 / risk)) AS BIGINT) AS shares FROM brackets"""
+
+ORB_ALL_TICKERS_SQL = "WITH " + SQL_DAYS + sql_entries(None) + SQL_RANGE_BRACKETS + SQL_EXITS + """
+SELECT ticker, date, strftime(date, '%Y-%m') AS month,
+       side * (exit_price - entry_price) * shares - greatest(shares * 1e-2, 2e0) AS pnl,
+       reason_exit AS reason, direction AS dir, orb_high - orb_low AS orb_range, orb_volume
+FROM (SELECT *, CAST(greatest(1, floor(1e2 / risk)) AS BIGINT) AS shares FROM exits)"""
+
+SQL_RELVOL = SQL_DAYS + """, relvol AS (
+  SELECT ticker, date, orb_volume, prev_avg, CASE WHEN prev_avg <> 0 THEN orb_volume / prev_avg END AS relvol, valid
+  FROM (SELECT *, avg(orb_volume) OVER (PARTITION BY ticker ORDER BY date
+                                        ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS prev_avg
+        FROM days WHERE range_bars >= 1)
+)"""
+
+RELATIVE_VOLUME_SQL = "WITH " + SQL_RELVOL + " SELECT * FROM relvol"
+
+RELVOL_SCREEN_SQL = "WITH " + SQL_RELVOL + """
+SELECT date, CAST(rank AS INTEGER) AS rank, ticker, relvol FROM (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY relvol DESC NULLS LAST, ticker) AS rank
+  FROM relvol WHERE valid AND relvol >= 1.0)
+WHERE rank <= 20"""
