@@ -18,7 +18,7 @@ from rangebreak.operators import search as S
 from rangebreak.operators import trades as TR
 from rangebreak.operators import universe as U
 from rangebreak.operators.metrics import backtest_metrics as metrics_of
-from rangebreak.plans.common import selected_tickers, vendor_daily
+from rangebreak.plans.common import SQL_SELECTED, SQL_VENDOR_DAILY, selected_tickers, sql_round, vendor_daily
 from rangebreak.sources.tables import read_table
 from rangebreak.workspace import new_store_root, shared_dir
 
@@ -116,7 +116,8 @@ def trades_save(spark: SparkSession, data_dir: str, store_dir: str | None = None
     if t.limit(1).count() > 0:
         (t.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(os.path.join(store_dir, "trades")))
-        stored = spark.read.parquet(os.path.join(store_dir, "trades"))
+        stored = (spark.read.parquet(os.path.join(store_dir, "trades"))
+                  .withColumn("run_id", F.col("run_id").cast("bigint")))
         return stored.join(t.select("run_id").distinct(), "run_id", "left_semi").select(*TRADE_SAVE_COLUMNS)
     return t.select(*TRADE_SAVE_COLUMNS)
 
@@ -198,3 +199,84 @@ def grid_search_run(spark: SparkSession, data_dir: str, start: dt.date = START,
             .parquet(os.path.join(store_dir, "trades"))
         rec.write.mode("append").parquet(os.path.join(store_dir, "runs"))
     return top
+
+
+# Reference SQL (DuckDB dialect, over views named like the landed tables) stating what the backtest
+# jobs return; tests compare each job with its statement.
+SQL_SCORES = SQL_VENDOR_DAILY + ", " + SQL_SELECTED + """, d AS (
+  SELECT * FROM vdaily WHERE ticker IN (SELECT ticker FROM selected) AND volume > 0 AND close > 0
+), cal AS (
+  SELECT DISTINCT date FROM d WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+), scores AS (
+  SELECT t.ticker, c.date,
+         avg(d.volume * d.close) / 1e8 * avg((d.high - d.low) / greatest(d.close, 1e-2) * 100) AS score,
+         count(*) AS rows
+  FROM (SELECT DISTINCT ticker FROM d) t CROSS JOIN cal c
+  JOIN d ON d.ticker = t.ticker AND d.date >= c.date - 180 AND d.date < c.date
+  GROUP BY t.ticker, c.date HAVING count(*) >= 20
+)"""
+
+TRAILING_SCORE_SQL = "WITH " + SQL_SCORES + " SELECT ticker, date, score, rows FROM scores"
+
+DAILY_CANDIDATES_SQL = "WITH " + SQL_SCORES + """
+SELECT date, CAST(rank AS INTEGER) AS rank, ticker, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY score DESC, ticker) AS rank FROM scores)
+WHERE rank <= 1"""
+
+TRADE_PNL_SQL = """
+SELECT trade_uid, pnl_gross, commission, pnl_gross - commission AS pnl_net FROM (
+  SELECT trade_uid,
+         (CASE direction WHEN 'LONG' THEN 1 WHEN 'SHORT' THEN -1 END) * (exit_price - entry_price) * shares AS pnl_gross,
+         greatest(shares * 5e-3 * 2, 2e0) AS commission
+  FROM trade_log WHERE exit_price IS NOT NULL)"""
+
+COMPOUNDING_LEDGER_SQL = """
+WITH RECURSIVE t AS (
+  SELECT run_id, trade_id, CASE direction WHEN 'LONG' THEN 1e0 ELSE -1e0 END AS side, entry_price, exit_price,
+         abs(entry_price - stop_loss) AS risk,
+         row_number() OVER (PARTITION BY run_id ORDER BY trade_id) AS i
+  FROM trade_log
+  WHERE run_id IN (SELECT run_id FROM trade_runs WHERE strategy = 'ORB_v4')
+    AND exit_price IS NOT NULL AND abs(entry_price - stop_loss) > 0
+), ledger(run_id, i, trade_id, shares, net, cap) AS (
+  SELECT DISTINCT run_id, 0, CAST(NULL AS INTEGER), CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE), 1e4 FROM t
+  UNION ALL
+  SELECT run_id, i, trade_id, shares, net, cap + net FROM (
+    SELECT *, side * (exit_price - entry_price) * shares - greatest(shares * 1e-2, 2e0) AS net FROM (
+      SELECT t.run_id, t.i, t.trade_id, t.side, t.entry_price, t.exit_price, l.cap,
+             CAST(least(greatest(1, floor(l.cap * 1e-2 / t.risk)), greatest(1, floor(l.cap * 95e-2 / t.entry_price)))
+                  AS BIGINT) AS shares
+      FROM ledger l JOIN t ON t.run_id = l.run_id AND t.i = l.i + 1))
+)
+SELECT run_id, trade_id, shares, """ + sql_round("net") + """ AS pnl_net, cap AS capital_after
+FROM ledger WHERE i > 0"""
+
+SQL_SAVED_RUN = """saved AS (
+  SELECT max(run_id) AS run_id FROM trade_runs WHERE run_id IN (SELECT run_id FROM trade_log)
+)"""
+
+TRADES_SAVE_SQL = "WITH " + SQL_SAVED_RUN + """
+SELECT run_id, trade_id, ticker, date, direction, entry_time, """ + sql_round("entry_price") + """ AS entry_price,
+       exit_time, """ + sql_round("exit_price") + """ AS exit_price, shares,
+       """ + sql_round("pnl_gross") + " AS pnl_gross, " + sql_round("pnl_net") + """ AS pnl_net,
+       """ + sql_round("commission") + """ AS commission, 0e0 AS slippage,
+       """ + sql_round("orb_high") + " AS orb_high, " + sql_round("orb_low") + " AS orb_low, " + \
+    sql_round("stop_loss") + """ AS stop_loss, reason_exit
+FROM trade_log WHERE run_id = (SELECT run_id FROM saved)"""
+
+RUN_REGISTER_SQL = "WITH " + SQL_SAVED_RUN + """
+SELECT (SELECT coalesce(max(run_id), 0) + 1 FROM trade_runs) AS run_id, TIMESTAMP '2025-02-01 00:00:00' AS run_date,
+       'ORB_v4' AS strategy, min(date) AS period_start, max(date) AS period_end, count(*) AS total_trades,
+       '{"v": "v4", "sl": 0.5, "tp": 2.0, "start": "2024-01-01", "end": null, "max_daily_trades": 1}' AS params_json
+FROM trade_log WHERE run_id = (SELECT run_id FROM saved)
+HAVING count(*) > 0"""
+
+GRID_BEST_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_pnl_net DESC, run_id) AS INTEGER) AS rank, run_id, sl, tp, trades,
+       total_pnl_net
+FROM (SELECT r.run_id, CAST(json_extract_string(r.params_json, '$.sl') AS DOUBLE) AS sl,
+             CAST(json_extract_string(r.params_json, '$.tp') AS DOUBLE) AS tp, t.trades, t.total_pnl_net
+      FROM trade_runs r
+      JOIN (SELECT run_id, count(*) AS trades, """ + sql_round("sum(pnl_net)") + """ AS total_pnl_net
+            FROM trade_log GROUP BY run_id) t ON t.run_id = r.run_id)
+QUALIFY rank <= 20"""
