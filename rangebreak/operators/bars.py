@@ -79,10 +79,16 @@ def first_landed(bars: DataFrame, key: tuple[str, ...] = ("ticker", "ts"),
     return picked.select(*key, *[F.col("_r." + c).alias(c) for c in rest])
 
 
+def first_landed_bars(raw: DataFrame) -> DataFrame:
+    """Complete landed records reduced to the first landed version per ``(ticker, ts)``, with their
+    landing columns ``batch`` and ``landed_at``."""
+    ok, _ = split_quarantine(raw)
+    return finish_bars(first_landed(parse_bars(ok))).select(*BAR_COLUMNS, "batch", "landed_at")
+
+
 def bar_store_rows(raw: DataFrame) -> DataFrame:
     """Landed records to store rows: complete records only, first landed version per ``(ticker, ts)``."""
-    ok, _ = split_quarantine(raw)
-    return finish_bars(first_landed(parse_bars(ok))).select(*BAR_COLUMNS)
+    return first_landed_bars(raw).select(*BAR_COLUMNS)
 
 
 def schema_violations(raw: DataFrame) -> DataFrame:

@@ -36,6 +36,25 @@ def bars_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.schema_violations(read_table(spark, data_dir, "bar_feed"))
 
 
+def quarantine(spark: SparkSession, bad: DataFrame, store_dir: str) -> None:
+    """Append incomplete records to ``store_dir/_quarantine`` unless an identical record is there already."""
+    path = os.path.join(store_dir, "_quarantine")
+    bad = bad.distinct()
+    if _has_files(spark, path):
+        seen = spark.read.schema(bad.schema).parquet(path)
+        cond = [bad[c].eqNullSafe(seen[c]) for c in bad.columns]
+        bad = bad.join(seen, cond, "left_anti")
+    bad = bad.checkpoint(eager=True)
+    if bad.limit(1).count() > 0:
+        bad.write.mode("append").parquet(path)
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def load_bars(spark: SparkSession, raw: DataFrame, store_dir: str) -> DataFrame:
     """Load landed records into the bar store at ``store_dir``: quarantine incomplete records
     (appended under ``_quarantine``), keep the first landed version of each new key, append it.
@@ -43,9 +62,9 @@ def load_bars(spark: SparkSession, raw: DataFrame, store_dir: str) -> DataFrame:
     Rerunning with the same or overlapping records adds nothing twice.
     """
     ok, bad = B.split_quarantine(raw)
-    bad.write.mode("append").parquet(os.path.join(store_dir, "_quarantine"))
+    quarantine(spark, bad, store_dir)
     store = BarStore(spark, os.path.join(store_dir, "bars"), SESSION)
-    store.append_unseen(B.bar_store_rows(ok))
+    store.insert(B.first_landed_bars(ok))
     return store.bars()
 
 
@@ -103,10 +122,10 @@ def refresh(spark: SparkSession, raw: DataFrame, store_dir: str) -> DataFrame:
     """Append newly landed records to the bar store and rebuild the daily rows of the sessions
     that received a bar, from the stored bars of those sessions. Rerunning changes nothing."""
     ok, bad = B.split_quarantine(raw)
-    bad.write.mode("append").parquet(os.path.join(store_dir, "_quarantine"))
+    quarantine(spark, bad, store_dir)
     store = BarStore(spark, os.path.join(store_dir, "bars"), SESSION)
     table = DailyTable(spark, os.path.join(store_dir, "daily"))
-    appended = store.append_unseen(B.bar_store_rows(ok))
+    appended = store.insert(B.first_landed_bars(ok))
     touched = B.localize(appended, SESSION).select("ticker", "date").distinct()
     touched_months = touched.select(F.date_format("date", "yyyy-MM").alias("month")).distinct()
     stored = store.read().join(F.broadcast(touched_months), "month", "left_semi").drop("month")

@@ -41,7 +41,14 @@ def _has_parts(spark: SparkSession, path: str) -> bool:
 
 
 class BarStore:
-    """Minute bars keyed by ``(ticker, ts)``, partitioned by session month; first write wins."""
+    """Minute bars keyed by ``(ticker, ts)``, partitioned by session month.
+
+    The earliest landed version of a key wins (``landed_at``, then ``batch``), whatever order
+    the records are loaded in: a later version never replaces a stored bar, and an earlier one
+    that arrives late replaces it. The files keep ``batch`` and ``landed_at`` for that test.
+    """
+
+    LANDING = ["batch", "landed_at"]
 
     def __init__(self, spark: SparkSession, path: str, session: Session = Session()):
         self.spark, self.path, self.session = spark, path, session
@@ -51,30 +58,49 @@ class BarStore:
         return F.date_format(local_date(ts_col, self.session.tz), "yyyy-MM")
 
     def read(self) -> DataFrame:
-        """Stored bars with their partition month."""
+        """Stored bars with their landing columns and partition month."""
         if not _has_parts(self.spark, self.path):
-            return self.spark.createDataFrame([], BARS).withColumn(PART, F.lit(None).cast("string"))
-        return self.spark.read.parquet(self.path).select(*BAR_COLUMNS, PART)
+            empty = self.spark.createDataFrame([], BARS)
+            return (empty.withColumn("batch", F.lit(None).cast("string"))
+                    .withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
+                    .withColumn(PART, F.lit(None).cast("string")))
+        return self.spark.read.parquet(self.path).select(*BAR_COLUMNS, *self.LANDING, PART)
 
     def bars(self) -> DataFrame:
         return self.read().select(*BAR_COLUMNS)
 
-    def append_unseen(self, rows: DataFrame) -> DataFrame:
-        """Append rows whose ``(ticker, ts)`` the store lacks; returns the appended rows' keys and months.
+    def _write(self, df: DataFrame, mode: str) -> None:
+        w = df.repartition(PART).sortWithinPartitions("ticker", "ts").write.mode(mode)
+        if mode == "overwrite":
+            w = w.option("partitionOverwriteMode", "dynamic")
+        w.partitionBy(PART).parquet(self.path)
+
+    def insert(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` (one per key, with ``batch`` and ``landed_at``); returns the rows that changed the store.
 
-        ``rows`` must hold one row per key (deduplicated already). The anti join reads only
-        the months present in ``rows``.
+        Keys the store lacks are appended. A key whose stored version landed later than the
+        incoming one is replaced by rewriting only the months holding such keys, which happens
+        only when records arrive out of landing order. The anti join reads only the months
+        present in ``rows``. Rerunning after a failure at any point gives the same store.
         """
-        incoming = rows.select(*BAR_COLUMNS).withColumn(PART, self.month_of())
-        existing = self.read()
+        incoming = rows.select(*BAR_COLUMNS, *self.LANDING).withColumn(PART, self.month_of())
         touched = incoming.select(PART).distinct()
-        existing = existing.join(F.broadcast(touched), PART, "left_semi")
-        new = incoming.join(existing.select(*BAR_KEY, PART), BAR_KEY + [PART], "left_anti")
-        # Materialize before writing: the anti join reads the same folder the append writes to.
-        new = new.checkpoint(eager=True)
-        (new.repartition(PART).sortWithinPartitions("ticker", "ts")
-         .write.mode("append").partitionBy(PART).parquet(self.path))
-        return new
+        stored = (self.read().join(F.broadcast(touched), PART, "left_semi")
+                  .select(*BAR_KEY, F.struct(*self.LANDING).alias("_stored")))
+        j = incoming.join(stored, BAR_KEY, "left")
+        earlier = F.struct(*self.LANDING) < F.col("_stored")
+        # Materialize before writing: the comparison reads the folder the writes change.
+        changed = (j.filter(F.col("_stored").isNull() | earlier)
+                   .withColumn("_replace", F.col("_stored").isNotNull()).drop("_stored")
+                   .checkpoint(eager=True))
+        self._write(changed.filter(~F.col("_replace")).drop("_replace"), "append")
+        better = changed.filter(F.col("_replace")).drop("_replace")
+        if better.limit(1).count() > 0:
+            months = better.select(PART).distinct()
+            kept = (self.read().join(F.broadcast(months), PART, "left_semi")
+                    .join(better.select(*BAR_KEY), BAR_KEY, "left_anti"))
+            self._write(kept.unionByName(better).checkpoint(eager=True), "overwrite")
+        return changed.drop("_replace")
 
 
 class DailyTable:

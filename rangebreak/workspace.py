@@ -15,14 +15,14 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; created and registered only if unset."""
-    conf_dir = None
-    try:
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    except Exception:
-        conf_dir = None
-    if not conf_dir:
-        conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    Only a local session without the setting (a test or a laptop run) gets a fresh folder of
+    its own; on a cluster the setting is required, since executors on other machines must
+    see what is written.
+    """
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(conf_dir)
@@ -30,6 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="rangebreak-")
     spark.sparkContext.setCheckpointDir(local)
     return local
