@@ -26,3 +26,27 @@ def local_minute(ts: Column | str, tz: str) -> Column:
     """Minute of the local day, hour * 60 + minute."""
     lt = local_time(ts, tz)
     return (F.hour(lt) * 60 + F.minute(lt)).cast("int")
+
+
+def zone_offsets_minutes(tz: str, first_year: int = 1990, last_year: int = 2060) -> tuple[int, int]:
+    """Smallest and largest UTC offset of ``tz`` in minutes over the given years (sampled twice a month)."""
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    zone = ZoneInfo(tz)
+    offs = {int(dt.datetime(y, mo, d, 12, tzinfo=zone).utcoffset().total_seconds() // 60)
+            for y in range(first_year, last_year + 1) for mo in range(1, 13) for d in (1, 15)}
+    return min(offs), max(offs)
+
+
+def utc_minutes_may_fall_in(ts: Column | str, tz: str, start_m: int, end_m: int) -> Column:
+    """Cheap superset test on a UTC timestamp: could its local minute of day in ``tz`` lie in
+    ``[start_m, end_m)``? Uses only the UTC clock and the zone's offset range, so it costs
+    no zone conversion and can run before a shuffle to drop bars that can never qualify."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    lo_off, hi_off = zone_offsets_minutes(tz)
+    lo, width = start_m - hi_off, (end_m - start_m) + (hi_off - lo_off)
+    if width >= 1440:
+        return F.lit(True)
+    utc_m = F.hour(c) * 60 + F.minute(c)
+    return F.pmod(utc_m - F.lit(lo), F.lit(1440)) < F.lit(width)

@@ -9,11 +9,11 @@ the most active ticker across all tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangebreak.config import Session
-from rangebreak.functions.timecols import epoch_ms_to_utc, local_date, local_minute
+from rangebreak.functions.timecols import epoch_ms_to_utc, local_time, utc_minutes_may_fall_in
 
 BAR_COLUMNS = ["ticker", "ts", "open", "high", "low", "close", "volume", "vwap", "num_trades"]
 REQUIRED_FEED_COLUMNS = ["ticker", "timestamp", "open", "high", "low", "close"]
@@ -70,13 +70,14 @@ def first_landed(bars: DataFrame, key: tuple[str, ...] = ("ticker", "ts"),
 
     Rows are compared on ``order`` first and then on all their values (a missing value
     after a present one), so the pick is deterministic whatever the input order or
-    partitioning, and a copy with more fields filled wins over a sparser one.
+    partitioning, and a copy with more fields filled wins over a sparser one. A
+    ``row_number`` window sorts within the key's partition (its comparator is generated
+    code); if ``bars`` is already hash-partitioned on a subset of ``key`` no exchange is added.
     """
-    rest = [c for c in bars.columns if c not in key]
-    ties = [e for c in rest if c not in order for e in (F.col(c).isNull(), F.col(c))]
-    ordering = F.struct(*[F.col(c) for c in order], *ties)
-    picked = bars.groupBy(*key).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_r"))
-    return picked.select(*key, *[F.col("_r." + c).alias(c) for c in rest])
+    rest = [c for c in bars.columns if c not in key and c not in order]
+    ordering = [F.col(c).asc_nulls_last() for c in order] + [F.col(c).asc_nulls_last() for c in rest]
+    w = Window.partitionBy(*key).orderBy(*ordering)
+    return bars.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def first_landed_bars(raw: DataFrame) -> DataFrame:
@@ -107,21 +108,33 @@ def schema_violations(raw: DataFrame) -> DataFrame:
 
 
 def localize(bars: DataFrame, session: Session = Session()) -> DataFrame:
-    """Attach the exchange-local session ``date`` and minute of day ``m`` to each bar."""
-    return bars.withColumn("date", local_date("ts", session.tz)).withColumn("m", local_minute("ts", session.tz))
+    """Attach the exchange-local session ``date`` and minute of day ``m`` to each bar.
+
+    The zone conversion is the costly part, so it is computed once per row into a column
+    that both derived columns read (the optimizer keeps the two projections apart).
+    """
+    lt = bars.withColumn("_lt", local_time("ts", session.tz))
+    return lt.withColumn("date", F.to_date("_lt")).withColumn(
+        "m", (F.hour("_lt") * 60 + F.minute("_lt")).cast("int")).drop("_lt")
 
 
-def day_partitioned(raw: DataFrame, session: Session = Session(), days: DataFrame | None = None) -> DataFrame:
+def day_partitioned(raw: DataFrame, session: Session = Session(), days: DataFrame | None = None,
+                    minutes: tuple[int, int] | None = None) -> DataFrame:
     """Complete landed records as deduplicated, localized bars hash-partitioned by ``(ticker, date)``.
 
     The one shuffle of the bar pipeline: records are localized first, repartitioned on the
     session day, and deduplicated on ``(ticker, date, ts)`` inside that partitioning, so the
     range, entry and exit steps that follow need no further exchange. ``days`` (ticker, date),
     when given, keeps only those sessions before the shuffle (a broadcast semi join; it must
-    be small, such as one pick per day).
+    be small, such as one pick per day). ``minutes`` ``(start, end)``, when given, drops before
+    the shuffle every bar whose local minute can never lie in ``[start, end)``; callers still
+    filter on ``m`` exactly.
     """
     ok, _ = split_quarantine(raw)
-    bars = localize(parse_bars(ok), session)
+    parsed = parse_bars(ok)
+    if minutes is not None:
+        parsed = parsed.filter(utc_minutes_may_fall_in("ts", session.tz, *minutes))
+    bars = localize(parsed, session)
     if days is not None:
         bars = bars.join(F.broadcast(days.select("ticker", "date").distinct()), ["ticker", "date"], "left_semi")
     bars = bars.repartition("ticker", "date")

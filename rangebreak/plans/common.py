@@ -18,9 +18,15 @@ def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_bars(spark: SparkSession, data_dir: str, session: Session = Session(),
-                 days: DataFrame | None = None) -> DataFrame:
-    """Stored bars with their exchange-local session date and minute, partitioned by ``(ticker, date)``."""
-    return day_partitioned(read_table(spark, data_dir, "bar_feed"), session, days)
+                 days: DataFrame | None = None, minutes: tuple[int, int] | None = None) -> DataFrame:
+    """Stored bars with their exchange-local session date and minute, partitioned by ``(ticker, date)``;
+    ``minutes`` lets bars that can never fall in that local window be dropped before the shuffle."""
+    return day_partitioned(read_table(spark, data_dir, "bar_feed"), session, days, minutes)
+
+
+def regular_session_bars(spark: SparkSession, data_dir: str, session: Session = Session()) -> DataFrame:
+    """Stored bars that may lie in the regular session, as input to the daily rollup."""
+    return session_bars(spark, data_dir, session, minutes=(session.open_m, session.close_m))
 
 
 def vendor_daily(spark: SparkSession, data_dir: str) -> DataFrame:

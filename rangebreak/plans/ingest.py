@@ -17,7 +17,7 @@ from rangebreak.config import Session
 from rangebreak.operators import bars as B
 from rangebreak.operators import daily as D
 from rangebreak.operators import loading as L
-from rangebreak.plans.common import SQL_BARS, SQL_ROLLUP, SQL_VENDOR_DAILY, session_bars, vendor_daily
+from rangebreak.plans.common import SQL_BARS, SQL_ROLLUP, SQL_VENDOR_DAILY, regular_session_bars, vendor_daily
 from rangebreak.sources.store import BarStore, DailyTable
 from rangebreak.sources.tables import read_table
 from rangebreak.workspace import new_store_root
@@ -87,7 +87,7 @@ def bars_insert_ignore(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular-session daily bars rolled up from the bar store (New York dates)."""
-    return D.daily_rollup(session_bars(spark, data_dir, SESSION), SESSION)
+    return D.daily_rollup(regular_session_bars(spark, data_dir, SESSION), SESSION)
 
 
 def daily_direct_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -103,7 +103,7 @@ def daily_bar_build(spark: SparkSession, data_dir: str, store_dir: str | None =
     store_dir = store_dir or new_store_root(spark, "daily_bar_build")
     table = DailyTable(spark, os.path.join(store_dir, "daily"))
     table.append_unseen(vendor_daily(spark, data_dir))
-    table.replace(D.daily_rollup(session_bars(spark, data_dir, SESSION), SESSION))
+    table.replace(D.daily_rollup(regular_session_bars(spark, data_dir, SESSION), SESSION))
     return table.rows()
 
 
@@ -113,7 +113,7 @@ def daily_upsert(spark: SparkSession, data_dir: str, since: dt.date = dt.date(20
     store_dir = store_dir or new_store_root(spark, "daily_upsert")
     table = DailyTable(spark, os.path.join(store_dir, "daily"))
     table.append_unseen(vendor_daily(spark, data_dir))
-    fresh = D.daily_rollup(session_bars(spark, data_dir, SESSION), SESSION).filter(F.col("date") >= F.lit(since))
+    fresh = D.daily_rollup(regular_session_bars(spark, data_dir, SESSION), SESSION).filter(F.col("date") >= F.lit(since))
     table.replace(fresh)
     return table.rows()
 
