@@ -50,3 +50,10 @@ def utc_minutes_may_fall_in(ts: Column | str, tz: str, start_m: int, end_m: int)
         return F.lit(True)
     utc_m = F.hour(c) * 60 + F.minute(c)
     return F.pmod(utc_m - F.lit(lo), F.lit(1440)) < F.lit(width)
+
+
+def utc_day_span(tz: str) -> tuple[int, int]:
+    """Days ``(a, b)`` such that every instant of local day D in ``tz`` falls on a UTC date in
+    ``[D + a, D + b]``, from the zone's offset range (New York gives (0, 1))."""
+    lo_off, hi_off = zone_offsets_minutes(tz)
+    return (-hi_off) // 1440, (1440 - lo_off - 1) // 1440

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangebreak.config import Session
-from rangebreak.functions.timecols import epoch_ms_to_utc, local_time, utc_minutes_may_fall_in
+from rangebreak.functions.timecols import epoch_ms_to_utc, local_time, utc_day_span, utc_minutes_may_fall_in
 
 BAR_COLUMNS = ["ticker", "ts", "open", "high", "low", "close", "volume", "vwap", "num_trades"]
 REQUIRED_FEED_COLUMNS = ["ticker", "timestamp", "open", "high", "low", "close"]
@@ -134,6 +134,14 @@ def day_partitioned(raw: DataFrame, session: Session = Session(), days: DataFram
     parsed = parse_bars(ok)
     if minutes is not None:
         parsed = parsed.filter(utc_minutes_may_fall_in("ts", session.tz, *minutes))
+    if days is not None:
+        # Cheap first cut on the UTC date, before any zone conversion: a local day spans a
+        # fixed set of UTC dates. The exact cut on the local date follows.
+        a, b = utc_day_span(session.tz)
+        span = days.select("ticker", F.explode(F.sequence(F.date_add("date", a), F.date_add("date", b)))
+                           .alias("_utc_date")).distinct()
+        parsed = (parsed.withColumn("_utc_date", F.to_date("ts"))
+                  .join(F.broadcast(span), ["ticker", "_utc_date"], "left_semi").drop("_utc_date"))
     bars = localize(parsed, session)
     if days is not None:
         bars = bars.join(F.broadcast(days.select("ticker", "date").distinct()), ["ticker", "date"], "left_semi")

@@ -7,10 +7,6 @@ per trade (not per bar) inside a single group per run.
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,37 +43,40 @@ def compounding_ledger(trades: DataFrame, by: list[str], order: list[str], capit
     """Size trades with capital carried from trade to trade, one sequential fold per group ``by``.
 
     In ``order``: shares = min(max(1, floor(cap * risk_fraction / risk)), max(1, floor(cap * cap_fraction /
-    entry))); net = side * (exit - entry) * shares - commission; cap += net (unrounded). Groups are
-    independent and run in parallel; each group's fold is linear in its trade count.
-    Needs columns direction, entry_price, exit_price and ``risk_col``.
+    entry))); net = side * (exit - entry) * shares - commission; cap += net (unrounded). Needs columns
+    direction, entry_price, exit_price and ``risk_col`` (positive).
+
+    Entries and exits never depend on capital, so only this fold is sequential, and it runs over
+    one row per trade, not per bar: each group's trades are gathered, sorted and folded with the
+    ``aggregate`` higher-order function inside the JVM. A group is one backtest run (or one grid
+    point), which holds at most ``k`` trades per trading day, so its size is bounded by the
+    calendar, not by the volume of bars; groups are independent and run in parallel.
     """
     ledger_names = {n for n, _ in LEDGER_FIELDS}
-    base = trades.select(*[c for c in trades.columns if c not in ledger_names])
-    out_schema = T.StructType(list(base.schema.fields) + [T.StructField(n, t) for n, t in LEDGER_FIELDS])
-    init, risk_f, cap_f = capital.initial, capital.risk_fraction, capital.notional_cap
-    per_share, minimum = costs.round_trip_per_share, costs.round_trip_min
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        side = np.where(pdf["direction"].to_numpy() == "LONG", 1.0, -1.0)
-        entry = pdf["entry_price"].to_numpy(dtype="float64")
-        exit_ = pdf["exit_price"].to_numpy(dtype="float64")
-        risk = pdf[risk_col].to_numpy(dtype="float64")
-        n = len(pdf)
-        shares = np.zeros(n, dtype="int64")
-        gross, comm, net, cap_after = np.zeros(n), np.zeros(n), np.zeros(n), np.zeros(n)
-        cap = init
-        for i in range(n):
-            s = min(max(1, math.floor(cap * risk_f / risk[i])), max(1, math.floor(cap * cap_f / entry[i])))
-            g = side[i] * (exit_[i] - entry[i]) * s
-            c = max(s * per_share, minimum)
-            cap = cap + (g - c)
-            shares[i], gross[i], comm[i], net[i], cap_after[i] = s, g, c, g - c, cap
-        pdf["shares"], pdf["pnl_gross"], pdf["commission"], pdf["pnl_net"], pdf["capital_after"] = (
-            shares, gross, comm, net, cap_after)
-        return pdf
-
-    return base.groupBy(*by).applyInPandas(fold, schema=out_schema)
+    rest = [c for c in trades.columns if c not in ledger_names and c not in by]
+    row_type = T.StructType([f for f in trades.schema.fields if f.name in rest])
+    out_type = T.ArrayType(T.StructType([T.StructField("row", row_type)]
+                                        + [T.StructField(n, t) for n, t in LEDGER_FIELDS]))
+    keyed = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(order)], F.struct(*rest).alias("row"))
+    grouped = trades.groupBy(*by).agg(F.array_sort(F.collect_list(keyed)).alias("_trades"))
+
+    def step(acc, t):
+        cap, r = acc["cap"], t["row"]
+        by_risk = F.greatest(F.lit(1), F.floor(cap * F.lit(capital.risk_fraction) / r[risk_col]))
+        by_cash = F.greatest(F.lit(1), F.floor(cap * F.lit(capital.notional_cap) / r["entry_price"]))
+        shares = F.least(by_risk, by_cash)
+        side = F.when(r["direction"] == "LONG", F.lit(1.0)).otherwise(F.lit(-1.0))
+        gross = side * (r["exit_price"] - r["entry_price"]) * shares
+        comm = F.greatest(shares * F.lit(costs.round_trip_per_share), F.lit(costs.round_trip_min))
+        after = cap + (gross - comm)
+        entry = F.struct(r.alias("row"), shares.alias("shares"), gross.alias("pnl_gross"), comm.alias("commission"),
+                         (gross - comm).alias("pnl_net"), after.alias("capital_after"))
+        return F.struct(after.alias("cap"), F.concat(acc["out"], F.array(entry)).alias("out"))
+
+    init = F.struct(F.lit(float(capital.initial)).alias("cap"), F.array().cast(out_type).alias("out"))
+    folded = grouped.select(*by, F.explode(F.aggregate("_trades", init, step, lambda acc: acc["out"])).alias("_t"))
+    return folded.select(*by, *[F.col("_t.row." + c).alias(c) for c in rest],
+                         *[F.col("_t." + n).cast(t).alias(n) for n, t in LEDGER_FIELDS])
 
 
 def number_trades(trades: DataFrame, by: list[str], order: list[str], name: str = "trade_id") -> DataFrame:

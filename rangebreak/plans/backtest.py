@@ -47,7 +47,9 @@ def daily_candidates(spark: SparkSession, data_dir: str, k: int = 1, start: dt.d
 def orb_backtest(spark: SparkSession, data_dir: str, strategy: Strategy = STRATEGY, start: dt.date = START,
                  end: dt.date = END) -> DataFrame:
     """Trade rows of the main backtest for one parameter set."""
-    picks = daily_candidates(spark, data_dir, strategy.k, start, end)
+    shared_dir(spark)
+    # Picks feed both the bar scan and the sizing order; k rows a day, materialized once.
+    picks = daily_candidates(spark, data_dir, strategy.k, start, end).checkpoint()
     return BT.orb_backtest(read_table(spark, data_dir, "bar_feed"), picks, strategy, start, end)
 
 
@@ -157,16 +159,19 @@ def backtest_run(spark: SparkSession, data_dir: str, strategy: Strategy = STRATE
 
 
 def _grid_inputs(spark: SparkSession, data_dir: str, strategy: Strategy, start: dt.date, end: dt.date):
-    picks = daily_candidates(spark, data_dir, 1, start, end)
+    shared_dir(spark)
+    picks = daily_candidates(spark, data_dir, 1, start, end).checkpoint()
     entered = BT.candidate_setups(read_table(spark, data_dir, "bar_feed"), picks, strategy, start, end)
     return entered, picks
 
 
 def parameter_grid(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """Metrics of all 120 stop/target pairs on the same setups, one top pick per day."""
+    shared_dir(spark)
     entered, picks = _grid_inputs(spark, data_dir, STRATEGY, start, end)
-    _, metrics = S.parameter_grid(entered, picks, STRATEGY)
-    return metrics
+    # The metrics read the grid's trades five times: materialize them once (k trades a day per point).
+    trades = S.grid_trades(entered, picks, STRATEGY).checkpoint()
+    return metrics_of(trades, S.GRID)
 
 
 def grid_best(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
