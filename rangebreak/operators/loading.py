@@ -67,10 +67,7 @@ def refresh_plan(raw_bars: DataFrame, end: dt.date, per_ticker: bool = False) ->
     mark (the latest bar date of any ticker) serves all. Current tickers get no row.
     """
     per = raw_bars.groupBy("ticker").agg(F.max("timestamp").alias("_hw"))
-    if per_ticker:
-        hw = F.col("_hw")
-    else:
-        from pyspark.sql import Window
-        hw = F.max("_hw").over(Window.partitionBy())
+    # One mark for all: a scalar subquery over the per-ticker marks, evaluated once by Spark.
+    hw = F.col("_hw") if per_ticker else per.select(F.max("_hw")).scalar()
     out = per.select("ticker", F.date_add(F.to_date(epoch_ms_to_utc(hw)), 1).alias("start"))
     return out.withColumn("end", F.lit(end)).filter(F.col("start") <= F.col("end"))

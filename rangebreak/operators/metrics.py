@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangebreak.functions.numeric import round_half_even
@@ -40,16 +40,48 @@ def trade_stats(trades: DataFrame, by: list[str]) -> DataFrame:
         round_half_even(F.col("_dur"), 1).alias("avg_trade_duration"))
 
 
-def equity_path(trades: DataFrame, by: list[str], order: list[str], capital: float = INITIAL_CAPITAL) -> DataFrame:
-    """Adds equity, peak (never below starting capital) and drawdown % after each trade in ``order``."""
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    eq = trades.withColumn("equity", F.lit(capital) + F.sum(F.coalesce(F.col("pnl_net"), F.lit(0.0))).over(w))
-    eq = eq.withColumn("peak", F.greatest(F.lit(capital), F.max("equity").over(w)))
-    return eq.withColumn("drawdown_pct", (F.col("equity") - F.col("peak")) / F.col("peak") * 100.0)
+# Trades per bucket of a run's trade-id order; a bucket is the unit one task scans in order.
+TRADE_ID_BUCKET = 4096
+
+
+def trade_id_bucket() -> Column:
+    return F.floor(F.col("trade_id") / F.lit(TRADE_ID_BUCKET))
+
+
+def equity_path(trades: DataFrame, by: list[str], order: list[str], bucket: Column,
+                capital: float = INITIAL_CAPITAL) -> DataFrame:
+    """Adds seq (1, 2, ... in ``order``), equity, peak (never below starting capital) and drawdown %
+    after each trade of each group ``by``.
+
+    A two-level prefix scan, so no group has to sit in one task: ``bucket`` must never decrease
+    along ``order`` (a coarsening of it, such as the trade date). Running sums and maxima are taken
+    within each bucket, each bucket's total and best running sum are prefixed over the group's
+    buckets (one row per bucket), and every trade adds its bucket's offset.
+    """
+    pnl = F.coalesce(F.col("pnl_net"), F.lit(0.0))
+    within = Window.partitionBy(*by, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                        Window.currentRow)
+    local = (trades.withColumn("_b", bucket).withColumn("_ls", F.sum(pnl).over(within))
+             .withColumn("_lm", F.max("_ls").over(within)).withColumn("_ln", F.count(F.lit(1)).over(within)))
+    buckets = local.groupBy(*by, "_b").agg(F.sum(pnl).alias("_bs"), F.max("_ls").alias("_bm"),
+                                           F.count(F.lit(1)).alias("_bn"))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = (buckets.withColumn("_off", F.coalesce(F.sum("_bs").over(before), F.lit(0.0)))
+              .withColumn("_noff", F.coalesce(F.sum("_bn").over(before), F.lit(0)))
+              .withColumn("_top", F.col("_off") + F.col("_bm"))
+              .withColumn("_prev", F.max("_top").over(before))
+              .select(*by, "_b", "_off", "_noff", "_prev"))
+    j = local.join(prefix, [*by, "_b"])
+    equity = F.lit(capital) + (F.col("_off") + F.col("_ls"))
+    peak = F.lit(capital) + F.greatest(F.lit(0.0), F.col("_prev"), F.col("_off") + F.col("_lm"))
+    return (j.withColumn("seq", (F.col("_noff") + F.col("_ln")).cast("int"))
+            .withColumn("equity", equity).withColumn("peak", peak)
+            .withColumn("drawdown_pct", (F.col("equity") - F.col("peak")) / F.col("peak") * 100.0)
+            .drop("_b", "_ls", "_lm", "_ln", "_off", "_noff", "_prev"))
 
 
 def _raw_drawdown(trades: DataFrame, by: list[str]) -> DataFrame:
-    return equity_path(trades, by, ["trade_id"]).groupBy(*by).agg(
+    return equity_path(trades, by, ["trade_id"], trade_id_bucket()).groupBy(*by).agg(
         F.least(F.min("drawdown_pct"), F.lit(0.0)).alias("_dd"))
 
 
