@@ -122,8 +122,10 @@ def day_partitioned(raw: DataFrame, session: Session = Session(), days: DataFram
                     minutes: tuple[int, int] | None = None) -> DataFrame:
     """Complete landed records as deduplicated, localized bars hash-partitioned by ``(ticker, date)``.
 
-    The one shuffle of the bar pipeline: records are localized first, repartitioned on the
-    session day, and deduplicated on ``(ticker, date, ts)`` inside that partitioning, so the
+    Records are localized and deduplicated on ``(ticker, date, ts)`` first: Spark shuffles on that
+    key and keeps one row per key on the map side before the exchange, so however many copies of
+    one bar landed, only a few cross the network. The deduplicated bars are then
+    hash-partitioned on the session day, where a group holds at most one row per minute, and the
     range, entry and exit steps that follow need no further exchange. ``days`` (ticker, date),
     when given, keeps only those sessions before the shuffle (a broadcast semi join; it must
     be small, such as one pick per day). ``minutes`` ``(start, end)``, when given, drops before
@@ -145,5 +147,5 @@ def day_partitioned(raw: DataFrame, session: Session = Session(), days: DataFram
     bars = localize(parsed, session)
     if days is not None:
         bars = bars.join(F.broadcast(days.select("ticker", "date").distinct()), ["ticker", "date"], "left_semi")
-    bars = bars.repartition("ticker", "date")
-    return finish_bars(first_landed(bars, key=("ticker", "date", "ts")))
+    once = first_landed(bars, key=("ticker", "date", "ts"))
+    return finish_bars(once.repartition("ticker", "date"))
