@@ -20,24 +20,37 @@ def study_run_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Study:
-    """The steps of one walk-forward study over a trade table (run_id, ticker, date, pnl_net)."""
+    """The steps of one walk-forward study over a trade table (run_id, ticker, date, pnl_net).
 
-    def __init__(self, trades: DataFrame, daily: DataFrame):
-        self.trades, self.daily = trades, daily
-        self.folds = W.walk_forward_folds(trades)
-        self.tickers = W.fold_tickers(trades)
+    Each step is built once per study. With ``materialize`` the small per-fold tables (folds,
+    fold tickers, and the per-fold, per-ticker metrics: months times tickers rows, never bars or
+    trades) are checkpointed, so the later steps that read them several times do not rebuild them.
+    """
+
+    def __init__(self, trades: DataFrame, daily: DataFrame, materialize: bool = False):
+        self.trades, self.daily, self.materialize = trades, daily, materialize
+        self._steps: dict[str, DataFrame] = {}
+        self.folds = self._keep("folds", lambda: W.walk_forward_folds(trades))
+        self.tickers = self._keep("tickers", lambda: W.fold_tickers(trades))
+
+    def _keep(self, name: str, build) -> DataFrame:
+        if name not in self._steps:
+            df = build()
+            self._steps[name] = df.checkpoint() if self.materialize else df
+        return self._steps[name]
 
     def price_metrics(self) -> DataFrame:
-        return W.fold_price_metrics(self.daily, self.folds, self.tickers)
+        return self._keep("price", lambda: W.fold_price_metrics(self.daily, self.folds, self.tickers))
 
     def trade_metrics(self) -> DataFrame:
-        return W.fold_trade_metrics(self.trades, self.folds, self.tickers)
+        return self._keep("trade", lambda: W.fold_trade_metrics(self.trades, self.folds, self.tickers))
 
     def eligibility(self) -> DataFrame:
-        return W.fold_eligibility(self.trade_metrics())
+        return self._keep("eligible", lambda: W.fold_eligibility(self.trade_metrics()))
 
     def picks(self) -> DataFrame:
-        return W.criterion_picks(self.price_metrics(), self.trade_metrics(), self.eligibility())
+        return self._keep("picks", lambda: W.criterion_picks(self.price_metrics(), self.trade_metrics(),
+                                                              self.eligibility()))
 
     def out_of_sample(self) -> DataFrame:
         return W.out_of_sample(self.picks(), self.trades)
@@ -92,7 +105,7 @@ def criteria_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     t = (study_trades(spark, data_dir)
          .select(F.lit(0).cast("bigint").alias("run_id"), "ticker", "date", F.col("pnl").alias("pnl_net"))
          .checkpoint())
-    return Study(t, vendor_daily(spark, data_dir)).summary()
+    return Study(t, vendor_daily(spark, data_dir), materialize=True).summary()
 
 
 # Reference SQL (DuckDB dialect, over views named like the landed tables) stating what the study jobs
