@@ -18,7 +18,9 @@ from rangebreak.operators import search as S
 from rangebreak.operators import trades as TR
 from rangebreak.operators import universe as U
 from rangebreak.operators.metrics import backtest_metrics as metrics_of
-from rangebreak.plans.common import SQL_SELECTED, SQL_VENDOR_DAILY, selected_tickers, sql_round, vendor_daily
+from rangebreak.plans.common import (SQL_DAY_RANGES, SQL_EXITS, SQL_LBARS, SQL_PERCENT_BRACKETS, SQL_SELECTED,
+                                     SQL_VENDOR_DAILY, selected_tickers, sql_entries, sql_round, sql_setups,
+                                     vendor_daily)
 from rangebreak.sources.tables import read_table
 from rangebreak.workspace import new_store_root, shared_dir
 
@@ -285,3 +287,29 @@ FROM (SELECT r.run_id, CAST(json_extract_string(r.params_json, '$.sl') AS DOUBLE
       JOIN (SELECT run_id, count(*) AS trades, """ + sql_round("sum(pnl_net)") + """ AS total_pnl_net
             FROM trade_log GROUP BY run_id) t ON t.run_id = r.run_id)
 QUALIFY rank <= 20"""
+
+ORB_BACKTEST_SQL = "WITH RECURSIVE " + SQL_SCORES + """, picks AS (
+  SELECT date, ticker, row_number() OVER (PARTITION BY date ORDER BY score DESC, ticker) AS rank FROM scores
+  QUALIFY rank <= 1
+), """ + SQL_LBARS + SQL_DAY_RANGES + sql_setups("picks") + sql_entries(870) + SQL_PERCENT_BRACKETS + SQL_EXITS + """,
+t AS (
+  SELECT e.*, row_number() OVER (ORDER BY e.date, p.rank, e.ticker) AS i
+  FROM exits e JOIN picks p ON p.ticker = e.ticker AND p.date = e.date
+), ledger(i, shares, gross, comm, cap) AS (
+  SELECT 0, CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), 1e4
+  UNION ALL
+  SELECT i, shares, gross, comm, cap + (gross - comm) FROM (
+    SELECT *, greatest(shares * 1e-2, 2e0) AS comm FROM (
+      SELECT *, side * (exit_price - entry_price) * shares AS gross FROM (
+        SELECT t.i, t.side, t.entry_price, t.exit_price, l.cap,
+               CAST(least(greatest(1, floor(l.cap * 1e-2 / t.risk)), greatest(1, floor(l.cap * 95e-2 / t.entry_price)))
+                    AS BIGINT) AS shares
+        FROM ledger l JOIN t ON t.i = l.i + 1)))
+)
+SELECT CAST(t.i AS INTEGER) AS trade_id, t.ticker, t.date, t.direction, t.entry_time,
+       """ + sql_round("t.entry_price") + """ AS entry_price, t.exit_time, """ + sql_round("t.exit_price") + """ AS exit_price,
+       CAST(l.shares AS INTEGER) AS shares, """ + sql_round("l.gross") + " AS pnl_gross, " + \
+    sql_round("l.gross - l.comm") + " AS pnl_net, " + sql_round("l.comm") + """ AS commission, 0e0 AS slippage,
+       """ + sql_round("t.orb_high") + " AS orb_high, " + sql_round("t.orb_low") + " AS orb_low, " + \
+    sql_round("t.stop") + """ AS stop_loss, t.reason_exit
+FROM t JOIN ledger l ON l.i = t.i"""

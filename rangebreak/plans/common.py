@@ -79,7 +79,7 @@ SQL_ROLLUP = SQL_LBARS + """, rollup AS (
   GROUP BY ticker, date HAVING sum(volume) <> 0
 )"""
 
-SQL_DAYS = SQL_LBARS + """, days AS (
+SQL_DAY_RANGES = """, days AS (
   SELECT *, orb_high - orb_low AS width,
          coalesce(day_bars >= 30 AND range_bars >= 5 AND orb_high - orb_low > 1e-2, false) AS valid
   FROM (SELECT ticker, date, count(*) AS day_bars,
@@ -88,13 +88,22 @@ SQL_DAYS = SQL_LBARS + """, days AS (
                min(low) FILTER (WHERE m >= 570 AND m < 600) AS orb_low,
                CAST(coalesce(sum(volume) FILTER (WHERE m >= 570 AND m < 600), 0) AS BIGINT) AS orb_volume
         FROM lbars GROUP BY ticker, date)
-), setups AS (
+)"""
+
+
+def sql_setups(only_days: str | None = None) -> str:
+    """Setup bars of valid days; ``only_days`` names a CTE of (ticker, date) to keep."""
+    keep = f" JOIN {only_days} k ON k.ticker = l.ticker AND k.date = l.date" if only_days else ""
+    return f""", setups AS (
   SELECT l.ticker, l.date, l.ts, l.m, l.open, l.high, l.low, l.close, d.orb_high, d.orb_low, d.orb_volume
-  FROM lbars l JOIN days d USING (ticker, date)
+  FROM lbars l JOIN days d ON d.ticker = l.ticker AND d.date = l.date{keep}
   WHERE d.valid AND l.m >= 600 AND l.m <= 955
 )"""
 
 
+SQL_DAYS = SQL_LBARS + SQL_DAY_RANGES + sql_setups()
+
+
 def sql_entries(cutoff: int | None) -> str:
     cut = f" AND m < {cutoff}" if cutoff is not None else ""
     return f""", entries AS (
