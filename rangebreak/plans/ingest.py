@@ -36,17 +36,21 @@ def bars_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.schema_violations(read_table(spark, data_dir, "bar_feed"))
 
 
-def quarantine(spark: SparkSession, bad: DataFrame, store_dir: str) -> None:
-    """Append incomplete records to ``store_dir/_quarantine`` unless an identical record is there already."""
-    path = os.path.join(store_dir, "_quarantine")
-    bad = bad.distinct()
+def append_new_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Append to the Parquet folder ``path`` the rows not already in it (compared on every column,
+    nulls equal), so appending the same rows again, or after a failure, adds nothing."""
+    rows = rows.distinct()
     if _has_files(spark, path):
-        seen = spark.read.schema(bad.schema).parquet(path)
-        cond = [bad[c].eqNullSafe(seen[c]) for c in bad.columns]
-        bad = bad.join(seen, cond, "left_anti")
-    bad = bad.checkpoint(eager=True)
-    if bad.limit(1).count() > 0:
-        bad.write.mode("append").parquet(path)
+        seen = spark.read.schema(rows.schema).parquet(path)
+        rows = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in rows.columns], "left_anti")
+    if rows.limit(1).count() > 0:
+        # Materialized first: the anti join reads the folder this append writes to.
+        rows.checkpoint(eager=True).write.mode("append").parquet(path)
+
+
+def quarantine(spark: SparkSession, bad: DataFrame, store_dir: str) -> None:
+    """Keep incomplete records under ``store_dir/_quarantine``, each distinct record once."""
+    append_new_rows(spark, bad, os.path.join(store_dir, "_quarantine"))
 
 
 def _has_files(spark: SparkSession, path: str) -> bool:
@@ -164,7 +168,7 @@ def load_log_upsert(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Append the landed attempts to an append-only attempt log, then return the latest-state view."""
     store_dir = store_dir or new_store_root(spark, "load_log")
     log_dir = os.path.join(store_dir, "attempts")
-    read_table(spark, data_dir, "load_ledger").write.mode("append").parquet(log_dir)
+    append_new_rows(spark, read_table(spark, data_dir, "load_ledger").select(*L.LEDGER_COLUMNS), log_dir)
     return L.latest_attempts(spark.read.parquet(log_dir))
 
 

@@ -104,3 +104,27 @@ def test_stream_restart_gives_the_same_store(spark, raw, full, tmp_path):
             bar_stream.run_to_end(bar_stream.start_bar_stream(spark, landing, store, max_files_per_trigger=3))
     bar_stream.run_to_end(bar_stream.start_bar_stream(spark, landing, store, max_files_per_trigger=3))
     assert rows(BarStore(spark, os.path.join(store, "bars")).bars()) == full
+
+
+def test_attempt_log_appends_each_attempt_once(spark, root, store_dir):
+    data = os.path.join(root, "odd")
+    first = rows(ingest.load_log_upsert(spark, data, store_dir=store_dir))
+    again = rows(ingest.load_log_upsert(spark, data, store_dir=store_dir))
+    log = spark.read.parquet(os.path.join(store_dir, "attempts"))
+    assert first == again
+    assert log.count() == read_table(spark, data, "load_ledger").distinct().count()
+
+
+def test_stream_keeps_the_daily_table_current(spark, raw, tmp_path):
+    landing = str(tmp_path / "landing")
+    cut = F.lit(dt.datetime(2024, 7, 1)).cast("timestamp_ntz")
+    for i, part in enumerate([raw.filter(F.col("landed_at") < cut), raw.filter(F.col("landed_at") >= cut)]):
+        stage = str(tmp_path / f"stage{i}")
+        part.coalesce(1).write.parquet(stage)
+        (f,) = [x for x in os.listdir(stage) if x.endswith(".parquet")]
+        os.makedirs(landing, exist_ok=True)
+        os.rename(os.path.join(stage, f), os.path.join(landing, f"bar_feed_{i}.parquet"))
+        store = str(tmp_path / "store")
+        bar_stream.run_to_end(bar_stream.start_bar_stream(spark, landing, store, with_daily=True))
+    daily = DailyTable(spark, os.path.join(store, "daily")).rows()
+    assert rows(daily) == rows(D.daily_rollup(B.day_partitioned(raw)))
