@@ -122,15 +122,16 @@ def day_partitioned(raw: DataFrame, session: Session = Session(), days: DataFram
                     minutes: tuple[int, int] | None = None) -> DataFrame:
     """Complete landed records as deduplicated, localized bars hash-partitioned by ``(ticker, date)``.
 
-    Records are localized and deduplicated on ``(ticker, date, ts)`` first: Spark shuffles on that
-    key and keeps one row per key on the map side before the exchange, so however many copies of
-    one bar landed, only a few cross the network. The deduplicated bars are then
-    hash-partitioned on the session day, where a group holds at most one row per minute, and the
-    range, entry and exit steps that follow need no further exchange. ``days`` (ticker, date),
-    when given, keeps only those sessions before the shuffle (a broadcast semi join; it must
-    be small, such as one pick per day). ``minutes`` ``(start, end)``, when given, drops before
-    the shuffle every bar whose local minute can never lie in ``[start, end)``; callers still
-    filter on ``m`` exactly.
+    Records are deduplicated on ``(ticker, ts)`` first: Spark shuffles on that key and keeps one
+    row per key on the map side before the exchange, so however many copies of one bar landed,
+    only a few cross the network. The zone conversion then runs once per distinct bar, after that
+    shuffle, and the bars are hash-partitioned on the session day, where a group holds at most one
+    row per minute; the range, entry and exit steps that follow need no further exchange.
+    ``days`` (ticker, date), when given, keeps only those sessions: a broadcast semi join on the
+    UTC date before the shuffle and an exact one on the local date after it (``days`` must be
+    small, such as k picks a day). ``minutes`` ``(start, end)``, when given, drops before the
+    shuffle every bar whose local minute can never lie in ``[start, end)``; callers still filter
+    on ``m`` exactly.
     """
     ok, _ = split_quarantine(raw)
     parsed = parse_bars(ok)
@@ -144,8 +145,7 @@ def day_partitioned(raw: DataFrame, session: Session = Session(), days: DataFram
                            .alias("_utc_date")).distinct()
         parsed = (parsed.withColumn("_utc_date", F.to_date("ts"))
                   .join(F.broadcast(span), ["ticker", "_utc_date"], "left_semi").drop("_utc_date"))
-    bars = localize(parsed, session)
+    bars = localize(first_landed(parsed), session)
     if days is not None:
         bars = bars.join(F.broadcast(days.select("ticker", "date").distinct()), ["ticker", "date"], "left_semi")
-    once = first_landed(bars, key=("ticker", "date", "ts"))
-    return finish_bars(once.repartition("ticker", "date"))
+    return finish_bars(bars.repartition("ticker", "date"))
