@@ -118,15 +118,17 @@ def localize(bars: DataFrame, session: Session = Session()) -> DataFrame:
         "m", (F.hour("_lt") * 60 + F.minute("_lt")).cast("int")).drop("_lt")
 
 
-def day_partitioned(raw: DataFrame, session: Session = Session(), days: DataFrame | None = None,
-                    minutes: tuple[int, int] | None = None) -> DataFrame:
-    """Complete landed records as deduplicated, localized bars hash-partitioned by ``(ticker, date)``.
+def localized_bars(raw: DataFrame, session: Session = Session(), days: DataFrame | None = None,
+                   minutes: tuple[int, int] | None = None) -> DataFrame:
+    """Complete landed records as deduplicated bars with their session ``date`` and minute ``m``.
 
     Records are deduplicated on ``(ticker, ts)`` first: Spark shuffles on that key and keeps one
     row per key on the map side before the exchange, so however many copies of one bar landed,
     only a few cross the network. The zone conversion then runs once per distinct bar, after that
-    shuffle, and the bars are hash-partitioned on the session day, where a group holds at most one
-    row per minute; the range, entry and exit steps that follow need no further exchange.
+    shuffle. Consumers that only aggregate per ticker-day take these rows as they are (their
+    aggregate combines partially before its own, much smaller, exchange); consumers that scan a
+    day's bars in order use ``day_partitioned``.
+
     ``days`` (ticker, date), when given, keeps only those sessions: a broadcast semi join on the
     UTC date before the shuffle and an exact one on the local date after it (``days`` must be
     small, such as k picks a day). ``minutes`` ``(start, end)``, when given, drops before the
@@ -148,4 +150,11 @@ def day_partitioned(raw: DataFrame, session: Session = Session(), days: DataFram
     bars = localize(first_landed(parsed), session)
     if days is not None:
         bars = bars.join(F.broadcast(days.select("ticker", "date").distinct()), ["ticker", "date"], "left_semi")
-    return finish_bars(bars.repartition("ticker", "date"))
+    return finish_bars(bars)
+
+
+def day_partitioned(raw: DataFrame, session: Session = Session(), days: DataFrame | None = None,
+                    minutes: tuple[int, int] | None = None) -> DataFrame:
+    """``localized_bars`` hash-partitioned on the session day ``(ticker, date)``, where a group holds
+    at most one row per minute; the range, entry and exit steps that follow need no further exchange."""
+    return localized_bars(raw, session, days, minutes).repartition("ticker", "date")

@@ -16,8 +16,8 @@ def daily_rollup(lbars: DataFrame, session: Session = Session()) -> DataFrame:
 
     First open, max high, min low, last close, total volume and
     ``vwap = sum(vwap * volume over bars with a vwap) / sum(volume)`` (a missing vwap lowers it).
-    Days with no volume are left out. Dirty bars are used as they are. With ``lbars``
-    partitioned by ``(ticker, date)`` this aggregate needs no exchange.
+    Days with no volume are left out. Dirty bars are used as they are. Every function here
+    combines partially, so only one partial row per ticker-day and input task is shuffled.
     """
     regular = lbars.filter((F.col("m") >= session.open_m) & (F.col("m") < session.close_m))
     agg = regular.groupBy(*DAILY_KEY).agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangebreak.config import Session
-from rangebreak.operators.bars import bar_store_rows, day_partitioned, first_landed, whole_volume
+from rangebreak.operators.bars import bar_store_rows, day_partitioned, first_landed, localized_bars, whole_volume
 from rangebreak.sources.tables import read_table
 
 DAILY_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume", "vwap"]
@@ -24,9 +24,16 @@ def session_bars(spark: SparkSession, data_dir: str, session: Session = Session(
     return day_partitioned(read_table(spark, data_dir, "bar_feed"), session, days, minutes)
 
 
+def day_bars(spark: SparkSession, data_dir: str, session: Session = Session()) -> DataFrame:
+    """Stored bars with their session date and minute, not repartitioned: input to per-day aggregates."""
+    return localized_bars(read_table(spark, data_dir, "bar_feed"), session)
+
+
 def regular_session_bars(spark: SparkSession, data_dir: str, session: Session = Session()) -> DataFrame:
-    """Stored bars that may lie in the regular session, as input to the daily rollup."""
-    return session_bars(spark, data_dir, session, minutes=(session.open_m, session.close_m))
+    """Stored bars that may lie in the regular session, as input to the daily rollup (an aggregate,
+    so the bars are not repartitioned by day first)."""
+    return localized_bars(read_table(spark, data_dir, "bar_feed"), session,
+                          minutes=(session.open_m, session.close_m))
 
 
 def vendor_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rangebreak.config import Costs, Session, SetupRules
 from rangebreak.operators import signals, trades
 from rangebreak.plans.common import (SQL_DAYS, SQL_EXITS, SQL_LBARS, SQL_PERCENT_BRACKETS, SQL_RANGE_BRACKETS,
-                                     session_bars, sql_entries)
+                                     day_bars, session_bars, sql_entries)
 
 SESSION = Session()
 RULES = SetupRules()
@@ -17,13 +17,13 @@ COSTS = Costs()
 
 def session_localize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored bar with its New York session date and minute of day."""
-    return session_bars(spark, data_dir, SESSION).select(
+    return day_bars(spark, data_dir, SESSION).select(
         "ticker", "ts", "date", "m", "open", "high", "low", "close", "volume")
 
 
 def opening_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening range and setup validity of every ticker-day with bars."""
-    return signals.opening_range(session_bars(spark, data_dir, SESSION), SESSION, RULES)
+    return signals.opening_range(day_bars(spark, data_dir, SESSION), SESSION, RULES)
 
 
 def all_setup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
