@@ -18,15 +18,20 @@ def daily_rollup(lbars: DataFrame, session: Session = Session()) -> DataFrame:
     ``vwap = sum(vwap * volume over bars with a vwap) / sum(volume)`` (a missing vwap lowers it).
     Days with no volume are left out. Dirty bars are used as they are. Every function here
     combines partially, so only one partial row per ticker-day and input task is shuffled.
+
+    The session test is a condition inside each aggregate rather than a filter: a filter on
+    ``m`` (a function of ``ts``) would be pushed below the deduplication and evaluate the zone
+    conversion again for every landed record before the shuffle.
     """
-    regular = lbars.filter((F.col("m") >= session.open_m) & (F.col("m") < session.close_m))
-    agg = regular.groupBy(*DAILY_KEY).agg(
-        F.min_by("open", "ts").alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", "ts").alias("close"),
-        F.sum("volume").cast("bigint").alias("volume"),
-        F.sum(F.when(F.col("vwap").isNotNull(), F.col("vwap") * F.col("volume"))).alias("_pv"),
+    regular = (F.col("m") >= session.open_m) & (F.col("m") < session.close_m)
+    ts = F.when(regular, F.col("ts"))
+    agg = lbars.groupBy(*DAILY_KEY).agg(
+        F.min_by("open", ts).alias("open"),
+        F.max(F.when(regular, F.col("high"))).alias("high"),
+        F.min(F.when(regular, F.col("low"))).alias("low"),
+        F.max_by("close", ts).alias("close"),
+        F.sum(F.when(regular, F.col("volume"))).cast("bigint").alias("volume"),
+        F.sum(F.when(regular & F.col("vwap").isNotNull(), F.col("vwap") * F.col("volume"))).alias("_pv"),
     )
     return (agg.filter(F.col("volume") != 0)
             .withColumn("vwap", F.try_divide(F.col("_pv"), F.col("volume").cast("double")))
