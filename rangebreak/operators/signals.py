@@ -147,6 +147,9 @@ ENTRY_FIELDS = ["direction", "entry_time", "signal_close", "entry_price", "orb_h
                 "risk", "stop", "target"]
 
 
+EXIT_REASONS = ("stop", "target", "eod")  # exit reasons in the order they are tested on a bar
+
+
 def resolve_trades(bracketed: DataFrame, session: Session = Session(), keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per entry (per ticker-day and ``keys``) with its first-touch exit.
 
@@ -154,31 +157,37 @@ def resolve_trades(bracketed: DataFrame, session: Session = Session(), keys: tup
     the target ends the trade at that level; else the first bar with ``m >= eod`` at its close.
     Trades that nothing closes keep a null exit (``reason_exit`` null) and carry the day's last
     bar in last_bar_ts and last_close. Entries with ``risk <= 0`` are left out.
+
+    The entry fields are the same on every bar of a group, so they are grouping keys; each exit
+    field is its own ``min_by`` on the event time, which keeps the aggregate a hash aggregate.
+    Grouping on the day (plus ``keys``) needs no exchange when the bars are partitioned by day.
     """
     stop_hit, target_hit = _touches()
     after = F.col("ts") > F.col("entry_time")
-    reason = (F.when(after & stop_hit, F.lit("stop")).when(after & target_hit, F.lit("target"))
-              .when(after & (F.col("m") >= session.eod_m), F.lit("eod")))
+    code = (F.when(after & stop_hit, F.lit(0)).when(after & target_hit, F.lit(1))
+            .when(after & (F.col("m") >= session.eod_m), F.lit(2)))
     price = (F.when(stop_hit, F.col("stop")).when(target_hit, F.col("target")).otherwise(F.col("close")))
-    event_ts = F.when(reason.isNotNull(), F.col("ts"))
+    event_ts = F.when(code.isNotNull(), F.col("ts"))
     rows = bracketed.filter(F.col("entry_time").isNotNull() & (F.col("risk") > 0))
-    agg = rows.groupBy(*DAY, *keys).agg(
-        F.first(F.struct(*ENTRY_FIELDS)).alias("e"),
-        F.min_by(F.struct(F.col("ts").alias("t"), reason.alias("r"), price.alias("p")), event_ts).alias("x"),
-        F.max_by(F.struct(F.col("ts").alias("t"), F.col("close").alias("c")), F.col("ts")).alias("last"),
-    )
-    return agg.select(
-        *DAY, *keys, *[F.col("e." + c).alias(c) for c in ENTRY_FIELDS],
-        F.col("x.t").alias("exit_time"), F.col("x.p").alias("exit_price"), F.col("x.r").alias("reason_exit"),
-        F.col("last.t").alias("last_bar_ts"), F.col("last.c").alias("last_close"))
+    agg = rows.groupBy(*DAY, *keys, *ENTRY_FIELDS).agg(
+        F.min(event_ts).alias("exit_time"),
+        F.min_by(price, event_ts).alias("exit_price"),
+        F.min_by(code, event_ts).alias("_code"),
+        F.max("ts").alias("last_bar_ts"),
+        F.max_by("close", "ts").alias("last_close"))
+    reason = F.lit(None).cast("string")
+    for i, r in reversed(list(enumerate(EXIT_REASONS))):
+        reason = F.when(F.col("_code") == i, F.lit(r)).otherwise(reason)
+    return agg.select(*DAY, *keys, *ENTRY_FIELDS, "exit_time", "exit_price", reason.alias("reason_exit"),
+                      "last_bar_ts", "last_close")
 
 
 def entries_only(entered: DataFrame) -> DataFrame:
-    """One row per ticker-day that has an entry (from ``with_entry`` output)."""
+    """One row per ticker-day that has an entry (from ``with_entry`` output); the entry fields are
+    the same on every bar of the day, so a distinct over them keeps one row per day."""
     return (entered.filter(F.col("entry_time").isNotNull())
-            .groupBy(*DAY).agg(F.first(F.struct("direction", "entry_time", "signal_close", "entry_price",
-                                                 "orb_high", "orb_low", "orb_volume")).alias("e"))
-            .select(*DAY, "e.*"))
+            .select(*DAY, "direction", "entry_time", "signal_close", "entry_price", "orb_high", "orb_low",
+                    "orb_volume").distinct())
 
 
 def touch_candidates(entered: DataFrame, session: Session = Session()) -> DataFrame:
