@@ -70,22 +70,34 @@ class BarStore:
         return self.read().select(*BAR_COLUMNS)
 
     def _write(self, df: DataFrame, mode: str) -> None:
-        w = df.repartition(PART).sortWithinPartitions("ticker", "ts").write.mode(mode)
+        """Range-partitioned on ``ts`` (the month follows from it), so a month is written by many
+        tasks and every file holds a sorted slice of time that readers can skip by its statistics."""
+        w = df.repartitionByRange("ts").sortWithinPartitions("ts", "ticker").write.mode(mode)
         if mode == "overwrite":
             w = w.option("partitionOverwriteMode", "dynamic")
         w.partitionBy(PART).parquet(self.path)
 
+    def _stored_within(self, months: list[str], lo, hi) -> DataFrame:
+        """Stored rows of the given months within ``[lo, hi]``: literal bounds, so only those month
+        folders are listed and row groups outside the time range are skipped."""
+        bound = [F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (lo, hi)]
+        return self.read().filter(F.col(PART).isin(months) & F.col("ts").between(*bound))
+
     def insert(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` (one per key, with ``batch`` and ``landed_at``); returns the rows that changed the store.
 
         Keys the store lacks are appended. A key whose stored version landed later than the
         incoming one is replaced by rewriting only the months holding such keys, which happens
-        only when records arrive out of landing order. The anti join reads only the months
-        present in ``rows``. Rerunning after a failure at any point gives the same store.
+        only when records arrive out of landing order. The incoming rows are materialized first;
+        their months and time bounds (a handful of values) then prune the stored side of the
+        anti join. Rerunning after a failure at any point gives the same store.
         """
-        incoming = rows.select(*BAR_COLUMNS, *self.LANDING).withColumn(PART, self.month_of())
-        touched = incoming.select(PART).distinct()
-        stored = (self.read().join(F.broadcast(touched), PART, "left_semi")
+        incoming = rows.select(*BAR_COLUMNS, *self.LANDING).withColumn(PART, self.month_of()).checkpoint(eager=True)
+        span = incoming.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
+                            F.collect_set(PART).alias("months")).first()
+        if span["lo"] is None:
+            return incoming.drop(PART).limit(0)
+        stored = (self._stored_within(sorted(span["months"]), span["lo"], span["hi"])
                   .select(*BAR_KEY, F.struct(*self.LANDING).alias("_stored")))
         j = incoming.join(stored, BAR_KEY, "left")
         earlier = F.struct(*self.LANDING) < F.col("_stored")
@@ -96,11 +108,11 @@ class BarStore:
         self._write(changed.filter(~F.col("_replace")).drop("_replace"), "append")
         better = changed.filter(F.col("_replace")).drop("_replace")
         if better.limit(1).count() > 0:
-            months = better.select(PART).distinct()
-            kept = (self.read().join(F.broadcast(months), PART, "left_semi")
+            months = [r[PART] for r in better.select(PART).distinct().collect()]
+            kept = (self.read().filter(F.col(PART).isin(months))
                     .join(better.select(*BAR_KEY), BAR_KEY, "left_anti"))
             self._write(kept.unionByName(better).checkpoint(eager=True), "overwrite")
-        return changed.drop("_replace")
+        return changed.drop("_replace", PART)
 
 
 class DailyTable:

@@ -67,3 +67,15 @@ def test_a_hot_group_of_copies_keeps_the_first_landed(spark):
     rows += feed_rows("HOT", [(t0 + dt.timedelta(minutes=1), 100, 101, 99, 100.5)])
     got = sorted((r.ts, r.close) for r in B.day_partitioned(feed(spark, rows).repartition(16)).collect())
     assert got == [(t0, 102.999), (t0 + dt.timedelta(minutes=1), 100.5)]
+
+
+def test_store_anti_join_reads_only_the_incoming_time_range(spark, data, capsys, store_dir):
+    from rangebreak.sources.store import BarStore
+    from rangebreak.sources.tables import read_table
+
+    ingest.load_bars(spark, read_table(spark, data, "bar_feed"), store_dir)
+    store = BarStore(spark, os.path.join(store_dir, "bars"))
+    lo, hi = dt.datetime(2024, 3, 4, 14, 30), dt.datetime(2024, 3, 4, 21, 0)
+    text = plan(store._stored_within(["2024-03"], lo, hi), capsys)
+    assert re.search(r"PartitionFilters: \[.*month.*2024-03", text)
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(ts,2024-03-04T14:30\)", text)
