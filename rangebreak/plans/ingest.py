@@ -122,17 +122,35 @@ def daily_upsert(spark: SparkSession, data_dir: str, since: dt.date = dt.date(20
     return table.rows()
 
 
+def _months_between(lo: dt.datetime, hi: dt.datetime) -> list[str]:
+    months, y, m = [], lo.year, lo.month
+    while (y, m) <= (hi.year, hi.month):
+        months.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return months
+
+
 def refresh(spark: SparkSession, raw: DataFrame, store_dir: str) -> DataFrame:
-    """Append newly landed records to the bar store and rebuild the daily rows of the sessions
-    that received a bar, from the stored bars of those sessions. Rerunning changes nothing."""
+    """Add newly landed records to the bar store and rebuild the daily rows of every session that
+    received a bar, from the stored bars of those sessions.
+
+    The sessions to rebuild come from all incoming bars, not only the ones the store lacked, so a
+    rerun after a stop between the two writes rebuilds the same days; rerunning changes nothing.
+    The stored bars are read only within the incoming time range (widened by two days, which
+    covers any session that range touches), then cut exactly to the touched sessions.
+    """
     ok, bad = B.split_quarantine(raw)
     quarantine(spark, bad, store_dir)
     store = BarStore(spark, os.path.join(store_dir, "bars"), SESSION)
     table = DailyTable(spark, os.path.join(store_dir, "daily"))
-    appended = store.insert(B.first_landed_bars(ok))
-    touched = B.localize(appended, SESSION).select("ticker", "date").distinct()
-    touched_months = touched.select(F.date_format("date", "yyyy-MM").alias("month")).distinct()
-    stored = store.read().join(F.broadcast(touched_months), "month", "left_semi").drop("month")
+    incoming = B.first_landed_bars(ok).checkpoint()
+    store.insert(incoming)
+    span = incoming.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    if span["lo"] is None:
+        return table.rows()
+    lo, hi = span["lo"] - dt.timedelta(days=2), span["hi"] + dt.timedelta(days=2)
+    touched = B.localize(incoming, SESSION).select("ticker", "date").distinct()
+    stored = store.stored_within(_months_between(lo, hi), lo, hi).drop("month")
     days = B.localize(stored, SESSION).join(touched, ["ticker", "date"], "left_semi")
     table.replace(D.daily_rollup(days, SESSION))
     return table.rows()

@@ -77,7 +77,7 @@ class BarStore:
             w = w.option("partitionOverwriteMode", "dynamic")
         w.partitionBy(PART).parquet(self.path)
 
-    def _stored_within(self, months: list[str], lo, hi) -> DataFrame:
+    def stored_within(self, months: list[str], lo, hi) -> DataFrame:
         """Stored rows of the given months within ``[lo, hi]``: literal bounds, so only those month
         folders are listed and row groups outside the time range are skipped."""
         bound = [F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (lo, hi)]
@@ -97,7 +97,7 @@ class BarStore:
                             F.collect_set(PART).alias("months")).first()
         if span["lo"] is None:
             return incoming.drop(PART).limit(0)
-        stored = (self._stored_within(sorted(span["months"]), span["lo"], span["hi"])
+        stored = (self.stored_within(sorted(span["months"]), span["lo"], span["hi"])
                   .select(*BAR_KEY, F.struct(*self.LANDING).alias("_stored")))
         j = incoming.join(stored, BAR_KEY, "left")
         earlier = F.struct(*self.LANDING) < F.col("_stored")

@@ -128,3 +128,13 @@ def test_stream_keeps_the_daily_table_current(spark, raw, tmp_path):
         bar_stream.run_to_end(bar_stream.start_bar_stream(spark, landing, store, with_daily=True))
     daily = DailyTable(spark, os.path.join(store, "daily")).rows()
     assert rows(daily) == rows(D.daily_rollup(B.day_partitioned(raw)))
+
+
+def test_refresh_resumes_after_a_stop_between_its_writes(spark, raw, store_dir):
+    cut = F.lit(dt.datetime(2024, 7, 1)).cast("timestamp_ntz")
+    first, second = raw.filter(F.col("landed_at") < cut), raw.filter(F.col("landed_at") >= cut)
+    ingest.refresh(spark, first, store_dir)
+    # A stop after the bars were stored but before the daily rows were rebuilt.
+    BarStore(spark, os.path.join(store_dir, "bars")).insert(B.first_landed_bars(second))
+    resumed = rows(ingest.refresh(spark, second, store_dir))
+    assert resumed == rows(D.daily_rollup(B.day_partitioned(raw)))

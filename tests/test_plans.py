@@ -76,6 +76,6 @@ def test_store_anti_join_reads_only_the_incoming_time_range(spark, data, capsys,
     ingest.load_bars(spark, read_table(spark, data, "bar_feed"), store_dir)
     store = BarStore(spark, os.path.join(store_dir, "bars"))
     lo, hi = dt.datetime(2024, 3, 4, 14, 30), dt.datetime(2024, 3, 4, 21, 0)
-    text = plan(store._stored_within(["2024-03"], lo, hi), capsys)
+    text = plan(store.stored_within(["2024-03"], lo, hi), capsys)
     assert re.search(r"PartitionFilters: \[.*month.*2024-03", text)
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(ts,2024-03-04T14:30\)", text)
