@@ -150,13 +150,16 @@ ENTRY_FIELDS = ["direction", "entry_time", "signal_close", "entry_price", "orb_h
 EXIT_REASONS = ("stop", "target", "eod")  # exit reasons in the order they are tested on a bar
 
 
-def resolve_trades(bracketed: DataFrame, session: Session = Session(), keys: tuple[str, ...] = ()) -> DataFrame:
+def resolve_trades(bracketed: DataFrame, session: Session = Session(), keys: tuple[str, ...] = (),
+                   close_unclosed: bool = False) -> DataFrame:
     """One row per entry (per ticker-day and ``keys``) with its first-touch exit.
 
     Scans the bars strictly after entry: the first bar touching the stop (which wins a tie) or
     the target ends the trade at that level; else the first bar with ``m >= eod`` at its close.
     Trades that nothing closes keep a null exit (``reason_exit`` null) and carry the day's last
-    bar in last_bar_ts and last_close. Entries with ``risk <= 0`` are left out.
+    bar in last_bar_ts and last_close; with ``close_unclosed`` they end instead at that last bar's
+    close with reason ``last_bar`` (when it comes after the entry). Entries with ``risk <= 0`` are
+    left out.
 
     The entry fields are the same on every bar of a group, so they are grouping keys; each exit
     field is its own ``min_by`` on the event time, which keeps the aggregate a hash aggregate.
@@ -178,8 +181,14 @@ def resolve_trades(bracketed: DataFrame, session: Session = Session(), keys: tup
     reason = F.lit(None).cast("string")
     for i, r in reversed(list(enumerate(EXIT_REASONS))):
         reason = F.when(F.col("_code") == i, F.lit(r)).otherwise(reason)
-    return agg.select(*DAY, *keys, *ENTRY_FIELDS, "exit_time", "exit_price", reason.alias("reason_exit"),
-                      "last_bar_ts", "last_close")
+    out = agg.select(*DAY, *keys, *ENTRY_FIELDS, "exit_time", "exit_price", reason.alias("reason_exit"),
+                     "last_bar_ts", "last_close")
+    if close_unclosed:
+        late = F.col("reason_exit").isNull() & (F.col("last_bar_ts") > F.col("entry_time"))
+        out = (out.withColumn("exit_time", F.when(late, F.col("last_bar_ts")).otherwise(F.col("exit_time")))
+               .withColumn("exit_price", F.when(late, F.col("last_close")).otherwise(F.col("exit_price")))
+               .withColumn("reason_exit", F.when(late, F.lit("last_bar")).otherwise(F.col("reason_exit"))))
+    return out
 
 
 def entries_only(entered: DataFrame) -> DataFrame:

@@ -61,6 +61,14 @@ def test_no_1555_bar_leaves_the_trade_unclosed(spark):
     assert percent_trades(spark, later) == []
 
 
+def test_unclosed_trade_can_close_at_the_last_bar(spark):
+    later = [(at(DAY, 15, 0), 100, 102, 100, 102), (at(DAY, 20, 50), 102, 102.6, 101.9, 102.5)]
+    raw = feed(spark, feed_rows("AAA", range_day(DAY) + later))
+    entered = S.with_entry(S.setup_bars(day_partitioned(raw)), 870, Costs())
+    (t,) = S.resolve_trades(S.with_bracket(entered, S.PercentBracket(0.5, 2.0)), close_unclosed=True).collect()
+    assert (t.reason_exit, t.exit_time, t.exit_price) == ("last_bar", at(DAY, 20, 50), 102.5)
+
+
 def test_short_target(spark):
     (t,) = percent_trades(spark, [(at(DAY, 15, 0), 100, 100, 98, 98), (at(DAY, 15, 1), 98, 98, 96, 97)])
     assert t.direction == "SHORT" and t.reason_exit == "target"
