@@ -99,6 +99,17 @@ def register_run(runs: DataFrame, trades: DataFrame, strategy: str, now: dt.date
                        F.col("total_trades").cast("bigint"), F.lit(params).alias("params_json"))
 
 
+def _known_runs(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """Run ids of the landed run table and of runs this store has registered already."""
+    runs = read_table(spark, data_dir, "trade_runs").select("run_id")
+    path = os.path.join(store_dir, "runs")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        runs = runs.unionByName(spark.read.parquet(path).select(F.col("run_id").cast("bigint")))
+    return runs
+
+
 def _latest_traded_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     runs = read_table(spark, data_dir, "trade_runs")
     tl = read_table(spark, data_dir, "trade_log")
@@ -144,7 +155,7 @@ def backtest_run(spark: SparkSession, data_dir: str, strategy: Strategy = STRATE
     shared_dir(spark)
     store_dir = store_dir or new_store_root(spark, "backtest")
     trades = orb_backtest(spark, data_dir, strategy, start, end).checkpoint()
-    runs = read_table(spark, data_dir, "trade_runs")
+    runs = _known_runs(spark, data_dir, store_dir)
     params = params_json("v4", strategy.sl_pct, strategy.tp_mult, start.isoformat(),
                          end.isoformat() if end else None, strategy.k)
     rec = register_run(runs, trades, "ORB_v4", dt.datetime.now().replace(microsecond=0), params).checkpoint()
@@ -198,7 +209,7 @@ def grid_search_run(spark: SparkSession, data_dir: str, start: dt.date = START,
     win = trades.join(best, S.GRID, "left_semi").drop(*S.GRID)
     if best.limit(1).count() > 0:
         b = best.first()
-        runs = read_table(spark, data_dir, "trade_runs")
+        runs = _known_runs(spark, data_dir, store_dir)
         rec = register_run(runs, win, "ORB_v4", dt.datetime.now().replace(microsecond=0),
                            params_json("v4", b["sl"], b["tp"], start.isoformat(), end.isoformat(), 1)).checkpoint()
         win.withColumn("run_id", rec.select("run_id").scalar()).repartition("run_id").write.mode("overwrite") \

@@ -93,3 +93,14 @@ def test_r_multiple_sweep_matches_a_plain_computation(spark, data):
         assert g.win_rate == pytest.approx(100.0 * sum(t.pnl > 0 for t in chosen) / len(chosen))
         assert g.pct_winning_days == pytest.approx(100.0 * sum(v[0] > 0 for v in days.values()) / len(days))
         assert g.mean_r == pytest.approx(sum(rs) / len(rs)) and g.total_r == pytest.approx(sum(rs))
+
+
+def test_backtest_runs_into_one_store_get_new_ids(spark, root, tmp_path):
+    data = os.path.join(root, "sf0.001")
+    store = str(tmp_path / "bt")
+    first = backtest.backtest_run(spark, data, store_dir=store).select("run_id").collect()
+    both = sorted(r.run_id for r in backtest.backtest_run(spark, data, store_dir=store).select("run_id").collect())
+    landed = read_table(spark, data, "trade_runs").agg(F.max("run_id")).first()[0] or 0
+    assert [r.run_id for r in first] == [landed + 1] and both == [landed + 1, landed + 2]
+    trades = spark.read.parquet(os.path.join(store, "trades"))
+    assert sorted(r.run_id for r in trades.select("run_id").distinct().collect()) == both
