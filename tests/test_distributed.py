@@ -78,3 +78,34 @@ def test_utc_prefilters_never_drop_a_bar_they_should_keep(spark, tz):
     assert any(not r.maybe for r in rows)
     assert all(r.local_date + dt.timedelta(days=a) <= r.utc_date <= r.local_date + dt.timedelta(days=b)
                for r in rows)
+
+
+def _sorted_rows(df):
+    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+
+def test_results_do_not_depend_on_input_order_or_partitioning(spark, root):
+    from rangebreak.operators import bars as B
+    from rangebreak.operators import signals as S
+    from rangebreak.operators import trades as TR
+    from rangebreak.sources.tables import read_table
+
+    raw = read_table(spark, f"{root}/odd", "bar_feed")
+    shuffled = raw.repartition(13, F.rand(5)).sortWithinPartitions(F.rand(9))
+    a = TR.study_trades(S.setup_bars(B.day_partitioned(raw)))
+    b = TR.study_trades(S.setup_bars(B.day_partitioned(shuffled)))
+    assert _sorted_rows(a) == _sorted_rows(b)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, root):
+    from rangebreak.plans import ingest, research
+
+    data = f"{root}/odd"
+    before = (_sorted_rows(research.orb_all_tickers(spark, data)), _sorted_rows(ingest.daily_rollup(spark, data)))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = (_sorted_rows(research.orb_all_tickers(spark, data)), _sorted_rows(ingest.daily_rollup(spark, data)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
