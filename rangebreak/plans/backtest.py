@@ -21,7 +21,7 @@ from rangebreak.operators.metrics import backtest_metrics as metrics_of
 from rangebreak.plans.common import (SQL_DAY_RANGES, SQL_EXITS, SQL_LBARS, SQL_PERCENT_BRACKETS, SQL_SELECTED,
                                      SQL_VENDOR_DAILY, selected_tickers, sql_entries, sql_round, sql_setups,
                                      vendor_daily)
-from rangebreak.sources.tables import read_table
+from rangebreak.sources.tables import read_parquet_if_present, read_table
 from rangebreak.workspace import new_store_root, shared_dir
 
 START, END = dt.date(2024, 1, 1), dt.date(2024, 12, 31)
@@ -102,11 +102,9 @@ def register_run(runs: DataFrame, trades: DataFrame, strategy: str, now: dt.date
 def _known_runs(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
     """Run ids of the landed run table and of runs this store has registered already."""
     runs = read_table(spark, data_dir, "trade_runs").select("run_id")
-    path = os.path.join(store_dir, "runs")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        runs = runs.unionByName(spark.read.parquet(path).select(F.col("run_id").cast("bigint")))
+    stored = read_parquet_if_present(spark, os.path.join(store_dir, "runs"))
+    if stored is not None:
+        runs = runs.unionByName(stored.select(F.col("run_id").cast("bigint")))
     return runs
 
 

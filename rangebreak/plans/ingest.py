@@ -19,7 +19,7 @@ from rangebreak.operators import daily as D
 from rangebreak.operators import loading as L
 from rangebreak.plans.common import SQL_BARS, SQL_ROLLUP, SQL_VENDOR_DAILY, regular_session_bars, vendor_daily
 from rangebreak.sources.store import BarStore, DailyTable
-from rangebreak.sources.tables import read_table
+from rangebreak.sources.tables import read_parquet_if_present, read_table
 from rangebreak.workspace import new_store_root
 
 SESSION = Session()
@@ -40,8 +40,8 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Append to the Parquet folder ``path`` the rows not already in it (compared on every column,
     nulls equal), so appending the same rows again, or after a failure, adds nothing."""
     rows = rows.distinct()
-    if _has_files(spark, path):
-        seen = spark.read.schema(rows.schema).parquet(path)
+    seen = read_parquet_if_present(spark, path, rows.schema)
+    if seen is not None:
         rows = rows.join(seen, [rows[c].eqNullSafe(seen[c]) for c in rows.columns], "left_anti")
     if rows.limit(1).count() > 0:
         # Materialized first: the anti join reads the folder this append writes to.
@@ -53,12 +53,6 @@ def quarantine(spark: SparkSession, bad: DataFrame, store_dir: str) -> None:
     append_new_rows(spark, bad, os.path.join(store_dir, "_quarantine"))
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def load_bars(spark: SparkSession, raw: DataFrame, store_dir: str) -> DataFrame:
     """Load landed records into the bar store at ``store_dir``: quarantine incomplete records
     (appended under ``_quarantine``), keep the first landed version of each new key, append it.

@@ -17,6 +17,7 @@ from rangebreak.config import Session
 from rangebreak.functions.timecols import local_date
 from rangebreak.operators.daily import DAILY_COLUMNS, DAILY_KEY
 from rangebreak.sources.schemas import BARS, DAILY
+from rangebreak.sources.tables import read_parquet_if_present
 from rangebreak.workspace import shared_dir
 
 BAR_KEY = ["ticker", "ts"]
@@ -24,22 +25,6 @@ BAR_COLUMNS = [f.name for f in BARS.fields]
 PART = "month"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _has_parts(spark: SparkSession, path: str) -> bool:
-    if not _exists(spark, path):
-        return False
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return any(st.getPath().getName().startswith(f"{PART}=") for st in fs.listStatus(hpath))
-
-
 class BarStore:
     """Minute bars keyed by ``(ticker, ts)``, partitioned by session month.
 
@@ -59,12 +44,13 @@ class BarStore:
 
     def read(self) -> DataFrame:
         """Stored bars with their landing columns and partition month."""
-        if not _has_parts(self.spark, self.path):
+        stored = read_parquet_if_present(self.spark, self.path)
+        if stored is None or PART not in stored.columns:
             empty = self.spark.createDataFrame([], BARS)
             return (empty.withColumn("batch", F.lit(None).cast("string"))
                     .withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
                     .withColumn(PART, F.lit(None).cast("string")))
-        return self.spark.read.parquet(self.path).select(*BAR_COLUMNS, *self.LANDING, PART)
+        return stored.select(*BAR_COLUMNS, *self.LANDING, PART)
 
     def bars(self) -> DataFrame:
         return self.read().select(*BAR_COLUMNS)
@@ -123,9 +109,10 @@ class DailyTable:
         shared_dir(spark)
 
     def read(self) -> DataFrame:
-        if not _has_parts(self.spark, self.path):
+        stored = read_parquet_if_present(self.spark, self.path)
+        if stored is None or PART not in stored.columns:
             return self.spark.createDataFrame([], DAILY).withColumn(PART, F.lit(None).cast("string"))
-        return self.spark.read.parquet(self.path).select(*DAILY_COLUMNS, PART)
+        return stored.select(*DAILY_COLUMNS, PART)
 
     def rows(self) -> DataFrame:
         return self.read().select(*DAILY_COLUMNS)

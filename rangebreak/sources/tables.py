@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rangebreak.sources.schemas import SCHEMAS
@@ -23,3 +24,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
+
+
+def read_parquet_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet data under ``path``, or None when nothing has been written there yet."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        df = reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return df
