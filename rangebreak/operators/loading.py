@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangebreak.functions.timecols import epoch_ms_to_utc
@@ -71,3 +71,31 @@ def refresh_plan(raw_bars: DataFrame, end: dt.date, per_ticker: bool = False) ->
     hw = F.col("_hw") if per_ticker else per.select(F.max("_hw")).scalar()
     out = per.select("ticker", F.date_add(F.to_date(epoch_ms_to_utc(hw)), 1).alias("start"))
     return out.withColumn("end", F.lit(end)).filter(F.col("start") <= F.col("end"))
+
+
+def landing_audit(parsed: DataFrame, stored: DataFrame, late_days: int = 1) -> DataFrame:
+    """Per landed batch: records, records that brought a new bar (the first landed version of
+    their key), replays of a bar first landed in an earlier batch, replays whose prices differ
+    from the stored version (vendor corrections), and late records (landed more than
+    ``late_days`` days after the first record of the same ticker and UTC date: their day had
+    been delivered already).
+
+    ``parsed`` holds the landed records with ``ts``, ``batch`` and ``landed_at``; ``stored`` the
+    first landed version of every key with its ``batch`` and ``landed_at``. The join is on the
+    bar key, so both sides shuffle on it once; the per-batch counts combine partially.
+    The first delivery of a ticker-day is a window over that day's records, a bounded group.
+    """
+    day = Window.partitionBy("ticker", F.to_date("ts"))
+    parsed = parsed.withColumn("_day_first", F.min("landed_at").over(day))
+    first = stored.select("ticker", "ts", F.col("batch").alias("_fb"), F.col("landed_at").alias("_fl"),
+                          *[F.col(c).alias(f"_s{c}") for c in ("open", "high", "low", "close")])
+    j = parsed.join(first, ["ticker", "ts"], "left")
+    is_first = (F.col("landed_at") == F.col("_fl")) & (F.col("batch") == F.col("_fb"))
+    replay = F.struct("landed_at", "batch") > F.struct("_fl", "_fb")
+    changed = replay & ~((F.col("open") == F.col("_sopen")) & (F.col("high") == F.col("_shigh"))
+                         & (F.col("low") == F.col("_slow")) & (F.col("close") == F.col("_sclose")))
+    late = F.col("landed_at") > F.timestamp_add("DAY", F.lit(late_days), F.col("_day_first"))
+    return j.groupBy("batch").agg(
+        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("records"),
+        F.count_if(is_first).alias("new_bars"), F.count_if(replay).alias("replays"),
+        F.count_if(changed).alias("changed_replays"), F.count_if(late).alias("late_records"))

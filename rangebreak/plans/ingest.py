@@ -161,6 +161,13 @@ def incremental_refresh(spark: SparkSession, data_dir: str, cutoff: dt.datetime
     return refresh(spark, raw.filter(F.col("landed_at") >= lit), store_dir)
 
 
+def landing_audit(spark: SparkSession, data_dir: str, late_days: int = 1) -> DataFrame:
+    """Per landed batch of minute records: new bars, replays, vendor corrections and late records."""
+    raw = read_table(spark, data_dir, "bar_feed")
+    ok, _ = B.split_quarantine(raw)
+    return L.landing_audit(B.parse_bars(ok), B.first_landed_bars(ok), late_days)
+
+
 def active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed symbols to load, minus exclusions, trimmed and upper-cased."""
     return L.active_symbols(read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "exclusions"))
@@ -300,3 +307,20 @@ REFRESH_PLAN_PER_TICKER_SQL = """
 SELECT ticker, start, DATE '2025-01-31' AS "end" FROM (
   SELECT ticker, CAST(make_timestamp(max(timestamp) * 1000) AS DATE) + 1 AS start FROM bar_feed GROUP BY ticker)
 WHERE start <= DATE '2025-01-31'"""
+
+LANDING_AUDIT_SQL = "WITH " + SQL_BARS + """, rec AS (
+  SELECT ticker, make_timestamp(timestamp * 1000) AS ts, open, high, low, close, batch, landed_at,
+         min(landed_at) OVER (PARTITION BY ticker, CAST(make_timestamp(timestamp * 1000) AS DATE)) AS day_first
+  FROM bar_feed
+  WHERE ticker IS NOT NULL AND timestamp IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL
+    AND low IS NOT NULL AND close IS NOT NULL
+)
+SELECT r.batch, min(r.landed_at) AS landed_at, count(*) AS records,
+       count(*) FILTER (WHERE r.landed_at = b.landed_at AND r.batch = b.batch) AS new_bars,
+       count(*) FILTER (WHERE (r.landed_at, r.batch) > (b.landed_at, b.batch)) AS replays,
+       count(*) FILTER (WHERE (r.landed_at, r.batch) > (b.landed_at, b.batch)
+                        AND NOT (r.open = b.open AND r.high = b.high AND r.low = b.low AND r.close = b.close))
+         AS changed_replays,
+       count(*) FILTER (WHERE r.landed_at > r.day_first + INTERVAL 1 DAY) AS late_records
+FROM rec r LEFT JOIN bars b ON b.ticker = r.ticker AND b.ts = r.ts
+GROUP BY r.batch"""
