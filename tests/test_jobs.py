@@ -104,3 +104,46 @@ def test_backtest_runs_into_one_store_get_new_ids(spark, root, tmp_path):
     assert [r.run_id for r in first] == [landed + 1] and both == [landed + 1, landed + 2]
     trades = spark.read.parquet(os.path.join(store, "trades"))
     assert sorted(r.run_id for r in trades.select("run_id").distinct().collect()) == both
+
+
+def test_store_verification_agrees_with_the_single_checks(spark, data):
+    from rangebreak.plans import quality
+
+    report = {(r.section, r.item, r.metric): r.value for r in quality.store_verification(spark, data).collect()}
+    (overview,) = quality.dataset_overview(spark, data).collect()
+    assert report[("overview", None, "bar_rows")] == str(overview.bar_rows)
+    (q,) = quality.bar_quality(spark, data).collect()
+    assert report[("bar_quality", None, "zero_volume")] == str(q.zero_volume)
+    tickers = {r.ticker for r in quality.ticker_coverage(spark, data).collect()}
+    assert {k[1] for k in report if k[0] == "coverage"} == tickers
+
+
+def test_universe_selection_writes_the_upserted_table(spark, data, tmp_path):
+    store = str(tmp_path / "u")
+    summary = universe.universe_selection(spark, data, store_dir=store).collect()
+    written = spark.read.parquet(os.path.join(store, "universe"))
+    assert money_rows(written, written.columns) == money_rows(universe.universe_upsert(spark, data), written.columns)
+    assert money_rows(spark.createDataFrame(summary), summary[0].__fields__) == \
+        money_rows(universe.universe_summary(spark, data), summary[0].__fields__)
+
+
+def test_grid_search_saves_the_best_point(spark, data, tmp_path):
+    store = str(tmp_path / "g")
+    top = backtest.grid_search_run(spark, data, store_dir=store).orderBy("rank").collect()
+    grid = backtest.parameter_grid(spark, data).orderBy(F.desc("total_pnl_net"), "sl", "tp").limit(20).collect()
+    assert [(r.sl, r.tp, r.total_pnl_net) for r in top] == [(r.sl, r.tp, r.total_pnl_net) for r in grid]
+    saved = spark.read.parquet(os.path.join(store, "trades"))
+    (run,) = spark.read.parquet(os.path.join(store, "runs")).collect()
+    assert saved.count() == run.total_trades == top[0].total_trades
+    assert round(saved.agg(F.sum("pnl_net")).first()[0], 2) == pytest.approx(top[0].total_pnl_net)
+
+
+def test_end_to_end_study_equals_its_steps(spark, data):
+    from rangebreak.plans import study
+    from rangebreak.plans.common import vendor_daily
+
+    whole = study.criteria_study_run(spark, data)
+    trades = research.study_trades(spark, data).select(
+        F.lit(0).cast("bigint").alias("run_id"), "ticker", "date", F.col("pnl").alias("pnl_net"))
+    steps = study.Study(trades, vendor_daily(spark, data)).summary()
+    assert money_rows(whole, whole.columns) == money_rows(steps, whole.columns)
