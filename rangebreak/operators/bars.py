@@ -2,9 +2,10 @@
 
 A bar is keyed by ``(ticker, ts)``. The first landed version of a key wins (earliest
 ``landed_at``, ties to the smaller batch name); later replays never change it.
-Deduplication is a hash aggregate with ``min_by`` rather than a window, so it
-combines map-side and its shuffle is keyed on ``(ticker, ts)``, which spreads even
-the most active ticker across all tasks.
+Deduplication is a ``row_number`` window limited to the first row per key; Spark keeps
+that row on the map side before the exchange, so copies of a bar collapse before they
+travel, and the shuffle is keyed on ``(ticker, ts)``, which spreads even the most active
+ticker across all tasks.
 """
 
 from __future__ import annotations
@@ -93,7 +94,7 @@ def bar_store_rows(raw: DataFrame) -> DataFrame:
 
 
 def schema_violations(raw: DataFrame) -> DataFrame:
-    """How many landed records break each rule of the bar table contract (all nine rules, 0 if none)."""
+    """How many landed records break each rule of the bar table (all nine rules, 0 if none)."""
     rules = ["null_ticker", "null_timestamp", "null_open", "null_high", "null_low", "null_close",
              "null_volume", "fractional_volume", "duplicate_key"]
     wide = raw.agg(

@@ -1,9 +1,9 @@
 """Opening-range breakout signals, set-based over every ticker-day at once.
 
-The reference strategy walks the bars of each day in a loop. Here each step is a
-column, a window aggregate or a grouped aggregate over the ``(ticker, date)`` group.
-Bars shuffle once on that key (see ``day_partitioned``); deduplication, the range,
-the entry and the exit all run inside that partitioning without another exchange.
+The strategy is defined bar by bar within a day; here each step is a column, a window
+aggregate or a grouped aggregate over the ``(ticker, date)`` group. Deduplicated bars
+shuffle once on that key (see ``day_partitioned``); the range, the entry and the exit
+all run inside that partitioning without another exchange.
 A ticker-day holds at most one day of minute bars, so no group grows with the data,
 and hashing on ``(ticker, date)`` spreads even the most active ticker.
 """

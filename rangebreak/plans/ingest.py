@@ -32,7 +32,7 @@ def bars_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the bar table contract by rule."""
+    """Violations of the bar table rules, one count per rule."""
     return B.schema_violations(read_table(spark, data_dir, "bar_feed"))
 
 
