@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rangebreak.config import ScoreRules, Strategy
 from rangebreak.functions.numeric import round_half_even
 from rangebreak.operators import signals, trades
-from rangebreak.operators.bars import day_partitioned
+from rangebreak.operators.bars import PRICE_VALUES, day_partitioned
 
 
 def score_inputs(daily: DataFrame, rules: ScoreRules = ScoreRules()) -> DataFrame:
@@ -78,7 +78,7 @@ def candidate_setups(raw_bars: DataFrame, picks: DataFrame, strategy: Strategy,
         raw_bars = raw_bars.filter(F.col("timestamp") >= lo)
     if hi is not None:
         raw_bars = raw_bars.filter(F.col("timestamp") < hi)
-    bars = day_partitioned(raw_bars, strategy.session, days=picks)
+    bars = day_partitioned(raw_bars, strategy.session, days=picks, values=PRICE_VALUES)
     setups = signals.setup_bars(bars, strategy.session, strategy.setup)
     return signals.with_entry(setups, strategy.session.cutoff_m, strategy.costs)
 

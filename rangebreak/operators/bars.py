@@ -40,7 +40,14 @@ def parse_bars(raw: DataFrame) -> DataFrame:
 
 def finish_bars(parsed: DataFrame) -> DataFrame:
     """Whole ``volume`` with null as 0."""
-    return parsed.withColumn("volume", whole_volume("volume"))
+    return parsed.withColumn("volume", whole_volume("volume")) if "volume" in parsed.columns else parsed
+
+
+# Bar values in the order copies of one bar are compared when their landing ties.
+ALL_VALUES = ("open", "high", "low", "close", "volume", "vwap", "num_trades")
+# The values the signal, trade and range steps read; vwap and the trade count come last in the
+# comparison, so leaving them out changes no price or volume that these steps see.
+PRICE_VALUES = ("open", "high", "low", "close", "volume")
 
 
 def normalize_bars(raw: DataFrame) -> DataFrame:
@@ -120,7 +127,7 @@ def localize(bars: DataFrame, session: Session = Session()) -> DataFrame:
 
 
 def localized_bars(raw: DataFrame, session: Session = Session(), days: DataFrame | None = None,
-                   minutes: tuple[int, int] | None = None) -> DataFrame:
+                   minutes: tuple[int, int] | None = None, values: tuple[str, ...] = ALL_VALUES) -> DataFrame:
     """Complete landed records as deduplicated bars with their session ``date`` and minute ``m``.
 
     Records are deduplicated on ``(ticker, ts)`` first: Spark shuffles on that key and keeps one
@@ -134,10 +141,11 @@ def localized_bars(raw: DataFrame, session: Session = Session(), days: DataFrame
     UTC date before the shuffle and an exact one on the local date after it (``days`` must be
     small, such as k picks a day). ``minutes`` ``(start, end)``, when given, drops before the
     shuffle every bar whose local minute can never lie in ``[start, end)``; callers still filter
-    on ``m`` exactly.
+    on ``m`` exactly. ``values`` names the bar values to carry (a prefix-ordered subset of
+    ``ALL_VALUES``); the others are never read from the files.
     """
     ok, _ = split_quarantine(raw)
-    parsed = parse_bars(ok)
+    parsed = parse_bars(ok).select("ticker", "ts", *values, "batch", "landed_at")
     if minutes is not None:
         parsed = parsed.filter(utc_minutes_may_fall_in("ts", session.tz, *minutes))
     if days is not None:
@@ -155,7 +163,7 @@ def localized_bars(raw: DataFrame, session: Session = Session(), days: DataFrame
 
 
 def day_partitioned(raw: DataFrame, session: Session = Session(), days: DataFrame | None = None,
-                    minutes: tuple[int, int] | None = None) -> DataFrame:
+                    minutes: tuple[int, int] | None = None, values: tuple[str, ...] = ALL_VALUES) -> DataFrame:
     """``localized_bars`` hash-partitioned on the session day ``(ticker, date)``, where a group holds
     at most one row per minute; the range, entry and exit steps that follow need no further exchange."""
-    return localized_bars(raw, session, days, minutes).repartition("ticker", "date")
+    return localized_bars(raw, session, days, minutes, values).repartition("ticker", "date")

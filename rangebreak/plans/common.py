@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangebreak.config import Session
-from rangebreak.operators.bars import bar_store_rows, day_partitioned, first_landed, localized_bars, whole_volume
+from rangebreak.operators.bars import (PRICE_VALUES, bar_store_rows, day_partitioned, first_landed, localized_bars,
+                                      whole_volume)
 from rangebreak.sources.tables import read_table
 
 DAILY_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume", "vwap"]
@@ -21,19 +22,19 @@ def session_bars(spark: SparkSession, data_dir: str, session: Session = Session(
                  days: DataFrame | None = None, minutes: tuple[int, int] | None = None) -> DataFrame:
     """Stored bars with their exchange-local session date and minute, partitioned by ``(ticker, date)``;
     ``minutes`` lets bars that can never fall in that local window be dropped before the shuffle."""
-    return day_partitioned(read_table(spark, data_dir, "bar_feed"), session, days, minutes)
+    return day_partitioned(read_table(spark, data_dir, "bar_feed"), session, days, minutes, PRICE_VALUES)
 
 
 def day_bars(spark: SparkSession, data_dir: str, session: Session = Session()) -> DataFrame:
     """Stored bars with their session date and minute, not repartitioned: input to per-day aggregates."""
-    return localized_bars(read_table(spark, data_dir, "bar_feed"), session)
+    return localized_bars(read_table(spark, data_dir, "bar_feed"), session, values=PRICE_VALUES)
 
 
 def regular_session_bars(spark: SparkSession, data_dir: str, session: Session = Session()) -> DataFrame:
     """Stored bars that may lie in the regular session, as input to the daily rollup (an aggregate,
     so the bars are not repartitioned by day first)."""
     return localized_bars(read_table(spark, data_dir, "bar_feed"), session,
-                          minutes=(session.open_m, session.close_m))
+                          minutes=(session.open_m, session.close_m), values=PRICE_VALUES + ("vwap",))
 
 
 def vendor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
