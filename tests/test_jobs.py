@@ -147,3 +147,23 @@ def test_end_to_end_study_equals_its_steps(spark, data):
         F.lit(0).cast("bigint").alias("run_id"), "ticker", "date", F.col("pnl").alias("pnl_net"))
     steps = study.Study(trades, vendor_daily(spark, data)).summary()
     assert money_rows(whole, whole.columns) == money_rows(steps, whole.columns)
+
+
+def test_trades_filter_without_a_limit_numbers_every_match(spark, data):
+    from rangebreak.plans import reports
+
+    got = reports.trades_filter(spark, data, ticker=None, direction="short", reason="stop", last=None).collect()
+    trades = [r for r in read_table(spark, data, "trade_log").collect()
+              if r.direction == "SHORT" and r.reason_exit == "stop"]
+    trades.sort(key=lambda r: (r.entry_time, r.trade_uid), reverse=True)
+    assert [(r.pos, r.trade_uid) for r in got] == [(i + 1, t.trade_uid) for i, t in enumerate(trades)]
+
+
+def test_refresh_plan_fails_without_bars(spark, tmp_path):
+    from rangebreak.plans import ingest
+    from rangebreak.sources.schemas import BAR_FEED
+
+    empty = str(tmp_path / "landed")
+    spark.createDataFrame([], BAR_FEED).write.parquet(os.path.join(empty, "bar_feed.parquet"))
+    with pytest.raises(ValueError):
+        ingest.refresh_plan(spark, empty)
