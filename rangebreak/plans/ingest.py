@@ -39,6 +39,8 @@ def bars_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Append to the Parquet folder ``path`` the rows not already in it (compared on every column,
     nulls equal), so appending the same rows again, or after a failure, adds nothing."""
+    if rows.limit(1).count() == 0:
+        return
     rows = rows.distinct()
     seen = read_parquet_if_present(spark, path, rows.schema)
     if seen is not None:
