@@ -103,11 +103,14 @@ def sharpe_sortino(trades: DataFrame, by: list[str]) -> DataFrame:
     return s.select(*by, round_half_even(sharpe).alias("sharpe_ratio"), round_half_even(sortino).alias("sortino_ratio"))
 
 
-def calmar_ratio(trades: DataFrame, by: list[str], capital: float = INITIAL_CAPITAL) -> DataFrame:
-    """Total return on starting capital per year (at least one) over the unrounded maximum drawdown."""
+def calmar_ratio(trades: DataFrame, by: list[str], capital: float = INITIAL_CAPITAL,
+                 drawdown: DataFrame | None = None) -> DataFrame:
+    """Total return on starting capital per year (at least one) over the unrounded maximum drawdown.
+
+    ``drawdown`` (by, ``_dd``) may be passed when the caller has computed it already."""
     tot = trades.groupBy(*by).agg(F.sum("pnl_net").alias("_tot"),
                                   F.datediff(F.max("date"), F.min("date")).alias("_span"))
-    j = tot.join(_raw_drawdown(trades, by), by)
+    j = tot.join(drawdown if drawdown is not None else _raw_drawdown(trades, by), by)
     years = F.greatest(F.lit(1.0), F.col("_span") / 365.0)
     dd = F.abs(F.col("_dd"))
     calmar = F.when(dd == 0, F.lit(0.0)).otherwise(F.col("_tot") / capital / years * 100.0 / dd)
@@ -115,6 +118,9 @@ def calmar_ratio(trades: DataFrame, by: list[str], capital: float = INITIAL_CAPI
 
 
 def backtest_metrics(trades: DataFrame, by: list[str]) -> DataFrame:
-    """The thirteen run metrics in one row per group ``by``; groups without trades have no row."""
-    return (trade_stats(trades, by).join(max_drawdown(trades, by), by)
-            .join(sharpe_sortino(trades, by), by).join(calmar_ratio(trades, by), by))
+    """The thirteen run metrics in one row per group ``by``; groups without trades have no row.
+    The drawdown path is computed once and serves both the maximum drawdown and Calmar."""
+    dd = _raw_drawdown(trades, by)
+    max_dd = dd.select(*by, round_half_even(F.col("_dd")).alias("max_drawdown_pct"))
+    return (trade_stats(trades, by).join(max_dd, by)
+            .join(sharpe_sortino(trades, by), by).join(calmar_ratio(trades, by, drawdown=dd), by))
