@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: All of ASCII but letters and digits; every byte of a longer character belongs to a word.
+PUNCTUATION = np.ones(256, bool)
+PUNCTUATION[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 #: Maps A-Z to a-z and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -46,9 +49,10 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return every[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, bounds: np.ndarray,
+                breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the number of the text it is in."""
-    solid = ~SPACE[data]
+    solid = ~breaks[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = solid[:-1], solid[1:]
     inner = bounds[(bounds > 0) & (bounds < len(data))]
@@ -79,12 +83,12 @@ def _power(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans, equal for equal bytes wherever they stand."""
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of starts and ends that gives 64-bit hashes, equal for equal bytes wherever they stand."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * _power(_BASE, len(data)), out=sums[1:])
-    at_zero = (sums[ends] - sums[starts]) * _power(pow(_BASE, -1, 2**64), len(data) + 1)[starts]
-    return mix(at_zero, (ends - starts).astype(np.uint64))
+    back = _power(pow(_BASE, -1, 2**64), len(data) + 1)
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * back[starts], (ends - starts).astype(np.uint64))
 
 
 def hash_windows(data: np.ndarray, length: int) -> np.ndarray:
@@ -97,3 +101,26 @@ def hash_windows(data: np.ndarray, length: int) -> np.ndarray:
         size *= 2
     rest = length - size
     return mix(hashes[:len(hashes) - rest], hashes[rest:]) if rest else hashes
+
+
+def characters(data: np.ndarray) -> np.ndarray:
+    """How many characters begin before each byte, and in all."""
+    return np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+
+
+class HashTable:
+    """Numbers of known 64-bit hashes; most others are turned away by one look into a bit table."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._order = np.argsort(hashes)
+        self._sorted = hashes[self._order]
+        self._seen = np.zeros(1 << 20, bool)
+        self._seen[hashes >> np.uint64(44)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``hashes`` that are known, and their numbers."""
+        at = np.flatnonzero(self._seen[hashes >> np.uint64(44)])
+        place = np.searchsorted(self._sorted, hashes[at])
+        place[place == len(self._sorted)] = 0
+        good = self._sorted[place] == hashes[at] if len(self._sorted) else np.zeros(len(at), bool)
+        return at[good], self._order[place[good]]
