@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangebreak.llm import (byte_bpe, decontaminate, language, secret_scan, simhash, token_counts, toxicity,
-                            vector_search)
+from rangebreak.llm import (byte_bpe, decontaminate, language, repeats, secret_scan, simhash, token_counts,
+                            toxicity, vector_search)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +26,19 @@ def rank_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoke
         return byte_bpe.read_ranks(lines.read().splitlines())
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that lie in a 400-byte string which also starts elsewhere, and a digest of the rest."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = repeats.find_repeats(spark, docs, length=400) \
+        .select("row", "n_removed", "n_spans", F.sha2("kept", 256).alias("rest_sha256"))
+    whole = docs.select("doc_id", repeats.row_key("text").alias("row"), F.octet_length("text").cast("long").alias("n_bytes"),
+                        F.sha2("text", 256).alias("text_sha256"))
+    none = F.lit(0).cast("long")
+    return whole.join(found, "row", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
+        F.coalesce("rest_sha256", "text_sha256").alias("kept_sha256"))
+
+
 def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of the source name and of every line of every document."""
     return token_counts.count_tokens(_table(spark, data_dir, "documents"), rank_file(name="byte_bpe_50k.tiktoken"),

@@ -184,7 +184,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
                     base = count[bounds[owner[k]]]
                     found[owner[k]].append({"start": count[a] - base, "end": count[b] - base, "score": p[k]})
             yield pa.RecordBatch.from_arrays(
-                [piece.column("id"), pa.array(np.clip(total, 0, 1)), pa.array(found, pa.list_(span))],
+                [piece.column("id"), pa.array(np.clip(total, 0, 1) + 0.0), pa.array(found, pa.list_(span))],
                 ["id", "score", "sentences"])
 
     kind = rows.schema["id"].dataType.simpleString()
