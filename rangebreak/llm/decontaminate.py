@@ -13,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -137,6 +138,14 @@ class Benchmark:
         return zip(owner[hits[group]].tolist(), low[group].tolist(), high[np.append(group[1:], len(hits)) - 1].tolist(), strict=True)
 
 
+def _passes(benchmark: DataFrame) -> Iterator[pd.DataFrame]:
+    """The items (item_id, text) in parts small enough for every task."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
+    passes = max(1, math.ceil(items.count() / ITEMS_PER_PASS))
+    for number in range(passes):
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).orderBy("item_id", "text").toPandas()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, least: float = 0.8,
                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Benchmark items found in whole documents.
@@ -146,23 +155,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, least: flo
     punctuation don't matter. Items or documents that are null or without words match nothing.
     """
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    passes = max(1, math.ceil(items.count() / ITEMS_PER_PASS))
-    found = None
-    for number in range(passes):
-        held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).orderBy("item_id", "text").toPandas()
 
-        def find(batches: Iterator[pa.RecordBatch], held: pd.DataFrame = held) -> Iterator[pa.RecordBatch]:
-            wanted, ids = Benchmark(held["text"].tolist(), words, least), held["item_id"].to_numpy()
+    def finder(held: pd.DataFrame):
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            wanted, ids = Benchmark(held["text"].tolist(), words, least), held["item_id"].to_numpy(np.int64)
             for piece in pieces(batches):
                 leaks = wanted.find(piece.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("id").take(pa.array(leaks["text"].to_numpy(np.int64))),
-                     pa.array(ids[leaks["item"].to_numpy(np.int64)], pa.int64()), pa.array(leaks["similarity"], pa.float64()),
+                     pa.array(ids[leaks["item"].to_numpy(np.int64)], pa.int64()), pa.array(leaks["similarity"].to_numpy(float)),
                      pa.array(leaks["start"].to_numpy(np.int32)), pa.array(leaks["end"].to_numpy(np.int32))],
                     ["id", "item_id", "similarity", "start", "end"])
+        return find
+
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, item_id long, similarity double, start int, end int"
+    return reduce(DataFrame.union, [rows.mapInArrow(finder(held), schema) for held in _passes(benchmark)]) \
+        .withColumnRenamed("id", id_col)
+
+
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, words: int = 5, least: float = 0.8, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, in which ``find_leaks`` finds no item."""
+    def judge(held: pd.DataFrame):
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            wanted = Benchmark(held["text"].tolist(), words, least)
+            for piece in pieces(batches, text_col):
+                leaked = np.isin(np.arange(piece.num_rows), wanted.find(piece.column(text_col))["text"].to_numpy(np.int64))
+                yield piece.filter(pa.array(~leaked))
+        return clean
 
-        leaks = rows.mapInArrow(find, f"id {kind}, item_id long, similarity double, start int, end int")
-        found = leaks if found is None else found.union(leaks)
-    return found.withColumnRenamed("id", id_col)
+    return reduce(lambda kept, held: kept.mapInArrow(judge(held), docs.schema), _passes(benchmark), docs)

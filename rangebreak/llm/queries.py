@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangebreak.llm import (byte_bpe, decontaminate, language, repeats, secret_scan, simhash, token_counts,
+from rangebreak.llm import (byte_bpe, decontaminate, language, line_dedup, repeats, secret_scan, simhash, token_counts,
                             toxicity, vector_search)
 
 
@@ -94,6 +94,11 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "sentences")
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are similar to an earlier line of any document."""
+    return line_dedup.remove_repeated_lines(spark, _table(spark, data_dir, "documents"))
+
+
 #: Documents with at least this score count as toxic.
 TOXIC = 0.7
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 PAGES, PAGE_BITS = 256, 32_768
 
 
-def screened(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose bigint column ``key`` may occur in the bigint column of that name in ``wanted``.
+def screened(rows: DataFrame, key: str, wanted: DataFrame, keep: bool = True) -> DataFrame:
+    """The rows whose bigint column ``key`` may occur in the bigint column of that name in ``wanted``;
+    with ``keep=False`` all other rows.
 
     No row with a partner is lost; rows without one pass more often the more keys are wanted. The
     screen is broadcast: PAGES bounds its size, not the data.
@@ -19,5 +20,6 @@ def screened(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     pages = wanted.groupBy(F.expr(f"{place} div {PAGE_BITS}").alias("page")) \
         .agg(F.expr(f"bitmap_construct_agg({place} % {PAGE_BITS})").alias("page_bits"))
     byte = f"conv(hex(substring(page_bits, cast({place} % {PAGE_BITS} div 8 as int) + 1, 1)), 16, 10)"
-    return rows.withColumn("page", F.expr(f"{place} div {PAGE_BITS}")).join(F.broadcast(pages), "page") \
-        .where(f"(cast({byte} as int) >> cast({place} % 8 as int)) & 1 = 1").drop("page", "page_bits")
+    passes = F.expr(f"coalesce((cast({byte} as int) >> cast({place} % 8 as int)) & 1 = 1, false)")
+    return rows.withColumn("page", F.expr(f"{place} div {PAGE_BITS}")).join(F.broadcast(pages), "page", "left") \
+        .where(passes if keep else ~passes).drop("page", "page_bits")

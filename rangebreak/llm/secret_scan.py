@@ -101,7 +101,7 @@ def train_secrets(docs: DataFrame, text_col: str = "text", training: SecretTrain
     for pair, n in sampled.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
         counts[pair] = n
     random, ordinary = counts.reshape(2, len(ALPHABET), len(ALPHABET))
-    chance = lambda seen, noise: (1 - noise) * (seen + 1e-3) / (seen + 1e-3).sum(1, keepdims=True) + noise / len(ALPHABET)
+    chance = lambda seen, noise: (1 - noise) * seen / (seen.sum(1, keepdims=True) + 1) + noise / len(ALPHABET)
     ratio = np.log(chance(random, training.random_noise)) - np.log(chance(ordinary, training.ordinary_noise))
     return SecretModel(ratio.ravel())
 

@@ -55,10 +55,12 @@ def count_tokens(docs: DataFrame, tokens: list[bytes], fields: list[str], patter
                 data = np.frombuffer(text.encode(), np.uint8)
                 field_ends = np.cumsum(np.array(widths) + 1)
                 field_ends[-1] -= 1
-                breaks = np.flatnonzero(data == 10) + 1
+                breaks = np.setdiff1d(np.flatnonzero(data == 10) + 1, field_ends)
                 # A field's last line ends with the field, even if it is empty.
-                ends = np.sort(np.concatenate([np.setdiff1d(breaks, field_ends), field_ends]))
-                field = np.searchsorted(field_ends, ends, "left")
+                ends = np.concatenate([breaks, field_ends])
+                field = np.concatenate([np.searchsorted(field_ends, breaks), np.arange(len(fields))])
+                order = np.lexsort((field, ends))
+                ends, field = ends[order], field[order]
                 held = allot(np.cumsum(sizes[encoding.encode_ordinary(text)]), ends) if text else np.zeros(0, int)
                 chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[ends]
                 line = np.arange(len(ends)) - np.searchsorted(field, field)

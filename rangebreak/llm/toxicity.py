@@ -151,6 +151,29 @@ def train_toxicity(labelled: DataFrame, training: ToxicityTraining = ToxicityTra
     return ToxicityModel(words, weights, offset)
 
 
+def _score(texts: pa.Array, model: ToxicityModel, table: HashTable, located: float) -> tuple[np.ndarray, list[list[dict]]]:
+    """Score of each text, and its sentences that reach ``located``."""
+    kinds, docs, sentences, data, bounds = _features(texts)
+    at, number = table.find(kinds.ravel())
+    word = at % len(docs) if len(docs) else at
+    told, first, sentence = np.unique(sentences[word], return_index=True, return_inverse=True)
+    z = model.offset + np.bincount(sentence, model.weights[number], len(told))
+    p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+    owner = docs[word[first]]
+    total = 0.0 - np.expm1(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), len(texts)))
+    found: list[list[dict]] = [[] for _ in range(len(texts))]
+    bad = np.flatnonzero(p >= located)
+    if len(bad):
+        count = characters(data)
+        edges = np.union1d(bounds, np.flatnonzero(SENTENCE_END[data]) + 1)
+        starts = word_bounds(data, bounds, PUNCTUATION)[0][np.searchsorted(sentences, told[bad])]
+        left = np.searchsorted(edges, starts, "right") - 1
+        for k, a, b in zip(bad, edges[left], edges[left + 1], strict=True):
+            base = count[bounds[owner[k]]]
+            found[owner[k]].append({"start": count[a] - base, "end": count[b] - base, "score": p[k]})
+    return np.clip(total, 0, 1), found
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",
                    located: float = 0.5) -> DataFrame:
     """Toxicity of every whole text and the sentences that cause it.
@@ -164,29 +187,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = HashTable(model.hashes)
         for piece in pieces(batches):
-            kinds, docs, sentences, data, bounds = _features(piece.column("text"))
-            at, number = table.find(kinds.ravel())
-            word = at % len(docs) if len(docs) else at
-            told, first, sentence = np.unique(sentences[word], return_index=True, return_inverse=True)
-            z = model.offset + np.bincount(sentence, model.weights[number], len(told))
-            p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-            owner = docs[word[first]]
-            total = -np.expm1(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), piece.num_rows))
-            found: list[list] = [[] for _ in range(piece.num_rows)]
-            bad = np.flatnonzero(p >= located)
-            if len(bad):
-                count, stops = characters(data), np.flatnonzero(SENTENCE_END[data]) + 1
-                edges = np.union1d(bounds, stops)
-                some_word = np.searchsorted(sentences, told[bad])
-                starts = word_bounds(data, bounds, PUNCTUATION)[0][some_word]
-                left = np.searchsorted(edges, starts, "right") - 1
-                for k, a, b in zip(bad, edges[left], edges[left + 1], strict=True):
-                    base = count[bounds[owner[k]]]
-                    found[owner[k]].append({"start": count[a] - base, "end": count[b] - base, "score": p[k]})
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("id"), pa.array(np.clip(total, 0, 1) + 0.0), pa.array(found, pa.list_(span))],
-                ["id", "score", "sentences"])
+            total, found = _score(piece.column("text"), model, table, located)
+            yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(total), pa.array(found, pa.list_(span))],
+                                             ["id", "score", "sentences"])
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(score, f"id {kind}, score double, sentences array<struct<start: int, end: int, score: double>>") \
         .withColumnRenamed("id", id_col)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, least: float, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text scores below ``least``."""
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = HashTable(model.hashes)
+        for piece in pieces(batches, text_col):
+            yield piece.filter(pa.array(_score(piece.column(text_col), model, table, 2.0)[0] < least))
+
+    return docs.mapInArrow(judge, docs.schema)
