@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangebreak.llm import (byte_bpe, decontaminate, language, line_dedup, repeats, secret_scan, simhash, token_counts,
-                            toxicity, vector_search)
+from rangebreak.llm import (byte_bpe, decontaminate, graph, language, line_dedup, repeats, screen, secret_scan, simhash,
+                            token_counts, toxicity, vector_search)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,7 +104,12 @@ TOXIC = 0.7
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
-    """Learned from the labelled documents outside the held-out fold."""
-    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    learned = labels.where(_fold(3) != 1).select("doc_id", "toxic")
-    return toxicity.train_toxicity(docs.select("doc_id", "text").join(learned, "doc_id"))
+    """Learned from the labelled documents outside the held-out fold.
+
+    Training reads them several times, so they are joined and written once; documents without a label
+    mostly stay out of the join.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    learned = _table(spark, data_dir, "labels").where(_fold(3) != 1).select("doc_id", "toxic")
+    labelled = screen.screened(docs, "doc_id", learned).join(learned, "doc_id").select("text", "toxic")
+    return toxicity.train_toxicity(graph.saved(spark, labelled, "labelled"))

@@ -35,13 +35,15 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """Bounds of the fit: toxic documents a word must occur in, its least standard score, words
-    kept, and about how many labelled documents the weights are fitted on."""
+    """Bounds of the fit: toxic documents a word must occur in, how much likelier it must be there
+    (log odds) and how surely (standard score), words kept, and about how many labelled documents the
+    weights are fitted on."""
 
     least_docs: int = 3
+    least_odds: float = 2.0
     least_score: float = 2.5
     most_words: int = 4096
-    most_examples: int = 200_000
+    most_examples: int = 50_000
     steps: int = 300
 
 
@@ -141,6 +143,7 @@ def train_toxicity(labelled: DataFrame, training: ToxicityTraining = ToxicityTra
     good = np.array([else_where.get(int(word), 0) for word in often["word"]], float)
     odds = np.log((bad + .5) / (toxic - bad + .5)) - np.log((good + .5) / (clean - good + .5))
     score = odds / np.sqrt(1 / (bad + .5) + 1 / (good + .5))
+    score[odds < training.least_odds] = -np.inf
     chosen = np.argsort(-score, kind="stable")[:training.most_words]
     words = words[chosen[score[chosen] >= training.least_score]]
     share = min(1.0, training.most_examples / max(toxic + clean, 1))
