@@ -48,11 +48,13 @@ class SecretTraining:
 
 @dataclass(frozen=True)
 class SecretModel:
-    """Log-likelihood ratio (random to ordinary) of each character pair; least mean and sum of a secret."""
+    """Log-likelihood ratio (random to ordinary) of each character pair; least mean and sum of a secret,
+    and how many different characters it must have (rules and padding have few)."""
 
     ratio: np.ndarray
     least_mean: float = 0.7
     least_sum: float = 20.0
+    least_distinct: int = 8
 
 
 Span = tuple[int, int, int]  # start, number of the kind, end
@@ -114,6 +116,8 @@ def find_secrets(text: str, model: SecretModel) -> tuple[list[Span], list[Span]]
         start, end = match.span()
         if text[start - 1:start].isalnum() or text[end:end + 1].isalnum() or not _outside(base, start, end):
             continue  # part of a longer word in another script, or known already
+        if len(set(match[0])) < model.least_distinct:
+            continue
         evidence = model.ratio[_pairs(match[0])]
         if evidence.sum() >= model.least_sum and evidence.mean() >= model.least_mean:
             found.append((start, KINDS.index(RANDOM), end))
