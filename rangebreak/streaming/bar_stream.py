@@ -22,21 +22,21 @@ from rangebreak.sources.store import BarStore, DailyTable
 from rangebreak.workspace import new_store_root, shared_dir
 
 
-def start_bar_stream(spark: SparkSession, landing_dir: str, store_dir: str, glob: str | None = None,
+def start_bar_stream(spark: SparkSession, landing_path: str, store_dir: str,
                      max_files_per_trigger: int | None = None, with_daily: bool = False,
                      available_now: bool = True) -> StreamingQuery:
-    """Start the load stream from ``landing_dir`` into the stores under ``store_dir``.
+    """Start the load stream from ``landing_path`` into the stores under ``store_dir``.
+
+    The path may hold wildcards and match files as well as folders of part files.
 
     With ``with_daily`` each micro-batch also rebuilds the daily rows of the sessions it touched.
     The checkpoint lives in ``store_dir/_checkpoint``; restarting with the same folders resumes.
     """
     shared_dir(spark)
     reader = spark.readStream.schema(BAR_FEED)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    landed = reader.parquet(landing_dir)
+    landed = reader.parquet(landing_path)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -60,12 +60,12 @@ def run_to_end(query: StreamingQuery) -> None:
 def minute_bar_stream_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Bar store built by streaming the landed minute records of ``data_dir``; returns the store."""
     store_dir = store_dir or new_store_root(spark, "bar_stream")
-    run_to_end(start_bar_stream(spark, data_dir, store_dir, glob="bar_feed*.parquet"))
+    run_to_end(start_bar_stream(spark, f"{data_dir}/bar_feed*.parquet", store_dir))
     return BarStore(spark, os.path.join(store_dir, "bars")).bars()
 
 
 def daily_stream_rollup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Daily table kept current by the load stream; returns the daily table after the stream."""
     store_dir = store_dir or new_store_root(spark, "daily_stream")
-    run_to_end(start_bar_stream(spark, data_dir, store_dir, glob="bar_feed*.parquet", with_daily=True))
+    run_to_end(start_bar_stream(spark, f"{data_dir}/bar_feed*.parquet", store_dir, with_daily=True))
     return DailyTable(spark, os.path.join(store_dir, "daily")).rows()
