@@ -10,6 +10,8 @@ ticker across all tasks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,6 +117,24 @@ def schema_violations(raw: DataFrame) -> DataFrame:
         "rule", F.col("violations").cast("bigint").alias("violations"))
 
 
+def within(bars: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Landed records or stored bars from ``start`` to before ``end`` (UTC dates, null: open), as
+    literal bounds that reach the Parquet reader."""
+    for date, low in ((start, True), (end, False)):
+        if date is None:
+            continue
+        if "timestamp" in bars.columns:
+            at = int(dt.datetime.combine(date, dt.time(), dt.timezone.utc).timestamp() * 1000)
+            column, bound = F.col("timestamp"), F.lit(at)
+        else:
+            column, bound = F.col("ts"), F.lit(date.isoformat()).cast("timestamp_ntz")
+        bars = bars.filter(column >= bound if low else column < bound)
+        if "month" in bars.columns:  # of the session, which may have begun on the UTC date before
+            month = (date - dt.timedelta(days=1) if low else date).isoformat()[:7]
+            bars = bars.filter(F.col("month") >= month if low else F.col("month") <= month)
+    return bars
+
+
 def localize(bars: DataFrame, session: Session = Session()) -> DataFrame:
     """Attach the exchange-local session ``date`` and minute of day ``m`` to each bar.
 
@@ -128,9 +148,9 @@ def localize(bars: DataFrame, session: Session = Session()) -> DataFrame:
 
 def localized_bars(raw: DataFrame, session: Session = Session(), days: DataFrame | None = None,
                    minutes: tuple[int, int] | None = None, values: tuple[str, ...] = ALL_VALUES) -> DataFrame:
-    """Complete landed records as deduplicated bars with their session ``date`` and minute ``m``.
+    """Landed records or stored bars with their session ``date`` and minute ``m``, one row per bar.
 
-    Records are deduplicated on ``(ticker, ts)`` first: Spark shuffles on that key and keeps one
+    Bars read from a store have one version each and are taken as they are. Landed records are deduplicated on ``(ticker, ts)`` first: Spark shuffles on that key and keeps one
     row per key on the map side before the exchange, so however many copies of one bar landed,
     only a few cross the network. The zone conversion then runs once per distinct bar, after that
     shuffle. Consumers that only aggregate per ticker-day take these rows as they are (their
@@ -144,8 +164,9 @@ def localized_bars(raw: DataFrame, session: Session = Session(), days: DataFrame
     on ``m`` exactly. ``values`` names the bar values to carry (a prefix-ordered subset of
     ``ALL_VALUES``); the others are never read from the files.
     """
-    ok, _ = split_quarantine(raw)
-    parsed = parse_bars(ok).select("ticker", "ts", *values, "batch", "landed_at")
+    landed = "timestamp" in raw.columns
+    parsed = (parse_bars(split_quarantine(raw)[0]).select("ticker", "ts", *values, "batch", "landed_at") if landed
+              else raw.select("ticker", "ts", *values))
     if minutes is not None:
         parsed = parsed.filter(utc_minutes_may_fall_in("ts", session.tz, *minutes))
     if days is not None:
@@ -156,10 +177,10 @@ def localized_bars(raw: DataFrame, session: Session = Session(), days: DataFrame
                            .alias("_utc_date")).distinct()
         parsed = (parsed.withColumn("_utc_date", F.to_date("ts"))
                   .join(F.broadcast(span), ["ticker", "_utc_date"], "left_semi").drop("_utc_date"))
-    bars = localize(first_landed(parsed), session)
+    bars = localize(first_landed(parsed) if landed else parsed, session)
     if days is not None:
         bars = bars.join(F.broadcast(days.select("ticker", "date").distinct()), ["ticker", "date"], "left_semi")
-    return finish_bars(bars)
+    return finish_bars(bars) if landed else bars
 
 
 def day_partitioned(raw: DataFrame, session: Session = Session(), days: DataFrame | None = None,

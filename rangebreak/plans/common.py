@@ -2,45 +2,62 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangebreak.config import Session
 from rangebreak.operators.bars import (PRICE_VALUES, bar_store_rows, day_partitioned, first_landed, localized_bars,
-                                      whole_volume)
-from rangebreak.sources.tables import read_table
+                                      whole_volume, within)
+from rangebreak.sources.store import BarStore, DailyTable
+from rangebreak.sources.tables import read_parquet_if_present, read_table
 
 DAILY_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume", "vwap"]
 
 
+def bar_source(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The bars of a loaded store, or the landed minute records if no store with bars is given."""
+    store = BarStore(spark, os.path.join(store_dir, "bars")) if store_dir else None
+    return store.read() if store and store.exists() else read_table(spark, data_dir, "bar_feed")
+
+
 def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar store rows from landed minute records: first landed version per ``(ticker, ts)``."""
     return bar_store_rows(read_table(spark, data_dir, "bar_feed"))
 
 
-def session_bars(spark: SparkSession, data_dir: str, session: Session = Session(),
-                 days: DataFrame | None = None, minutes: tuple[int, int] | None = None) -> DataFrame:
-    """Stored bars with their exchange-local session date and minute, partitioned by ``(ticker, date)``;
+def session_bars(spark: SparkSession, data_dir: str, session: Session = Session(), days: DataFrame | None = None,
+                 minutes: tuple[int, int] | None = None, store_dir: str | None = None) -> DataFrame:
+    """Bars with their exchange-local session date and minute, partitioned by ``(ticker, date)``;
     ``minutes`` lets bars that can never fall in that local window be dropped before the shuffle."""
-    return day_partitioned(read_table(spark, data_dir, "bar_feed"), session, days, minutes, PRICE_VALUES)
+    return day_partitioned(bar_source(spark, data_dir, store_dir), session, days, minutes, PRICE_VALUES)
 
 
-def day_bars(spark: SparkSession, data_dir: str, session: Session = Session()) -> DataFrame:
-    """Stored bars with their session date and minute, not repartitioned: input to per-day aggregates."""
-    return localized_bars(read_table(spark, data_dir, "bar_feed"), session, values=PRICE_VALUES)
+def day_bars(spark: SparkSession, data_dir: str, session: Session = Session(), store_dir: str | None = None) -> DataFrame:
+    """Bars with their session date and minute, not repartitioned: input to per-day aggregates."""
+    return localized_bars(bar_source(spark, data_dir, store_dir), session, values=PRICE_VALUES)
 
 
-def regular_session_bars(spark: SparkSession, data_dir: str, session: Session = Session()) -> DataFrame:
-    """Stored bars that may lie in the regular session, as input to the daily rollup (an aggregate,
-    so the bars are not repartitioned by day first)."""
-    return localized_bars(read_table(spark, data_dir, "bar_feed"), session,
-                          minutes=(session.open_m, session.close_m), values=PRICE_VALUES + ("vwap",))
+def regular_session_bars(spark: SparkSession, data_dir: str, session: Session = Session(),
+                         since: dt.date | None = None, store_dir: str | None = None) -> DataFrame:
+    """Bars that may lie in the regular session, as input to the daily rollup (an aggregate, so the
+    bars are not repartitioned by day first). ``since`` bounds the scan; earlier sessions may be partial."""
+    bars = bar_source(spark, data_dir, store_dir)
+    if since is not None:
+        bars = within(bars, since - dt.timedelta(days=1), None)
+    return localized_bars(bars, session, minutes=(session.open_m, session.close_m), values=PRICE_VALUES + ("vwap",))
 
 
-def vendor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vendor daily rows keyed by ``(ticker, UTC date of timestamp)``, earliest landed wins, volume null as 0."""
+def vendor_daily(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The daily table of a store; without one, vendor daily rows keyed by ``(ticker, UTC date of
+    timestamp)``, earliest landed wins, volume null as 0."""
     from rangebreak.functions.timecols import epoch_ms_to_utc
 
+    table = DailyTable(spark, os.path.join(store_dir, "daily")) if store_dir else None
+    if table and table.exists():
+        return table.rows().select(*DAILY_COLUMNS)
     raw = read_table(spark, data_dir, "daily_feed")
     rows = raw.select(
         "ticker", F.to_date(epoch_ms_to_utc("timestamp")).alias("date"), "open", "high", "low", "close",
@@ -49,9 +66,15 @@ def vendor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.withColumn("volume", whole_volume("volume")).select(*DAILY_COLUMNS)
 
 
-def selected_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickers flagged in the stored universe selection (``in_top50`` true)."""
-    return read_table(spark, data_dir, "universe_snapshot").filter(F.col("in_top50")).select("ticker").distinct()
+def universe_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The universe table of a store, or the landed snapshot if the store has none."""
+    stored = read_parquet_if_present(spark, os.path.join(store_dir, "universe")) if store_dir else None
+    return read_table(spark, data_dir, "universe_snapshot") if stored is None else stored
+
+
+def selected_tickers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Tickers flagged in the universe selection (``in_top50`` true)."""
+    return universe_table(spark, data_dir, store_dir).filter(F.col("in_top50")).select("ticker").distinct()
 
 
 # Reference SQL (DuckDB dialect) over views named like the landed tables: fragments shared by the

@@ -18,7 +18,7 @@ from rangebreak.operators import bars as B
 from rangebreak.operators import daily as D
 from rangebreak.operators import loading as L
 from rangebreak.plans.common import SQL_BARS, SQL_ROLLUP, SQL_VENDOR_DAILY, regular_session_bars, vendor_daily
-from rangebreak.sources.store import BarStore, DailyTable
+from rangebreak.sources.store import BarStore, DailyTable, months_between
 from rangebreak.sources.tables import read_parquet_if_present, read_table
 from rangebreak.workspace import new_store_root
 
@@ -64,10 +64,18 @@ def load_bars(spark: SparkSession, raw: DataFrame, store_dir: str) -> DataFrame:
     ok, bad = B.split_quarantine(raw)
     quarantine(spark, bad, store_dir)
     store = BarStore(spark, os.path.join(store_dir, "bars"), SESSION)
-    store.insert(B.first_landed_bars(ok))
+    if span := time_span(ok):
+        store.insert(B.first_landed_bars(ok), *span)
     return store.bars()
 
 
+def time_span(raw: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
+    """First and last bar time of landed records, from their timestamp column alone."""
+    span = raw.agg(F.min("timestamp"), F.max("timestamp")).first()
+    utc = lambda ms: dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+    return None if span[0] is None else (utc(span[0]), utc(span[1]))
+
+
 def minute_bar_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load all landed minute records into a bar store; returns the store read back."""
     store_dir = store_dir or new_store_root(spark, "minute_bar_load")
@@ -85,9 +93,9 @@ def bars_insert_ignore(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
     return load_bars(spark, raw.filter(F.col("landed_at") >= lit), store_dir)
 
 
-def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regular-session daily bars rolled up from the bar store (New York dates)."""
-    return D.daily_rollup(regular_session_bars(spark, data_dir, SESSION), SESSION)
+def daily_rollup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Regular-session daily bars rolled up from the bars (New York dates)."""
+    return D.daily_rollup(regular_session_bars(spark, data_dir, SESSION, store_dir=store_dir), SESSION)
 
 
 def daily_direct_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -113,19 +121,11 @@ def daily_upsert(spark: SparkSession, data_dir: str, since: dt.date = dt.date(20
     store_dir = store_dir or new_store_root(spark, "daily_upsert")
     table = DailyTable(spark, os.path.join(store_dir, "daily"))
     table.append_unseen(vendor_daily(spark, data_dir))
-    fresh = D.daily_rollup(regular_session_bars(spark, data_dir, SESSION), SESSION).filter(F.col("date") >= F.lit(since))
+    fresh = D.daily_rollup(regular_session_bars(spark, data_dir, SESSION, since), SESSION).filter(F.col("date") >= F.lit(since))
     table.replace(fresh)
     return table.rows()
 
 
-def _months_between(lo: dt.datetime, hi: dt.datetime) -> list[str]:
-    months, y, m = [], lo.year, lo.month
-    while (y, m) <= (hi.year, hi.month):
-        months.append(f"{y:04d}-{m:02d}")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return months
-
-
 def refresh(spark: SparkSession, raw: DataFrame, store_dir: str) -> DataFrame:
     """Add newly landed records to the bar store and rebuild the daily rows of every session that
     received a bar, from the stored bars of those sessions.
@@ -139,14 +139,13 @@ def refresh(spark: SparkSession, raw: DataFrame, store_dir: str) -> DataFrame:
     quarantine(spark, bad, store_dir)
     store = BarStore(spark, os.path.join(store_dir, "bars"), SESSION)
     table = DailyTable(spark, os.path.join(store_dir, "daily"))
-    incoming = B.first_landed_bars(ok).checkpoint()
-    store.insert(incoming)
-    span = incoming.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-    if span["lo"] is None:
+    span = time_span(ok)
+    if span is None:
         return table.rows()
-    lo, hi = span["lo"] - dt.timedelta(days=2), span["hi"] + dt.timedelta(days=2)
-    touched = B.localize(incoming, SESSION).select("ticker", "date").distinct()
-    stored = store.stored_within(_months_between(lo, hi), lo, hi).drop("month")
+    store.insert(B.first_landed_bars(ok), *span)
+    lo, hi = span[0] - dt.timedelta(days=2), span[1] + dt.timedelta(days=2)
+    touched = B.localize(B.parse_bars(ok).select("ticker", "ts"), SESSION).select("ticker", "date").distinct()
+    stored = store.stored_within(months_between(lo, hi), lo, hi).drop("month")
     days = B.localize(stored, SESSION).join(touched, ["ticker", "date"], "left_semi")
     table.replace(D.daily_rollup(days, SESSION))
     return table.rows()
@@ -170,9 +169,11 @@ def landing_audit(spark: SparkSession, data_dir: str, late_days: int = 1) -> Dat
     return L.landing_audit(B.parse_bars(ok), B.first_landed_bars(ok), late_days)
 
 
-def active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed symbols to load, minus exclusions, trimmed and upper-cased."""
-    return L.active_symbols(read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "exclusions"))
+def active_symbols(spark: SparkSession, data_dir: str, requested: list[str] | None = None) -> DataFrame:
+    """Listed symbols to load, minus exclusions, trimmed and upper-cased; or those of ``requested``."""
+    listed = read_table(spark, data_dir, "listings") if requested is None else \
+        spark.createDataFrame([(symbol,) for symbol in requested], "symbol string")
+    return L.active_symbols(listed, read_table(spark, data_dir, "exclusions"))
 
 
 def date_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

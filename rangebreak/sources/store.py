@@ -9,6 +9,7 @@ writer per store is assumed; data is written before any ledger that records it.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,10 @@ class BarStore:
     def month_of(self, ts_col: str = "ts"):
         return F.date_format(local_date(ts_col, self.session.tz), "yyyy-MM")
 
+    def exists(self) -> bool:
+        stored = read_parquet_if_present(self.spark, self.path)
+        return stored is not None and PART in stored.columns
+
     def read(self) -> DataFrame:
         """Stored bars with their landing columns and partition month."""
         stored = read_parquet_if_present(self.spark, self.path)
@@ -69,36 +74,35 @@ class BarStore:
         bound = [F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (lo, hi)]
         return self.read().filter(F.col(PART).isin(months) & F.col("ts").between(*bound))
 
-    def insert(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` (one per key, with ``batch`` and ``landed_at``); returns the rows that changed the store.
+    def insert(self, rows: DataFrame, lo: dt.datetime, hi: dt.datetime) -> None:
+        """Add ``rows`` (one per key, with ``batch`` and ``landed_at``), whose ``ts`` lie in ``[lo, hi]``.
 
-        Keys the store lacks are appended. A key whose stored version landed later than the
-        incoming one is replaced by rewriting only the months holding such keys, which happens
-        only when records arrive out of landing order. The incoming rows are materialized first;
-        their months and time bounds (a handful of values) then prune the stored side of the
-        anti join. Rerunning after a failure at any point gives the same store.
+        Keys the store lacks are appended; each bar is written once. A key whose stored version
+        landed later than the incoming one is replaced by rewriting only the months holding such
+        keys, which happens only when records arrive out of landing order. Both bounds prune the
+        stored side. Rerunning after a failure at any point gives the same store.
         """
-        incoming = rows.select(*BAR_COLUMNS, *self.LANDING).withColumn(PART, self.month_of()).checkpoint(eager=True)
-        span = incoming.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
-                            F.collect_set(PART).alias("months")).first()
-        if span["lo"] is None:
-            return incoming.drop(PART).limit(0)
-        stored = (self.stored_within(sorted(span["months"]), span["lo"], span["hi"])
-                  .select(*BAR_KEY, F.struct(*self.LANDING).alias("_stored")))
-        j = incoming.join(stored, BAR_KEY, "left")
-        earlier = F.struct(*self.LANDING) < F.col("_stored")
-        # Materialize before writing: the comparison reads the folder the writes change.
-        changed = (j.filter(F.col("_stored").isNull() | earlier)
-                   .withColumn("_replace", F.col("_stored").isNotNull()).drop("_stored")
-                   .checkpoint(eager=True))
-        self._write(changed.filter(~F.col("_replace")).drop("_replace"), "append")
-        better = changed.filter(F.col("_replace")).drop("_replace")
-        if better.limit(1).count() > 0:
-            months = [r[PART] for r in better.select(PART).distinct().collect()]
+        incoming = rows.select(*BAR_COLUMNS, *self.LANDING).withColumn(PART, self.month_of())
+        if not self.exists():
+            self._write(incoming, "append")
+            return
+        day = dt.timedelta(days=1)
+        stored = self.stored_within(months_between(lo - day, hi + day), lo, hi) \
+            .select(*BAR_KEY, F.struct(*self.LANDING).alias("_stored"))
+        better = incoming.join(stored, BAR_KEY).filter(F.struct(*self.LANDING) < F.col("_stored")) \
+            .drop("_stored").checkpoint(eager=True)
+        # The files this reads were listed before the append adds new ones.
+        self._write(incoming.join(stored, BAR_KEY, "left_anti"), "append")
+        months = [r[PART] for r in better.select(PART).distinct().collect()]
+        if months:
             kept = (self.read().filter(F.col(PART).isin(months))
                     .join(better.select(*BAR_KEY), BAR_KEY, "left_anti"))
             self._write(kept.unionByName(better).checkpoint(eager=True), "overwrite")
-        return changed.drop("_replace", PART)
+
+
+def months_between(lo: dt.datetime, hi: dt.datetime) -> list[str]:
+    """The months (yyyy-MM) from that of ``lo`` to that of ``hi``."""
+    return [f"{n // 12:04d}-{n % 12 + 1:02d}" for n in range(lo.year * 12 + lo.month - 1, hi.year * 12 + hi.month)]
 
 
 class DailyTable:
@@ -108,6 +112,10 @@ class DailyTable:
         self.spark, self.path = spark, path
         shared_dir(spark)
 
+    def exists(self) -> bool:
+        stored = read_parquet_if_present(self.spark, self.path)
+        return stored is not None and PART in stored.columns
+
     def read(self) -> DataFrame:
         stored = read_parquet_if_present(self.spark, self.path)
         if stored is None or PART not in stored.columns:
@@ -135,7 +143,7 @@ class DailyTable:
         Months are rewritten whole from a checkpointed copy with dynamic partition overwrite,
         so rerunning the same replacement gives the same table.
         """
-        new = self._month(rows.select(*DAILY_COLUMNS))
+        new = self._month(rows.select(*DAILY_COLUMNS)).checkpoint(eager=True)  # read three times below
         touched = new.select(PART).distinct()
         kept = (self.read().join(F.broadcast(touched), PART, "left_semi")
                 .join(new.select(*DAILY_KEY), DAILY_KEY, "left_anti"))

@@ -135,6 +135,7 @@ def test_refresh_resumes_after_a_stop_between_its_writes(spark, raw, store_dir):
     first, second = raw.filter(F.col("landed_at") < cut), raw.filter(F.col("landed_at") >= cut)
     ingest.refresh(spark, first, store_dir)
     # A stop after the bars were stored but before the daily rows were rebuilt.
-    BarStore(spark, os.path.join(store_dir, "bars")).insert(B.first_landed_bars(second))
+    BarStore(spark, os.path.join(store_dir, "bars")).insert(
+        B.first_landed_bars(second), *ingest.time_span(second))
     resumed = rows(ingest.refresh(spark, second, store_dir))
     assert resumed == rows(D.daily_rollup(B.day_partitioned(raw)))
