@@ -79,6 +79,7 @@ class Strategy:
     sl_pct: float = 0.5
     tp_mult: float = 2.0
     k: int = 1
+    close_unclosed: bool = False  # end trades without a touch or a closing bar at the day's last bar
     session: Session = field(default_factory=Session)
     setup: SetupRules = field(default_factory=SetupRules)
     costs: Costs = field(default_factory=Costs)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rangebreak.config import ScoreRules, Strategy
 from rangebreak.functions.numeric import round_half_even
 from rangebreak.operators import signals, trades
-from rangebreak.operators.bars import PRICE_VALUES, day_partitioned
+from rangebreak.operators.bars import PRICE_VALUES, day_partitioned, within
 
 
 def score_inputs(daily: DataFrame, rules: ScoreRules = ScoreRules()) -> DataFrame:
@@ -54,18 +54,6 @@ def daily_candidates(scores: DataFrame, k: int = 1) -> DataFrame:
             .select("date", "rank", "ticker", "score"))
 
 
-def picks_window(start: dt.date | None, end: dt.date | None):
-    """Epoch-millisecond bounds covering New York sessions from ``start`` to ``end``, for Parquet pushdown."""
-    lo = hi = None
-    if start is not None:
-        lo = int(dt.datetime.combine(start - dt.timedelta(days=1), dt.time()).replace(
-            tzinfo=dt.timezone.utc).timestamp() * 1000)
-    if end is not None:
-        hi = int(dt.datetime.combine(end + dt.timedelta(days=2), dt.time()).replace(
-            tzinfo=dt.timezone.utc).timestamp() * 1000)
-    return lo, hi
-
-
 def candidate_setups(raw_bars: DataFrame, picks: DataFrame, strategy: Strategy,
                      start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Setup bars of the picked ticker-days only, with their entry attached.
@@ -73,11 +61,8 @@ def candidate_setups(raw_bars: DataFrame, picks: DataFrame, strategy: Strategy,
     The picks (at most ``k`` per date, so bounded by the date range) are broadcast into the
     bar scan before the shuffle, and plain timestamp bounds reach the Parquet reader.
     """
-    lo, hi = picks_window(start, end)
-    if lo is not None:
-        raw_bars = raw_bars.filter(F.col("timestamp") >= lo)
-    if hi is not None:
-        raw_bars = raw_bars.filter(F.col("timestamp") < hi)
+    day = dt.timedelta(days=1)  # a session can reach into the UTC dates next to its own
+    raw_bars = within(raw_bars, start and start - day, end and end + 2 * day)
     bars = day_partitioned(raw_bars, strategy.session, days=picks, values=PRICE_VALUES)
     setups = signals.setup_bars(bars, strategy.session, strategy.setup)
     return signals.with_entry(setups, strategy.session.cutoff_m, strategy.costs)
@@ -104,10 +89,11 @@ def compound_closed(closed: DataFrame, picks: DataFrame, strategy: Strategy, by:
 def orb_backtest(raw_bars: DataFrame, picks: DataFrame, strategy: Strategy = Strategy(),
                  start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """The main backtest for one parameter set: picks, breakout entry before the cutoff, percent
-    bracket, first-touch exit and compounding sizing. Trades that nothing closes are dropped."""
+    bracket, first-touch exit and compounding sizing. Trades that nothing closes are dropped, unless
+    the strategy closes them at the day's last bar."""
     entered = candidate_setups(raw_bars, picks, strategy, start, end)
     bracketed = signals.with_bracket(entered, signals.PercentBracket(strategy.sl_pct, strategy.tp_mult))
-    closed = signals.resolve_trades(bracketed, strategy.session).filter(F.col("reason_exit").isNotNull())
+    closed = signals.resolve_trades(bracketed, strategy.session, close_unclosed=strategy.close_unclosed).filter(F.col("reason_exit").isNotNull())
     run = closed.withColumn("run", F.lit(0))
     return compound_closed(run, picks, strategy, ["run"]).drop("run")
 

@@ -1,12 +1,16 @@
 """Sizing, money results and trade tables.
 
 Entries and exits never depend on capital, so all bar work stays parallel; only the
-compounding of capital across one run's trades is sequential, and it folds one row
-per trade (not per bar) inside a single group per run.
+compounding of capital across one run's trades is sequential, and it reads one row
+per trade, not per bar.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,43 +44,41 @@ LEDGER_FIELDS = [("shares", T.LongType()), ("pnl_gross", T.DoubleType()), ("comm
 
 def compounding_ledger(trades: DataFrame, by: list[str], order: list[str], capital: Capital = Capital(),
                        costs: Costs = Costs(), risk_col: str = "risk") -> DataFrame:
-    """Size trades with capital carried from trade to trade, one sequential fold per group ``by``.
+    """Size trades with capital carried from trade to trade within each group ``by``.
 
     In ``order``: shares = min(max(1, floor(cap * risk_fraction / risk)), max(1, floor(cap * cap_fraction /
     entry))); net = side * (exit - entry) * shares - commission; cap += net (unrounded). Needs columns
     direction, entry_price, exit_price and ``risk_col`` (positive).
 
-    Entries and exits never depend on capital, so only this fold is sequential, and it runs over
-    one row per trade, not per bar: each group's trades are gathered, sorted and folded with the
-    ``aggregate`` higher-order function inside the JVM. A group is one backtest run (or one grid
-    point), which holds at most ``k`` trades per trading day, so its size is bounded by the
-    calendar, not by the volume of bars; groups are independent and run in parallel.
+    Entries and exits never depend on capital, so only this step is sequential. Groups are sorted
+    within their partitions and read in batches; from one batch to the next only the current
+    capital is kept, so time is linear in the trades and memory doesn't grow with a run.
     """
     ledger_names = {n for n, _ in LEDGER_FIELDS}
-    rest = [c for c in trades.columns if c not in ledger_names and c not in by]
-    row_type = T.StructType([f for f in trades.schema.fields if f.name in rest])
-    out_type = T.ArrayType(T.StructType([T.StructField("row", row_type)]
-                                        + [T.StructField(n, t) for n, t in LEDGER_FIELDS]))
-    keyed = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(order)], F.struct(*rest).alias("row"))
-    grouped = trades.groupBy(*by).agg(F.array_sort(F.collect_list(keyed)).alias("_trades"))
-
-    def step(acc, t):
-        cap, r = acc["cap"], t["row"]
-        by_risk = F.greatest(F.lit(1), F.floor(cap * F.lit(capital.risk_fraction) / r[risk_col]))
-        by_cash = F.greatest(F.lit(1), F.floor(cap * F.lit(capital.notional_cap) / r["entry_price"]))
-        shares = F.least(by_risk, by_cash)
-        side = F.when(r["direction"] == "LONG", F.lit(1.0)).otherwise(F.lit(-1.0))
-        gross = side * (r["exit_price"] - r["entry_price"]) * shares
-        comm = F.greatest(shares * F.lit(costs.round_trip_per_share), F.lit(costs.round_trip_min))
-        after = cap + (gross - comm)
-        entry = F.struct(r.alias("row"), shares.alias("shares"), gross.alias("pnl_gross"), comm.alias("commission"),
-                         (gross - comm).alias("pnl_net"), after.alias("capital_after"))
-        return F.struct(after.alias("cap"), F.concat(acc["out"], F.array(entry)).alias("out"))
-
-    init = F.struct(F.lit(float(capital.initial)).alias("cap"), F.array().cast(out_type).alias("out"))
-    folded = grouped.select(*by, F.explode(F.aggregate("_trades", init, step, lambda acc: acc["out"])).alias("_t"))
-    return folded.select(*by, *[F.col("_t.row." + c).alias(c) for c in rest],
-                         *[F.col("_t." + n).cast(t).alias(n) for n, t in LEDGER_FIELDS])
+    kept = trades.select(*by, *[c for c in trades.columns if c not in ledger_names and c not in by])
+    schema = T.StructType([*kept.schema.fields, *[T.StructField(n, t) for n, t in LEDGER_FIELDS]])
+    per_share, least = costs.round_trip_per_share, costs.round_trip_min
+
+    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, cash = None, 0.0
+        for batch in batches:
+            rows = []
+            columns = [batch.column(c).to_pylist() for c in (*by, "direction", "entry_price", "exit_price", risk_col)]
+            for *key, direction, entry, end, risk in zip(*columns, strict=True):
+                if key != group:
+                    group, cash = key, float(capital.initial)
+                shares = min(max(1, math.floor(cash * capital.risk_fraction / risk)),
+                             max(1, math.floor(cash * capital.notional_cap / entry)))
+                gross = (1.0 if direction == "LONG" else -1.0) * (end - entry) * shares
+                fee = max(shares * per_share, least)
+                cash += gross - fee
+                rows.append((shares, gross, fee, gross - fee, cash))
+            added = zip(*rows, strict=True) if rows else [[]] * len(LEDGER_FIELDS)
+            kinds = [pa.int64(), *[pa.float64()] * 4]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(c, k) for c, k in zip(added, kinds, strict=True)]],
+                                             schema.names)
+
+    return kept.repartition(*by).sortWithinPartitions(*by, *order).mapInArrow(carry, schema)
 
 
 def number_trades(trades: DataFrame, by: list[str], order: list[str], name: str = "trade_id") -> DataFrame:

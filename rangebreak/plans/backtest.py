@@ -19,7 +19,7 @@ from rangebreak.operators import trades as TR
 from rangebreak.operators import universe as U
 from rangebreak.operators.metrics import backtest_metrics as metrics_of
 from rangebreak.plans.common import (SQL_DAY_RANGES, SQL_EXITS, SQL_LBARS, SQL_PERCENT_BRACKETS, SQL_SELECTED,
-                                     SQL_VENDOR_DAILY, selected_tickers, sql_entries, sql_round, sql_setups,
+                                     SQL_VENDOR_DAILY, bar_source, selected_tickers, sql_entries, sql_round, sql_setups,
                                      vendor_daily)
 from rangebreak.sources.tables import read_parquet_if_present, read_table
 from rangebreak.workspace import new_store_root, shared_dir
@@ -28,31 +28,38 @@ START, END = dt.date(2024, 1, 1), dt.date(2024, 12, 31)
 STRATEGY = Strategy()
 
 
-def _scored_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_daily(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
     """Traded daily rows of the selected tickers (any date: scores look back before the calendar)."""
-    return U.universe_scan(vendor_daily(spark, data_dir), selected_tickers(spark, data_dir), None, None)
-
-
-def trailing_score(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
-    """Breakout score per selected ticker and calendar date over the previous 180 days."""
-    d = _scored_daily(spark, data_dir)
-    calendar = d.filter((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end))).select("date").distinct()
+    return U.universe_scan(vendor_daily(spark, data_dir, store_dir), selected_tickers(spark, data_dir, store_dir), None, None)
+
+
+def trailing_score(spark: SparkSession, data_dir: str, start: dt.date | None = START, end: dt.date | None = END,
+                   store_dir: str | None = None) -> DataFrame:
+    """Breakout score per selected ticker and calendar date over the previous 180 days (null bound: open)."""
+    d = _scored_daily(spark, data_dir, store_dir)
+    calendar = d.select("date").distinct()
+    if start is not None:
+        calendar = calendar.filter(F.col("date") >= F.lit(start))
+    if end is not None:
+        calendar = calendar.filter(F.col("date") <= F.lit(end))
     return BT.trailing_score(d, calendar, STRATEGY.score)
 
 
-def daily_candidates(spark: SparkSession, data_dir: str, k: int = 1, start: dt.date = START,
-                     end: dt.date = END) -> DataFrame:
+def daily_candidates(spark: SparkSession, data_dir: str, k: int = 1, start: dt.date | None = START,
+                     end: dt.date | None = END, store_dir: str | None = None) -> DataFrame:
     """The ``k`` best-scored tickers per trading date."""
-    return BT.daily_candidates(trailing_score(spark, data_dir, start, end), k)
+    return BT.daily_candidates(trailing_score(spark, data_dir, start, end, store_dir), k)
+
 
+def orb_backtest(spark: SparkSession, data_dir: str, strategy: Strategy = STRATEGY, start: dt.date | None = None,
+                 end: dt.date | None = None, store_dir: str | None = None) -> DataFrame:
+    """Trade rows of the main backtest for one parameter set, over all history unless bounded.
 
-def orb_backtest(spark: SparkSession, data_dir: str, strategy: Strategy = STRATEGY, start: dt.date = START,
-                 end: dt.date = END) -> DataFrame:
-    """Trade rows of the main backtest for one parameter set."""
+    Reads the bars, daily rows and universe that ``store_dir`` holds, and landed tables for the rest."""
     shared_dir(spark)
     # Picks feed both the bar scan and the sizing order; k rows a day, materialized once.
-    picks = daily_candidates(spark, data_dir, strategy.k, start, end).checkpoint()
-    return BT.orb_backtest(read_table(spark, data_dir, "bar_feed"), picks, strategy, start, end)
+    picks = daily_candidates(spark, data_dir, strategy.k, start, end, store_dir).checkpoint()
+    return BT.orb_backtest(bar_source(spark, data_dir, store_dir), picks, strategy, start, end)
 
 
 def trade_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +123,20 @@ def _latest_traded_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return runs, tl.join(latest, "run_id", "left_semi")
 
 
+def write_trades(trades: DataFrame, store_dir: str) -> None:
+    """Replace the stored trades of the runs in ``trades``; a large run is written by many tasks."""
+    (trades.repartitionByRange("run_id", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(os.path.join(store_dir, "trades")))
+
+
+def append_run(spark: SparkSession, record: DataFrame, store_dir: str) -> DataFrame:
+    """Append a run record to the store's run table; returns that record read back."""
+    path = os.path.join(store_dir, "runs")
+    record = record.checkpoint()
+    record.write.mode("append").parquet(path)
+    return spark.read.parquet(path).join(record.select("run_id"), "run_id", "left_semi")
+
+
 TRADE_SAVE_COLUMNS = ["run_id"] + BT.TRADE_COLUMNS
 
 
@@ -127,8 +148,7 @@ def trades_save(spark: SparkSession, data_dir: str, store_dir: str | None = None
     t = BT.round_trades(t.select(*TRADE_SAVE_COLUMNS)).withColumn("slippage", F.lit(0.0))
     t = t.checkpoint()
     if t.limit(1).count() > 0:
-        (t.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(os.path.join(store_dir, "trades")))
+        write_trades(t, store_dir)
         stored = (spark.read.parquet(os.path.join(store_dir, "trades"))
                   .withColumn("run_id", F.col("run_id").cast("bigint")))
         return stored.join(t.select("run_id").distinct(), "run_id", "left_semi").select(*TRADE_SAVE_COLUMNS)
@@ -137,49 +157,55 @@ def trades_save(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
 def run_register(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append a run record for the latest traded run's trades to the run table; returns the new record."""
+    shared_dir(spark)
     store_dir = store_dir or new_store_root(spark, "runs")
-    runs, t = _latest_traded_run(spark, data_dir)
-    rec = register_run(runs, t, "ORB_v4", dt.datetime(2025, 2, 1),
+    _, t = _latest_traded_run(spark, data_dir)
+    rec = register_run(_known_runs(spark, data_dir, store_dir), t, "ORB_v4", dt.datetime(2025, 2, 1),
                        params_json("v4", 0.5, 2.0, "2024-01-01", None, 1))
-    path = os.path.join(store_dir, "runs")
-    rec.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return append_run(spark, rec, store_dir)
+
+
+def save_run(spark: SparkSession, data_dir: str, trades: DataFrame, store_dir: str, params: str) -> DataFrame:
+    """Store trades under the next run id and append the run's record with its metrics; returns the
+    record. Without trades nothing is written."""
+    known = _known_runs(spark, data_dir, store_dir)
+    record = register_run(known, trades, "ORB_v4", dt.datetime.now().replace(microsecond=0), params).checkpoint()
+    numbered = trades.withColumn("run_id", record.select("run_id").scalar())
+    record = record.join(metrics_of(numbered, ["run_id"]).drop("total_trades"), "run_id")
+    if trades.limit(1).count() == 0:
+        return record
+    write_trades(BT.round_trades(numbered), store_dir)
+    return append_run(spark, record, store_dir)
+
+
+def _iso(date: dt.date | None) -> str | None:
+    return date.isoformat() if date else None
 
 
-def backtest_run(spark: SparkSession, data_dir: str, strategy: Strategy = STRATEGY, start: dt.date = START,
-                 end: dt.date = END, store_dir: str | None = None) -> DataFrame:
+def backtest_run(spark: SparkSession, data_dir: str, strategy: Strategy = STRATEGY, start: dt.date | None = None,
+                 end: dt.date | None = None, store_dir: str | None = None) -> DataFrame:
     """The whole backtest job: run it, save its trades under a new run id, append the run record
     with its metrics. Returns the run record with the metrics."""
     shared_dir(spark)
     store_dir = store_dir or new_store_root(spark, "backtest")
-    trades = orb_backtest(spark, data_dir, strategy, start, end).checkpoint()
-    runs = _known_runs(spark, data_dir, store_dir)
-    params = params_json("v4", strategy.sl_pct, strategy.tp_mult, start.isoformat(),
-                         end.isoformat() if end else None, strategy.k)
-    rec = register_run(runs, trades, "ORB_v4", dt.datetime.now().replace(microsecond=0), params).checkpoint()
-    with_id = trades.withColumn("run_id", rec.select("run_id").scalar())
-    if rec.limit(1).count() > 0:
-        BT.round_trades(with_id).repartition("run_id").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("run_id") \
-            .parquet(os.path.join(store_dir, "trades"))
-        m = metrics_of(with_id, ["run_id"])
-        out = rec.join(m.drop("total_trades"), "run_id")
-        out.write.mode("append").parquet(os.path.join(store_dir, "runs"))
-        return spark.read.parquet(os.path.join(store_dir, "runs"))
-    return rec
-
-
-def _grid_inputs(spark: SparkSession, data_dir: str, strategy: Strategy, start: dt.date, end: dt.date):
+    trades = orb_backtest(spark, data_dir, strategy, start, end, store_dir).checkpoint()
+    params = params_json("v4", strategy.sl_pct, strategy.tp_mult, _iso(start), _iso(end), strategy.k)
+    return save_run(spark, data_dir, trades, store_dir, params)
+
+
+def _grid_inputs(spark: SparkSession, data_dir: str, strategy: Strategy, start: dt.date | None, end: dt.date | None,
+                 store_dir: str | None):
     shared_dir(spark)
-    picks = daily_candidates(spark, data_dir, 1, start, end).checkpoint()
-    entered = BT.candidate_setups(read_table(spark, data_dir, "bar_feed"), picks, strategy, start, end)
+    picks = daily_candidates(spark, data_dir, 1, start, end, store_dir).checkpoint()
+    entered = BT.candidate_setups(bar_source(spark, data_dir, store_dir), picks, strategy, start, end)
     return entered, picks
 
 
-def parameter_grid(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
+def parameter_grid(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None,
+                   store_dir: str | None = None) -> DataFrame:
     """Metrics of all 120 stop/target pairs on the same setups, one top pick per day."""
     shared_dir(spark)
-    entered, picks = _grid_inputs(spark, data_dir, STRATEGY, start, end)
+    entered, picks = _grid_inputs(spark, data_dir, STRATEGY, start, end, store_dir)
     # The metrics read the grid's trades five times: materialize them once (k trades a day per point).
     trades = S.grid_trades(entered, picks, STRATEGY).checkpoint()
     return metrics_of(trades, S.GRID)
@@ -190,13 +216,13 @@ def grid_best(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return S.grid_best(read_table(spark, data_dir, "trade_runs"), read_table(spark, data_dir, "trade_log"), n)
 
 
-def grid_search_run(spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END,
+def grid_search_run(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None,
                     store_dir: str | None = None) -> DataFrame:
     """The whole optimize job: setups once, 120-point grid, top 20 by net P&L, and the winner's trades
     saved with its run record. Returns the top 20 grid points with their metrics."""
     shared_dir(spark)
     store_dir = store_dir or new_store_root(spark, "grid")
-    entered, picks = _grid_inputs(spark, data_dir, STRATEGY, start, end)
+    entered, picks = _grid_inputs(spark, data_dir, STRATEGY, start, end, store_dir)
     trades = S.grid_trades(entered, picks, STRATEGY).checkpoint()
     metrics = metrics_of(trades, S.GRID)
     order = [F.desc("total_pnl_net"), F.asc("sl"), F.asc("tp")]
@@ -207,22 +233,21 @@ def grid_search_run(spark: SparkSession, data_dir: str, start: dt.date = START,
     win = trades.join(best, S.GRID, "left_semi").drop(*S.GRID)
     if best.limit(1).count() > 0:
         b = best.first()
-        runs = _known_runs(spark, data_dir, store_dir)
-        rec = register_run(runs, win, "ORB_v4", dt.datetime.now().replace(microsecond=0),
-                           params_json("v4", b["sl"], b["tp"], start.isoformat(), end.isoformat(), 1)).checkpoint()
-        win.withColumn("run_id", rec.select("run_id").scalar()).repartition("run_id").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("run_id") \
-            .parquet(os.path.join(store_dir, "trades"))
-        rec.write.mode("append").parquet(os.path.join(store_dir, "runs"))
+        save_run(spark, data_dir, win, store_dir, params_json("v4", b["sl"], b["tp"], _iso(start), _iso(end), 1))
     return top
 
 
 # Reference SQL (DuckDB dialect, over views named like the landed tables) stating what the backtest
 # jobs return; tests compare each job with its statement.
-SQL_SCORES = SQL_VENDOR_DAILY + ", " + SQL_SELECTED + """, d AS (
+SQL_2024 = " WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'"
+
+
+def sql_scores(period: str = "") -> str:
+    """Scores on every calendar date, or on those that the condition ``period`` keeps."""
+    return SQL_VENDOR_DAILY + ", " + SQL_SELECTED + """, d AS (
   SELECT * FROM vdaily WHERE ticker IN (SELECT ticker FROM selected) AND volume > 0 AND close > 0
 ), cal AS (
-  SELECT DISTINCT date FROM d WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+  SELECT DISTINCT date FROM d""" + period + """
 ), scores AS (
   SELECT t.ticker, c.date,
          avg(d.volume * d.close) / 1e8 * avg((d.high - d.low) / greatest(d.close, 1e-2) * 100) AS score,
@@ -232,9 +257,10 @@ SQL_SCORES = SQL_VENDOR_DAILY + ", " + SQL_SELECTED + """, d AS (
   GROUP BY t.ticker, c.date HAVING count(*) >= 20
 )"""
 
-TRAILING_SCORE_SQL = "WITH " + SQL_SCORES + " SELECT ticker, date, score, rows FROM scores"
 
-DAILY_CANDIDATES_SQL = "WITH " + SQL_SCORES + """
+TRAILING_SCORE_SQL = "WITH " + sql_scores(SQL_2024) + " SELECT ticker, date, score, rows FROM scores"
+
+DAILY_CANDIDATES_SQL = "WITH " + sql_scores(SQL_2024) + """
 SELECT date, CAST(rank AS INTEGER) AS rank, ticker, score FROM (
   SELECT *, row_number() OVER (PARTITION BY date ORDER BY score DESC, ticker) AS rank FROM scores)
 WHERE rank <= 1"""
@@ -297,7 +323,7 @@ FROM (SELECT r.run_id, CAST(json_extract_string(r.params_json, '$.sl') AS DOUBLE
             FROM trade_log GROUP BY run_id) t ON t.run_id = r.run_id)
 QUALIFY rank <= 20"""
 
-ORB_BACKTEST_SQL = "WITH RECURSIVE " + SQL_SCORES + """, picks AS (
+ORB_BACKTEST_SQL = "WITH RECURSIVE " + sql_scores() + """, picks AS (
   SELECT date, ticker, row_number() OVER (PARTITION BY date ORDER BY score DESC, ticker) AS rank FROM scores
   QUALIFY rank <= 1
 ), """ + SQL_LBARS + SQL_DAY_RANGES + sql_setups("picks") + sql_entries(870) + SQL_PERCENT_BRACKETS + SQL_EXITS + """,
