@@ -19,11 +19,23 @@ FOLD = ["run_id", "test_month"]
 CRITERIA = ["dollar_volume", "range_pct", "score", "win_rate", "profit_factor", "pnl"]
 
 
-def walk_forward_folds(trades: DataFrame, lookback: int = 6, min_months: int = 8) -> DataFrame:
+def monthly_trades(trades: DataFrame) -> DataFrame:
+    """Trades per run, ticker and month (its first day): count, P&L, winners, gains and losses.
+
+    Folds are made of whole months, so every later step reads this small table, not the trades.
+    """
+    pnl = F.col("pnl_net")
+    return trades.groupBy("run_id", "ticker", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(pnl), F.lit(0.0)).alias("pnl"), F.count_if(pnl > 0).alias("wins"),
+        F.coalesce(F.sum(F.when(pnl > 0, pnl)), F.lit(0.0)).alias("gains"),
+        F.coalesce(F.sum(F.when(pnl <= 0, pnl)), F.lit(0.0)).alias("losses"))
+
+
+def walk_forward_folds(monthly: DataFrame, lookback: int = 6, min_months: int = 8) -> DataFrame:
     """Each trade month from the ``lookback + 1``-th on is a test month; its lookback runs from the
     first day of the trade month ``lookback`` places earlier to the last day of the previous one.
     Months without trades are skipped; runs with fewer than ``min_months`` trade months have no folds."""
-    months = trades.select("run_id", F.trunc("date", "month").alias("m")).distinct()
+    months = monthly.select("run_id", F.col("month").alias("m")).distinct()
     w = Window.partitionBy("run_id").orderBy("m")
     f = (months.withColumn("i", F.row_number().over(w))
          .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("run_id")))
@@ -34,14 +46,14 @@ def walk_forward_folds(trades: DataFrame, lookback: int = 6, min_months: int = 8
                     F.col("m").alias("test_start"), F.last_day("m").alias("test_end"))
 
 
-def fold_tickers(trades: DataFrame) -> DataFrame:
+def fold_tickers(monthly: DataFrame) -> DataFrame:
     """The tickers a run traded at all: the candidates of each of its folds."""
-    return trades.select("run_id", "ticker").distinct()
+    return monthly.select("run_id", "ticker").distinct()
 
 
 def _lookback_months(folds: DataFrame) -> DataFrame:
     months = F.sequence(F.col("lookback_start"), F.trunc("lookback_end", "month"), F.expr("INTERVAL 1 MONTH"))
-    return folds.select(*FOLD, "lookback_start", "lookback_end", F.explode(months).alias("month"))
+    return folds.select(*FOLD, F.explode(months).alias("month"))
 
 
 def _spine(folds: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -51,30 +63,24 @@ def _spine(folds: DataFrame, tickers: DataFrame) -> DataFrame:
 def fold_price_metrics(daily: DataFrame, folds: DataFrame, tickers: DataFrame) -> DataFrame:
     """Per fold and fold ticker, lookback mean volume, dollar volume, range % and score (0 without rows)."""
     lm = _lookback_months(folds).join(tickers, "run_id")
-    d = daily.select("ticker", "date", "volume", "close", "high", "low", F.trunc("date", "month").alias("month"))
-    rows = d.join(lm, ["ticker", "month"]).filter(
-        (F.col("date") >= F.col("lookback_start")) & (F.col("date") <= F.col("lookback_end")))
-    rp = (F.col("high") - F.col("low")) / F.greatest(F.col("close"), F.lit(0.01)) * 100.0
-    agg = rows.groupBy(*FOLD, "ticker").agg(
-        F.avg("volume").alias("avg_volume"), F.avg(F.col("volume") * F.col("close")).alias("avg_dollar_volume"),
-        F.avg(rp).alias("avg_range_pct"))
+    parts = {"avg_volume": F.col("volume"), "avg_dollar_volume": F.col("volume") * F.col("close"),
+             "avg_range_pct": (F.col("high") - F.col("low")) / F.greatest(F.col("close"), F.lit(0.01)) * 100.0}
+    months = daily.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(
+        *[F.sum(value.cast("double")).alias(f"{name}_sum") for name, value in parts.items()],
+        *[F.count(value).alias(f"{name}_n") for name, value in parts.items()])
+    agg = months.join(lm, ["ticker", "month"]).groupBy(*FOLD, "ticker").agg(
+        *[F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n")).alias(name) for name in parts])
     agg = agg.withColumn("score", F.col("avg_dollar_volume") / 1e8 * F.col("avg_range_pct"))
     out = _spine(folds, tickers).join(agg, FOLD + ["ticker"], "left")
     return out.select(*FOLD, "ticker", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
                                          for c in ["avg_volume", "avg_dollar_volume", "avg_range_pct", "score"]])
 
 
-def fold_trade_metrics(trades: DataFrame, folds: DataFrame, tickers: DataFrame, min_trades: int = 3) -> DataFrame:
+def fold_trade_metrics(monthly: DataFrame, folds: DataFrame, tickers: DataFrame, min_trades: int = 3) -> DataFrame:
     """Per fold and fold ticker, lookback trades, P&L, win rate and profit factor; all 0 under ``min_trades``."""
-    lm = _lookback_months(folds)
-    t = trades.select("run_id", "ticker", "date", "pnl_net", F.trunc("date", "month").alias("month"))
-    rows = t.join(lm, ["run_id", "month"]).filter(
-        (F.col("date") >= F.col("lookback_start")) & (F.col("date") <= F.col("lookback_end")))
-    pnl = F.col("pnl_net")
-    agg = rows.groupBy(*FOLD, "ticker").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(pnl).alias("_sum"), F.count_if(pnl > 0).alias("_w"),
-        F.coalesce(F.sum(F.when(pnl > 0, pnl)), F.lit(0.0)).alias("_gw"),
-        F.coalesce(F.sum(F.when(pnl <= 0, pnl)), F.lit(0.0)).alias("_gl"))
+    agg = monthly.join(_lookback_months(folds), ["run_id", "month"]).groupBy(*FOLD, "ticker").agg(
+        F.sum("n").alias("_n"), F.sum("pnl").alias("_sum"), F.sum("wins").alias("_w"),
+        F.sum("gains").alias("_gw"), F.sum("losses").alias("_gl"))
     out = _spine(folds, tickers).join(agg, FOLD + ["ticker"], "left")
     enough = F.coalesce(F.col("_n"), F.lit(0)) >= min_trades
     pf = F.when(F.col("_gl") == 0, F.lit(NO_LOSS_FACTOR)).otherwise(F.col("_gw") / F.abs(F.col("_gl")))
@@ -112,23 +118,22 @@ def criterion_picks(price_metrics: DataFrame, trade_metrics: DataFrame, eligible
             .select(*FOLD, "criterion", "ticker", F.col("value").cast("double").alias("value")))
 
 
-def _test_month_totals(trades: DataFrame) -> DataFrame:
-    return trades.groupBy("run_id", "ticker", F.date_format("date", "yyyy-MM").alias("test_month")).agg(
-        F.sum("pnl_net").alias("_pnl"), F.count(F.lit(1)).alias("_n"))
+def _test_months(monthly: DataFrame) -> DataFrame:
+    return monthly.select("run_id", "ticker", F.date_format("month", "yyyy-MM").alias("test_month"),
+                          F.col("pnl").alias("_pnl"), F.col("n").alias("_n"))
 
 
-def out_of_sample(picks: DataFrame, trades: DataFrame) -> DataFrame:
+def out_of_sample(picks: DataFrame, monthly: DataFrame) -> DataFrame:
     """Test-month P&L and trade count of each pick; 0 when it did not trade that month."""
-    j = picks.join(_test_month_totals(trades), FOLD + ["ticker"], "left")
+    j = picks.join(_test_months(monthly), FOLD + ["ticker"], "left")
     return j.select(*FOLD, "criterion", "ticker", round_half_even(F.coalesce(F.col("_pnl"), F.lit(0.0))).alias("pnl"),
                     F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("trades"))
 
 
-def equal_weight_baseline(trades: DataFrame, eligible: DataFrame, tickers: DataFrame) -> DataFrame:
+def equal_weight_baseline(monthly: DataFrame, eligible: DataFrame, tickers: DataFrame) -> DataFrame:
     """Per fold with eligible tickers, the run's test-month P&L spread evenly over all fold tickers."""
     live = eligible.select(*FOLD).distinct()
-    month = trades.groupBy("run_id", F.date_format("date", "yyyy-MM").alias("test_month")).agg(
-        F.sum("pnl_net").alias("_pnl"))
+    month = _test_months(monthly).groupBy(*FOLD).agg(F.sum("_pnl").alias("_pnl"))
     n = tickers.groupBy("run_id").agg(F.count(F.lit(1)).alias("_k"))
     j = live.join(month, FOLD, "left").join(n, "run_id")
     return j.select(*FOLD, round_half_even(F.coalesce(F.col("_pnl"), F.lit(0.0)) / F.col("_k")).alias("pnl"))

@@ -1,4 +1,7 @@
-"""Breakout research jobs over the bar store: ranges, setups, entries, exits and study trades."""
+"""Breakout research jobs: ranges, setups, entries, exits and study trades.
+
+Jobs with a ``store_dir`` read the bars loaded there; without one they read the landed records.
+"""
 
 from __future__ import annotations
 
@@ -9,30 +12,31 @@ from rangebreak.config import Costs, Session, SetupRules
 from rangebreak.operators import signals, trades
 from rangebreak.plans.common import (SQL_DAYS, SQL_EXITS, SQL_LBARS, SQL_PERCENT_BRACKETS, SQL_RANGE_BRACKETS,
                                      day_bars, session_bars, sql_entries)
+from rangebreak.workspace import shared_dir
 
 SESSION = Session()
 RULES = SetupRules()
 COSTS = Costs()
 
 
-def session_localize(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_localize(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every stored bar with its New York session date and minute of day."""
-    return day_bars(spark, data_dir, SESSION).select(
+    return day_bars(spark, data_dir, SESSION, store_dir).select(
         "ticker", "ts", "date", "m", "open", "high", "low", "close", "volume")
 
 
-def opening_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def opening_range(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Opening range and setup validity of every ticker-day with bars."""
-    return signals.opening_range(day_bars(spark, data_dir, SESSION), SESSION, RULES)
+    return signals.opening_range(day_bars(spark, data_dir, SESSION, store_dir), SESSION, RULES)
 
 
-def all_setup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signals.setup_bars(session_bars(spark, data_dir, SESSION), SESSION, RULES)
+def all_setup_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    return signals.setup_bars(session_bars(spark, data_dir, SESSION, store_dir=store_dir), SESSION, RULES)
 
 
-def setup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def setup_bars(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Bars after the opening range on every valid setup day, each with its day's range."""
-    return all_setup_bars(spark, data_dir).select(
+    return all_setup_bars(spark, data_dir, store_dir).select(
         "ticker", "date", "ts", "m", "open", "high", "low", "close", "orb_high", "orb_low")
 
 
@@ -81,21 +85,21 @@ def unclosed_entries(spark: SparkSession, data_dir: str, sl_pct: float = 0.5, tp
             .select("ticker", "date", "direction", "entry_time", "entry_price", "last_bar_ts", "last_close"))
 
 
-def study_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_trades(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Study trades with entry, exit, levels and size (the wide form of ``orb_all_tickers``)."""
-    return trades.study_trades(all_setup_bars(spark, data_dir), COSTS, 100.0, 2.0, SESSION)
+    return trades.study_trades(all_setup_bars(spark, data_dir, store_dir), COSTS, 100.0, 2.0, SESSION)
 
 
-def orb_all_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def orb_all_tickers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The all-symbol study trades: every valid ticker-day, range stop, twice-risk target, 100 risk."""
-    return study_trades(spark, data_dir).select(
+    return study_trades(spark, data_dir, store_dir).select(
         "ticker", "date", "month", "pnl", "reason", "dir", "orb_range", "orb_volume")
 
 
-def relative_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def relative_volume(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Opening-range volume of each ticker-day against its previous 14 sessions."""
     from rangebreak.operators.relvol import relative_volume as rv
-    return rv(opening_range(spark, data_dir))
+    return rv(opening_range(spark, data_dir, store_dir))
 
 
 def relvol_screen(spark: SparkSession, data_dir: str, min_relvol: float | None = 1.0,
@@ -105,10 +109,12 @@ def relvol_screen(spark: SparkSession, data_dir: str, min_relvol: float | None =
     return screen(relative_volume(spark, data_dir), min_relvol, top_n)
 
 
-def r_multiple_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def r_multiple_sweep(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """R-multiple statistics of the study trades under several relative-volume screens."""
     from rangebreak.operators.relvol import r_multiple_sweep as sweep
-    return sweep(study_trades(spark, data_dir), relative_volume(spark, data_dir))
+    shared_dir(spark)
+    # One row per ticker-day each; the sweep reads both several times.
+    return sweep(study_trades(spark, data_dir, store_dir).checkpoint(), relative_volume(spark, data_dir, store_dir).checkpoint())
 
 
 # Reference SQL (DuckDB dialect, over views named like the landed tables) stating what the research

@@ -22,28 +22,27 @@ def study_run_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 class Study:
     """The steps of one walk-forward study over a trade table (run_id, ticker, date, pnl_net).
 
-    Each step is built once per study. With ``materialize`` the small per-fold tables (folds,
-    fold tickers, and the per-fold, per-ticker metrics: months times tickers rows, never bars or
-    trades) are checkpointed, so the later steps that read them several times do not rebuild them.
+    Trades are summed by month first. That table and the per-fold, per-ticker metrics have months
+    times tickers rows, never bars or trades; each is checkpointed once and read by all later steps.
     """
 
-    def __init__(self, trades: DataFrame, daily: DataFrame, materialize: bool = False):
-        self.trades, self.daily, self.materialize = trades, daily, materialize
+    def __init__(self, trades: DataFrame, daily: DataFrame):
+        self.daily = daily
         self._steps: dict[str, DataFrame] = {}
-        self.folds = self._keep("folds", lambda: W.walk_forward_folds(trades))
-        self.tickers = self._keep("tickers", lambda: W.fold_tickers(trades))
+        self.monthly = self._keep("monthly", lambda: W.monthly_trades(trades))
+        self.folds = W.walk_forward_folds(self.monthly)
+        self.tickers = W.fold_tickers(self.monthly)
 
     def _keep(self, name: str, build) -> DataFrame:
         if name not in self._steps:
-            df = build()
-            self._steps[name] = df.checkpoint() if self.materialize else df
+            self._steps[name] = build().checkpoint()
         return self._steps[name]
 
     def price_metrics(self) -> DataFrame:
         return self._keep("price", lambda: W.fold_price_metrics(self.daily, self.folds, self.tickers))
 
     def trade_metrics(self) -> DataFrame:
-        return self._keep("trade", lambda: W.fold_trade_metrics(self.trades, self.folds, self.tickers))
+        return self._keep("trade", lambda: W.fold_trade_metrics(self.monthly, self.folds, self.tickers))
 
     def eligibility(self) -> DataFrame:
         return self._keep("eligible", lambda: W.fold_eligibility(self.trade_metrics()))
@@ -53,16 +52,17 @@ class Study:
                                                               self.eligibility()))
 
     def out_of_sample(self) -> DataFrame:
-        return W.out_of_sample(self.picks(), self.trades)
+        return W.out_of_sample(self.picks(), self.monthly)
 
     def baseline(self) -> DataFrame:
-        return W.equal_weight_baseline(self.trades, self.eligibility(), self.tickers)
+        return W.equal_weight_baseline(self.monthly, self.eligibility(), self.tickers)
 
     def summary(self) -> DataFrame:
         return W.criteria_summary(self.out_of_sample(), self.baseline())
 
 
 def _stored(spark: SparkSession, data_dir: str) -> Study:
+    shared_dir(spark)
     return Study(study_run_trades(spark, data_dir), vendor_daily(spark, data_dir))
 
 
@@ -98,14 +98,13 @@ def criteria_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir).summary()
 
 
-def criteria_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole study from the bars: all-symbol trades (materialized once, as one run), folds,
-    picks, out-of-sample results, baseline and the summary per criterion."""
+def criteria_study_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The whole study from the bars: all-symbol trades (as one run), folds, picks, out-of-sample
+    results, baseline and the summary per criterion."""
     shared_dir(spark)
-    t = (study_trades(spark, data_dir)
-         .select(F.lit(0).cast("bigint").alias("run_id"), "ticker", "date", F.col("pnl").alias("pnl_net"))
-         .checkpoint())
-    return Study(t, vendor_daily(spark, data_dir), materialize=True).summary()
+    t = study_trades(spark, data_dir, store_dir) \
+        .select(F.lit(0).cast("bigint").alias("run_id"), "ticker", "date", F.col("pnl").alias("pnl_net"))
+    return Study(t, vendor_daily(spark, data_dir, store_dir)).summary()
 
 
 # Reference SQL (DuckDB dialect, over views named like the landed tables) stating what the study jobs

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rangebreak.operators import universe as U
-from rangebreak.plans.common import SQL_SELECTED, SQL_VENDOR_DAILY, selected_tickers, vendor_daily
+from rangebreak.plans.common import SQL_SELECTED, SQL_VENDOR_DAILY, selected_tickers, universe_table, vendor_daily
 from rangebreak.sources.tables import read_table
 from rangebreak.workspace import new_store_root, shared_dir
 
@@ -43,20 +43,22 @@ def universe_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.universe_summary(universe_top_n(spark, data_dir))
 
 
-def universe_upsert(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
-    """The stored universe after clearing all flags and upserting the new top 50."""
-    return U.universe_upsert(read_table(spark, data_dir, "universe_snapshot"), universe_top_n(spark, data_dir), now)
+def universe_upsert(spark: SparkSession, data_dir: str, now: dt.datetime = NOW, store_dir: str | None = None) -> DataFrame:
+    """Clear all flags, upsert the new top 50 and replace the store's universe table with the result;
+    returns that table. The first time, the landed snapshot is the table to start from."""
+    shared_dir(spark)
+    store_dir = store_dir or new_store_root(spark, "universe")
+    path = os.path.join(store_dir, "universe")
+    table = U.universe_upsert(universe_table(spark, data_dir, store_dir), universe_top_n(spark, data_dir), now)
+    table.checkpoint().write.mode("overwrite").parquet(path)  # one row per ticker; it may replace its own source
+    return spark.read.parquet(path)
 
 
 def universe_selection(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The whole selection job: metrics, top 50, upsert written as the new universe table, and the
-    summary of the selection (returned)."""
-    shared_dir(spark)
-    store_dir = store_dir or new_store_root(spark, "universe")
-    top = universe_top_n(spark, data_dir).checkpoint()
-    table = U.universe_upsert(read_table(spark, data_dir, "universe_snapshot"), top, NOW)
-    table.write.mode("overwrite").parquet(os.path.join(store_dir, "universe"))
-    return U.universe_summary(top)
+    """The whole selection job: metrics, top 50, the new universe table, and the summary of the
+    selection (returned)."""
+    universe_upsert(spark, data_dir, store_dir=store_dir)
+    return universe_summary(spark, data_dir)
 
 
 def universe_listing(spark: SparkSession, data_dir: str, selected_only: bool = True) -> DataFrame:
@@ -86,55 +88,6 @@ SELECT ticker, date, open, high, low, close, volume FROM vdaily
 WHERE ticker IN (SELECT ticker FROM selected) AND date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
   AND volume > 0 AND close > 0"""
 
-SQL_FEATURES = SQL_VENDOR_DAILY + """, kept AS (
-  SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS pc FROM vdaily
-  WHERE date >= CAST(DATE '2024-12-31' - INTERVAL 6 MONTH AS DATE) AND date <= DATE '2024-12-31'
-    AND volume > 0 AND close > 0
-), features AS (
-  SELECT ticker, date, close, volume,
-         greatest(high - low, abs(high - coalesce(pc, close)), abs(low - coalesce(pc, close))) AS tr,
-         volume * close AS dollar_volume, (high - low) / close * 100 AS range_pct, close / pc - 1 AS ret
-  FROM kept
-), metrics AS (
-  SELECT *, atr / avg_price * 100 AS avg_atr_pct FROM (
-    SELECT ticker, count(*) AS days, avg(close) AS avg_price, min(close) AS min_price, max(close) AS max_price,
-           arg_max(close, date) AS last_price, avg(volume) AS avg_volume, CAST(median(volume) AS DOUBLE) AS median_volume,
-           avg(dollar_volume) AS avg_dollar_volume, avg(tr) AS atr,
-           avg(range_pct) AS avg_range_pct, stddev_samp(ret) AS ret_std, max(date) AS last_date
-    FROM features GROUP BY ticker HAVING count(*) >= 50)
-), top AS (
-  SELECT ticker, CAST(row_number() OVER (ORDER BY orb_score DESC, ticker) AS INTEGER) AS rank, orb_score,
-         avg_price, avg_volume, avg_dollar_volume, avg_atr_pct
-  FROM (SELECT *, avg_dollar_volume / 1e8 * avg_atr_pct AS orb_score FROM metrics)
-  WHERE avg_price > 1 AND avg_volume > 0 AND avg_atr_pct > 0
-  QUALIFY rank <= 50
-)"""
-
-DAILY_FEATURES_SQL = "WITH " + SQL_FEATURES + " SELECT * FROM features"
-
-UNIVERSE_METRICS_SQL = "WITH " + SQL_FEATURES + """
-SELECT ticker, days, avg_price, min_price, max_price, last_price, avg_volume, median_volume, avg_dollar_volume, atr,
-       avg_atr_pct, avg_range_pct, ret_std, last_date, avg_dollar_volume / 1e8 * avg_atr_pct AS orb_score
-FROM metrics"""
-
-UNIVERSE_TOP_N_SQL = "WITH " + SQL_FEATURES + " SELECT * FROM top"
-
-UNIVERSE_UPSERT_SQL = "WITH " + SQL_FEATURES + """
-SELECT coalesce(o.ticker, t.ticker) AS ticker, o.name, o.sector, o.market_cap,
-       CASE WHEN t.ticker IS NOT NULL THEN t.avg_volume ELSE o.avg_daily_volume END AS avg_daily_volume,
-       CASE WHEN t.ticker IS NOT NULL THEN t.avg_dollar_volume ELSE o.avg_dollar_volume END AS avg_dollar_volume,
-       CASE WHEN t.ticker IS NOT NULL THEN t.avg_atr_pct ELSE o.avg_atr_pct END AS avg_atr_pct,
-       o.avg_spread_pct,
-       CASE WHEN t.ticker IS NOT NULL THEN t.avg_price ELSE o.avg_price END AS avg_price,
-       t.ticker IS NOT NULL AS in_top50,
-       CASE WHEN t.ticker IS NOT NULL THEN TIMESTAMP '2025-01-02 00:00:00' ELSE o.last_updated END AS last_updated
-FROM universe_snapshot o FULL OUTER JOIN top t ON o.ticker = t.ticker"""
-
-UNIVERSE_SUMMARY_SQL = "WITH " + SQL_FEATURES + """
-SELECT count(*) AS tickers, avg(avg_price) AS avg_price, avg(avg_atr_pct) AS avg_atr_pct,
-       avg(avg_volume) AS avg_volume, avg(avg_dollar_volume) AS avg_dollar_volume
-FROM top"""
-
 UNIVERSE_LISTING_SQL = """
 SELECT ticker, avg_dollar_volume, avg_daily_volume, avg_atr_pct, avg_price, in_top50, last_updated,
        CAST(row_number() OVER (ORDER BY avg_dollar_volume DESC NULLS LAST, ticker) AS INTEGER) AS pos

@@ -99,9 +99,11 @@ def test_backtest_runs_into_one_store_get_new_ids(spark, root, tmp_path):
     data = os.path.join(root, "sf0.001")
     store = str(tmp_path / "bt")
     first = backtest.backtest_run(spark, data, store_dir=store).select("run_id").collect()
-    both = sorted(r.run_id for r in backtest.backtest_run(spark, data, store_dir=store).select("run_id").collect())
+    second = backtest.backtest_run(spark, data, store_dir=store).select("run_id").collect()
+    both = sorted(r.run_id for r in spark.read.parquet(os.path.join(store, "runs")).collect())
     landed = read_table(spark, data, "trade_runs").agg(F.max("run_id")).first()[0] or 0
     assert [r.run_id for r in first] == [landed + 1] and both == [landed + 1, landed + 2]
+    assert [r.run_id for r in second] == [landed + 2]
     trades = spark.read.parquet(os.path.join(store, "trades"))
     assert sorted(r.run_id for r in trades.select("run_id").distinct().collect()) == both
 
@@ -134,6 +136,7 @@ def test_grid_search_saves_the_best_point(spark, data, tmp_path):
     assert [(r.sl, r.tp, r.total_pnl_net) for r in top] == [(r.sl, r.tp, r.total_pnl_net) for r in grid]
     saved = spark.read.parquet(os.path.join(store, "trades"))
     (run,) = spark.read.parquet(os.path.join(store, "runs")).collect()
+    assert {"sharpe", "max_drawdown_pct", "profit_factor"} & set(run.__fields__) and run.total_pnl_net == pytest.approx(top[0].total_pnl_net)
     assert saved.count() == run.total_trades == top[0].total_trades
     assert round(saved.agg(F.sum("pnl_net")).first()[0], 2) == pytest.approx(top[0].total_pnl_net)
 

@@ -11,6 +11,7 @@ import pytest
 
 from rangebreak.operators import bars as B
 from rangebreak.plans import backtest, ingest, quality, research
+from rangebreak.plans.common import regular_session_bars
 from tests.handmade import feed, feed_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -26,8 +27,8 @@ def data(root):
     return os.path.join(root, "sf0.001")
 
 
-@pytest.mark.parametrize("job", [research.orb_all_tickers, ingest.daily_rollup, backtest.orb_backtest,
-                                 backtest.parameter_grid, ingest.minute_bar_load])
+@pytest.mark.parametrize("job", [research.orb_all_tickers, ingest.daily_rollup, backtest.trailing_score,
+                                 ingest.minute_bar_load])
 def test_no_python_evaluation(spark, data, capsys, job):
     text = plan(job(spark, data), capsys)
     assert not any(node in text for node in PYTHON_NODES)
@@ -52,11 +53,21 @@ def test_scan_reads_only_needed_columns(spark, data, capsys):
 
 
 def test_picks_reach_the_bar_scan_as_a_broadcast(spark, data, capsys):
-    text = plan(backtest.orb_backtest(spark, data), capsys)
+    text = plan(backtest.orb_backtest(spark, data, start=backtest.START, end=backtest.END), capsys)
     assert "BroadcastHashJoin LeftSemi" in text
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(timestamp,\d+\), LessThan\(timestamp,\d+\)", text)
 
 
+def test_compounding_is_the_only_python_step_and_sees_trades(spark, data, capsys):
+    text = plan(backtest.orb_backtest(spark, data), capsys)
+    assert text.count("MapInArrow") == 2 and not any(node in text for node in PYTHON_NODES)  # the node and its details
+
+
+def test_upsert_bounds_the_bar_scan(spark, data, capsys):
+    text = plan(regular_session_bars(spark, data, since=dt.date(2024, 7, 1)), capsys)
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(timestamp,\d+\)", text)
+
+
 def test_a_hot_group_of_copies_keeps_the_first_landed(spark):
     # Made-up feed: one bar landed 3,000 times with different closes, plus a quiet second bar.
     t0 = dt.datetime(2024, 1, 16, 15, 0)
