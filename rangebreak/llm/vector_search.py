@@ -80,7 +80,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     shards = max(1, math.ceil(vectors.count() / SHARD))
     blocks = max(1, math.ceil(queries.count() / BLOCK))
-    shard, block = F.pmod(F.xxhash64("id"), F.lit(shards)), F.pmod(F.xxhash64("id"), F.lit(blocks))
+    # Both sides need keys of one type, since equal numbers of different types go to different tasks.
+    shard, block = (F.pmod(F.xxhash64("id"), F.lit(n)).cast("int") for n in (shards, blocks))
     held = vectors.select("id", "vector", shard.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     asked = queries.select("id", "vector", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), block.alias("block"))
     found = held.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInPandas(
