@@ -68,9 +68,14 @@ def _runs(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _messages(rows: np.ndarray, numbers: np.ndarray, ranks: np.ndarray, anchors: np.ndarray, buckets: int,
-              salt: int) -> Iterator[tuple]:
+              salt: int, kind: type) -> Iterator[tuple]:
     """Runs of suffixes for each bucket. Strings that occur again in this slice are sent once; where
-    they stand is known to be repeated already and travels without ranks."""
+    they stand is known to be repeated already and travels without ranks.
+
+    Which strings are the same is told by all 64 bits of a rank. Only what is sent is shortened to
+    ``kind``: there, two strings with one rank make a needless candidate, but none is left out.
+    """
+    sent = (ranks >> np.uint64(64 - 8 * np.dtype(kind).itemsize)).astype(kind)
     order = np.argsort(ranks, kind="stable")
     again = np.zeros(len(ranks), bool)
     same = ranks[order[1:]] == ranks[order[:-1]]
@@ -90,7 +95,7 @@ def _messages(rows: np.ndarray, numbers: np.ndarray, ranks: np.ndarray, anchors:
         cuts = np.append(np.flatnonzero(np.diff(to[first], prepend=-1)), len(first))
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             held = chosen[first[a]:last[b - 1] + 1]
-            yield (int(to[first[a]]), None if settled else ranks[held].tobytes(), _pack(rows[chosen[first[a:b]]]),
+            yield (int(to[first[a]]), None if settled else sent[held].tobytes(), _pack(rows[chosen[first[a:b]]]),
                    _pack(numbers[chosen[first[a:b]]].astype(np.int32)), _pack((last[a:b] - first[a:b] + 1).astype(np.int32)))
 
 
@@ -150,9 +155,9 @@ def _shared_samples(texts: DataFrame, length: int, size: int) -> DataFrame:
             place = sample // len(COVER) * PERIOD + COVER[sample % len(COVER)]
             inside = place + reach <= sizes[owner]
             owner, sample, place = owner[inside], sample[inside], (place + bounds[owner])[inside]
-            ranks = (span_hasher(data)(place, place + reach) >> np.uint64(32)).astype(np.uint32)
+            ranks = span_hasher(data)(place, place + reach)
             row = piece.column("row").to_numpy()[owner]
-            yield _as_batch(list(_messages(row, sample, ranks, _anchors(data, reach)[place], buckets, number)))
+            yield _as_batch(list(_messages(row, sample, ranks, _anchors(data, reach)[place], buckets, number, np.uint32)))
 
     return _meeting(texts.mapInArrow(deal, _MESSAGE), np.uint32)
 
@@ -173,7 +178,7 @@ def _shared_suffixes(texts: DataFrame, length: int, size: int) -> DataFrame:
             if found:
                 owner, place, ranks, anchors = map(np.concatenate, zip(*found, strict=True))
                 row = piece.column("row").to_numpy()[owner]
-                yield _as_batch(list(_messages(row, place, ranks, anchors, buckets, number)))
+                yield _as_batch(list(_messages(row, place, ranks, anchors, buckets, number, np.uint64)))
 
     return _meeting(texts.mapInArrow(deal, _MESSAGE), np.uint64)
 
