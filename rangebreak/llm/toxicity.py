@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rangebreak.llm.graph import saved
+from rangebreak.llm.screen import screened
 from rangebreak.llm.text import LOWER, PUNCTUATION, HashTable, characters, flat, pieces, span_hasher, word_bounds
 
 #: A word counts as itself and by its first bytes, so that unseen endings of a known stem are met.
@@ -59,15 +61,11 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return kinds, docs, sentences, data, bounds
 
 
-def _count_words(batches: Iterator[pa.RecordBatch], known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """In how many texts each feature occurs; only ``known`` ones if given."""
-    table = None if known is None else HashTable(known)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each feature occurs."""
     for piece in pieces(batches, most_bytes=4 << 20):
         kinds, docs, _, _, _ = _features(piece.column("text"))
         hashes, owner = kinds.ravel(), np.tile(docs, len(kinds))
-        if table is not None:
-            at, _ = table.find(hashes)
-            hashes, owner = hashes[at], owner[at]
         order = np.lexsort((owner, hashes))
         hashes, owner = hashes[order], owner[order]
         new = np.ones(len(hashes), bool)
@@ -76,9 +74,23 @@ def _count_words(batches: Iterator[pa.RecordBatch], known: np.ndarray | None) ->
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], ["word", "n"])
 
 
-def _word_counts(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
-    return texts.select("text").mapInArrow(lambda batches: _count_words(batches, known), "word long, n long") \
-        .groupBy("word").agg(F.sum("n").alias("n"))
+def _word_counts(texts: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """In how many texts each word occurs; words that are not in ``wanted`` may be missing."""
+    counts = texts.select("text").mapInArrow(_count_words, "word long, n long")
+    return (counts if wanted is None else screened(counts, "word", wanted)).groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _telling_words(labelled: DataFrame, toxic: int, clean: int, training: ToxicityTraining) -> np.ndarray:
+    """Hashes of the words that tell toxic documents most surely, out of all words in enough of them."""
+    bad = saved(labelled.sparkSession, _word_counts(labelled.where("toxic = 1"))
+                .where(F.col("n") >= training.least_docs).withColumnRenamed("n", "bad"), "words")
+    good = _word_counts(labelled.where("toxic = 0"), bad).withColumnRenamed("n", "good")
+    odds = F.expr(f"ln((bad + .5d) / ({toxic} - bad + .5d)) - ln((good + .5d) / ({clean} - good + .5d))")
+    found = bad.join(good, "word", "left").fillna(0, ["good"]).withColumn("odds", odds) \
+        .withColumn("score", F.expr("odds / sqrt(1 / (bad + .5d) + 1 / (good + .5d))")) \
+        .where((F.col("odds") >= training.least_odds) & (F.col("score") >= training.least_score))
+    best = found.orderBy(F.desc("score"), F.desc("bad"), "word").limit(training.most_words).select("word").toPandas()
+    return best["word"].to_numpy(np.int64).view(np.uint64)
 
 
 def _examples(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -133,19 +145,9 @@ def train_toxicity(labelled: DataFrame, training: ToxicityTraining = ToxicityTra
     labelled = labelled.where("toxic is not null").select(F.col("text").cast("string"), F.col("toxic").cast("int"))
     totals = dict(labelled.groupBy("toxic").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    often = _word_counts(labelled.where("toxic = 1")).where(F.col("n") >= training.least_docs) \
-        .orderBy(F.desc("n"), "word").limit(16 * training.most_words).toPandas()
-    words = often["word"].to_numpy(np.int64).view(np.uint64)
+    words = _telling_words(labelled, toxic, clean, training)
     if not len(words):
         return ToxicityModel(words, np.zeros(0), 0.0)
-    else_where = dict(_word_counts(labelled.where("toxic = 0"), words).collect())
-    bad = often["n"].to_numpy(float)
-    good = np.array([else_where.get(int(word), 0) for word in often["word"]], float)
-    odds = np.log((bad + .5) / (toxic - bad + .5)) - np.log((good + .5) / (clean - good + .5))
-    score = odds / np.sqrt(1 / (bad + .5) + 1 / (good + .5))
-    score[odds < training.least_odds] = -np.inf
-    chosen = np.argsort(-score, kind="stable")[:training.most_words]
-    words = words[chosen[score[chosen] >= training.least_score]]
     share = min(1.0, training.most_examples / max(toxic + clean, 1))
     rows = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) \
         .mapInArrow(lambda batches: _examples(batches, words), "toxic int, sentences array<long>, words array<int>") \
