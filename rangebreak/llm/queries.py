@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangebreak.llm import (byte_bpe, decontaminate, graph, language, line_dedup, repeats, screen, secret_scan, simhash,
-                            token_counts, toxicity, vector_search)
+                            token_alignment, token_counts, token_shards, toxicity, vector_search)
+from rangebreak.workspace import new_store_root
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +27,12 @@ def rank_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoke
         return byte_bpe.read_ranks(lines.read().splitlines())
 
 
+def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+    """The definition of a tokenizer; the folder defaults to the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document that lie in a 400-byte string which also starts elsewhere, and a digest of the rest."""
     docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -99,6 +106,20 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return line_dedup.remove_repeated_lines(spark, _table(spark, data_dir, "documents"))
 
 
+def tokenized_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's tokens, read back from the shards they were written to."""
+    path = new_store_root(spark, "tokens")
+    token_shards.write_shards(_table(spark, data_dir, "documents"), tokenizer_file(), path, end_id=2)
+    return token_shards.read_documents(spark, path, keep_tokens=False)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a sentencepiece model correspond in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return token_alignment.align_tokens(spark, _table(spark, data_dir, "documents"), tokenizer_file(), model, keep_groups=False)
+
+
 #: Documents with at least this score count as toxic.
 TOXIC = 0.7
 
