@@ -91,9 +91,9 @@ class Aligner:
         ids = np.frombuffer(key, np.int32).tolist()
         cut = ids.index(-1)
         a, b = ids[:cut], ids[cut + 1:]
-        i = j = a_end = b_end = 0
+        a_tokens, b_tokens = self._tokens
+        i, j, a_end, b_end = 0, 0, len(a_tokens[a[0]]), len(b_tokens[b[0]])
         groups, a_group, b_group = [], [a[0]], [b[0]]
-        a_end, b_end = self._lengths[0][a[0]], self._lengths[1][b[0]]
         while True:
             self._links.append(a[i] << 32 | b[j])
             a_next, b_next = a_end <= b_end, b_end <= a_end
@@ -105,11 +105,11 @@ class Aligner:
             if a_next:
                 i += 1
                 a_group.append(a[i])
-                a_end += self._lengths[0][a[i]]
+                a_end += len(a_tokens[a[i]])
             if b_next:
                 j += 1
                 b_group.append(b[j])
-                b_end += self._lengths[1][b[j]]
+                b_end += len(b_tokens[b[j]])
         self._texts.append(";".join(groups))
         self._n_groups.append(len(groups))
         self._link_ends.append(len(self._links))

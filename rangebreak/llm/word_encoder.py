@@ -1,42 +1,92 @@
-"""Byte-level BPE of the tokenizers library, with every word encoded once."""
+"""Byte-level BPE of the tokenizers library, with every word encoded once.
+
+The library spends most of its time on splitting a text and keeping its offsets. Words repeat, so they are
+split off here, and the library's model merges the bytes of each new one.
+"""
 
 from __future__ import annotations
 
 import functools
 import re
+from array import array
 
 import numpy as np
+import regex
 import tokenizers
 
+from rangebreak.llm.byte_bpe import PATTERN, byte_letters
+
 #: Characters of words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 8_000_000
 #: No token of a byte-level tokenizer reaches over a space that follows a visible character.
 _WORD_END = re.compile(r"(?<=\S)(?= )")
+#: Latin letters have kept their classes for many versions of Unicode, so every library splits them alike.
+_LATIN = re.compile("[\0-ɏ]*")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 class WordEncoder:
     """Encodes texts as the tokenizer would, without special tokens; their strings are plain text.
 
-    ``definition`` is the JSON of a byte-level tokenizer that does not normalise texts.
+    ``definition`` is the JSON of a byte-level tokenizer that splits by its usual pattern and does not
+    normalise texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        self._model = self._tokenizer.model
+        self._split = regex.compile(PATTERN).findall
+        self._letters = dict(enumerate(byte_letters()))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._parts: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}  # words that follow a space, without it
+        self._open: set[str] = set()  # those that end in white space, so that a token may reach over the next space
         self._held = 0
 
+    def _ids(self, text: str) -> bytes:
+        """The ids of a word or of a few words."""
+        if not _LATIN.fullmatch(text):
+            return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join([self._parts.get(part) or self._merge(part) for part in self._split(text)])
+
+    def _merge(self, part: str) -> bytes:
+        """The ids of what the tokenizer does not split further."""
+        letters = part.encode().decode("latin-1").translate(self._letters)
+        self._parts[part] = ids = _packed([token.id for token in self._model.tokenize(letters)])
+        self._held += len(part)
+        return ids
+
+    def _learn(self, words: set[str]) -> None:
+        merge, space = self._model.tokenize, self._letters[32]
+        for word in [word for word in words if word not in self._words]:
+            if word.isascii() and word.isalpha():  # the commonest kind, and the quickest to spell
+                self._words[word] = _packed([token.id for token in merge(space + word)])
+            else:
+                self._words[word] = self._ids(" " + word)
+                if not word or word[-1].isspace():
+                    self._open.add(word)
+            self._held += len(word)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
-        split = [_WORD_END.split(text) for text in texts]
         if self._held > REMEMBERED:
-            self._known, self._held = {}, 0
-        fresh = list(set().union(*split) - self._known.keys())
-        for word, encoded in zip(fresh, self._tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
-            self._known[word] = np.array(encoded.ids, "<u4").tobytes()
-        self._held += sum(map(len, fresh))
-        known = self._known.__getitem__
-        return [np.frombuffer(b"".join(map(known, words)), "<u4") for words in split]
+            self._forget()
+        split = [text.split(" ") for text in texts]
+        self._learn({word for words in split for word in words[1:]})
+        known, out = self._words.__getitem__, []
+        for text, words in zip(texts, split, strict=True):
+            if words[0][-1:].isspace() or not self._open.isdisjoint(words[1:-1]):
+                first, *others = _WORD_END.split(text)
+                words = [first, *[word[1:] for word in others]]
+                self._learn(set(words[1:]))
+            out.append(np.frombuffer(self._ids(words[0]) + b"".join(map(known, words[1:])), "<u4"))
+        return out
 
 
 @functools.lru_cache(maxsize=2)
