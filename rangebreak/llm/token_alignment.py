@@ -30,9 +30,9 @@ from rangebreak.llm.text import pieces
 from rangebreak.llm.word_encoder import word_encoder
 
 #: Bytes of text on a page; a longer text has a page of its own.
-PAGE_BYTES = 8 << 20
+PAGE_BYTES = 2 << 20
 #: Tokens of windows that a worker remembers before it starts afresh.
-REMEMBERED = 6_000_000
+REMEMBERED = 4_000_000
 
 
 def byte_level_tokens(definition: str) -> dict[int, bytes]:

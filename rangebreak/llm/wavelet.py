@@ -76,7 +76,7 @@ class WaveletMatrix:
         for level in reversed(range(bits)):
             ones = (numbers >> numbers.dtype.type(level) & numbers.dtype.type(1)).astype(bool)
             planes.append(BitPlane.of(ones))
-            numbers = np.concatenate([numbers[~ones], numbers[ones]])
+            numbers = np.concatenate([numbers.compress(~ones), numbers.compress(ones)])  # faster than a mask as index
         return cls(planes)
 
     def __len__(self) -> int:
@@ -89,7 +89,7 @@ class WaveletMatrix:
         for level, plane in enumerate(reversed(self.planes)):
             ones = plane.bits()
             back = np.empty_like(found)
-            back[~ones], back[ones] = found[:plane.zeros], found[plane.zeros:]
+            back[np.flatnonzero(~ones)], back[np.flatnonzero(ones)] = found[:plane.zeros], found[plane.zeros:]
             found = back | ones.astype(kind) << kind(level)
         return found
 
