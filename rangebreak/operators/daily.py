@@ -38,6 +38,21 @@ def daily_rollup(lbars: DataFrame, session: Session = Session()) -> DataFrame:
             .select(*DAILY_COLUMNS))
 
 
+def reconcile(vendor: DataFrame, rolled: DataFrame) -> DataFrame:
+    """Vendor days beside the days rolled up from minute bars, one row per key of either table.
+
+    ``found_in`` tells which side has the day. The close differs in percent of the vendor's, the volume as a
+    ratio to it; both are null if a side is missing or the vendor's value is 0.
+    """
+    v, b = (df.select(*DAILY_KEY, F.col("close").alias(f"{side}_close"), F.col("volume").alias(f"{side}_volume"),
+                      F.lit(True).alias(f"_{side}")) for df, side in ((vendor, "vendor"), (rolled, "bar")))
+    found = F.when(F.col("_vendor") & F.col("_bar"), "both").when(F.col("_vendor"), "vendor").otherwise("bars")
+    return v.join(b, DAILY_KEY, "full_outer").select(
+        *DAILY_KEY, found.alias("found_in"), "vendor_close", "bar_close", "vendor_volume", "bar_volume",
+        ((F.try_divide("bar_close", "vendor_close") - 1.0) * 100.0).alias("close_diff_pct"),
+        F.try_divide(F.col("bar_volume").cast("double"), F.col("vendor_volume").cast("double")).alias("volume_ratio"))
+
+
 def replace_keys(existing: DataFrame, new: DataFrame, key: list[str] = DAILY_KEY) -> DataFrame:
     """Rows of ``new`` replace rows of ``existing`` with the same key; other existing rows stay."""
     cols = existing.columns

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rangebreak.config import Session
 from rangebreak.functions.timecols import epoch_ms_to_utc
+from rangebreak.operators.bars import localize
 
 CHUNK_KEY = ["ticker", "timespan", "chunk_start"]
 LEDGER_COLUMNS = ["ticker", "timespan", "chunk_start", "chunk_end", "rows_downloaded", "status", "error_msg",
@@ -60,6 +63,34 @@ def load_progress(latest: DataFrame) -> DataFrame:
         F.coalesce(F.sum("rows_downloaded"), F.lit(0)).cast("bigint").alias("rows"))
 
 
+def traded_sessions(bars: DataFrame, session: Session = Session()) -> DataFrame:
+    """The distinct (ticker, date) with a bar in the regular session, from bars with ticker and ts.
+
+    Zones and session times fall on whole quarters of an hour, so bars are first reduced to the quarters
+    they lie in: far fewer rows are converted and shuffled than there are bars.
+    """
+    width = math.gcd(session.open_m, session.close_m, 15)
+    slots = bars.select("ticker", F.expr(f"ts - make_dt_interval(0, 0, minute(ts) % {width}) AS ts")).distinct()
+    regular = (F.col("m") >= session.open_m) & (F.col("m") < session.close_m)
+    return localize(slots, session).filter(regular).select("ticker", "date").distinct()
+
+
+def backfill_plan(sessions: DataFrame) -> DataFrame:
+    """Unbroken runs of sessions that a ticker missed between two it traded in.
+
+    ``sessions`` holds the distinct (ticker, date). The calendar is made of the dates on which any ticker
+    traded, so weekends and holidays neither count nor end a run. It has one row per date and is broadcast.
+    """
+    order = Window.orderBy("date")
+    calendar = sessions.select("date").distinct().select(
+        "date", F.row_number().over(order).alias("_n"), F.lag("date").over(order).alias("_before"),
+        F.lead("date").over(order).alias("_after"))
+    own = Window.partitionBy("ticker").orderBy("date")
+    placed = sessions.join(F.broadcast(calendar), "date").withColumns(
+        {"start": F.lag("_after").over(own), "sessions": (F.col("_n") - F.lag("_n").over(own) - 1).cast("bigint")})
+    return placed.filter(F.col("sessions") > 0).select("ticker", "start", F.col("_before").alias("end"), "sessions")
+
+
 def refresh_plan(raw_bars: DataFrame, end: dt.date, per_ticker: bool = False) -> DataFrame:
     """Per stored ticker, the range still to load: (latest UTC bar date + 1 day) to ``end``.
 

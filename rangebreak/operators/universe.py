@@ -27,20 +27,23 @@ def daily_features(daily: DataFrame, as_of: dt.date, months: int = 6) -> DataFra
     ``pc`` is taken; the true range uses the row's own close when ``pc`` is null.
     """
     start = F.add_months(F.lit(as_of), -months)
-    kept = traded_days(daily).filter((F.col("date") >= start) & (F.col("date") <= F.lit(as_of)))
-    pc = F.lag("close").over(Window.partitionBy("ticker").orderBy("date"))
+    return _features(traded_days(daily).filter((F.col("date") >= start) & (F.col("date") <= F.lit(as_of))))
+
+
+def _features(kept: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    pc = F.lag("close").over(Window.partitionBy(*by, "ticker").orderBy("date"))
     f = kept.withColumn("pc", pc)
     ref = F.coalesce(F.col("pc"), F.col("close"))
     tr = F.greatest(F.col("high") - F.col("low"), F.abs(F.col("high") - ref), F.abs(F.col("low") - ref))
     return f.select(
-        "ticker", "date", "close", "volume", tr.alias("tr"),
+        *by, "ticker", "date", "close", "volume", tr.alias("tr"),
         (F.col("volume") * F.col("close")).alias("dollar_volume"),
         ((F.col("high") - F.col("low")) / F.col("close") * 100.0).alias("range_pct"),
         (F.col("close") / F.col("pc") - 1.0).alias("ret"))
 
 
 def universe_metrics(features: DataFrame, min_rows: int = 50, approx_median: bool = False,
-                     median_accuracy: int = 10000) -> DataFrame:
+                     median_accuracy: int = 10000, by: tuple[str, ...] = ()) -> DataFrame:
     """Liquidity and volatility per ticker with at least ``min_rows`` kept rows, and the breakout score
     ``orb_score = avg_dollar_volume / 1e8 * avg_atr_pct`` (``avg_atr_pct = mean TR / mean close * 100``).
 
@@ -49,7 +52,7 @@ def universe_metrics(features: DataFrame, min_rows: int = 50, approx_median: boo
     """
     median = (F.percentile_approx("volume", 0.5, median_accuracy).cast("double") if approx_median
               else F.median("volume").cast("double"))
-    m = features.groupBy("ticker").agg(
+    m = features.groupBy(*by, "ticker").agg(
         F.count(F.lit(1)).alias("days"),
         F.avg("close").alias("avg_price"), F.min("close").alias("min_price"), F.max("close").alias("max_price"),
         F.max_by("close", "date").alias("last_price"),
@@ -62,18 +65,41 @@ def universe_metrics(features: DataFrame, min_rows: int = 50, approx_median: boo
     m = m.filter(F.col("days") >= min_rows)
     m = m.withColumn("avg_atr_pct", F.col("atr") / F.col("avg_price") * 100.0)
     return m.withColumn("orb_score", F.col("avg_dollar_volume") / 1e8 * F.col("avg_atr_pct")).select(
-        "ticker", "days", "avg_price", "min_price", "max_price", "last_price", "avg_volume", "median_volume",
+        *by, "ticker", "days", "avg_price", "min_price", "max_price", "last_price", "avg_volume", "median_volume",
         "avg_dollar_volume", "atr", "avg_atr_pct", "avg_range_pct", "ret_std", "last_date", "orb_score")
 
 
+def _sane(metrics: DataFrame) -> DataFrame:
+    return metrics.filter((F.col("avg_price") > 1) & (F.col("avg_volume") > 0) & (F.col("avg_atr_pct") > 0))
+
+
+def monthly_universes(daily: DataFrame, n: int = 50, months: int = 6) -> DataFrame:
+    """The ``n`` best tickers for every calendar month, selected from the ``months`` before it.
+
+    Each selection equals ``universe_top_n`` as of the last day of the month before, so it knows nothing of
+    the month it serves. Every daily row is copied to the ``months + 1`` selections it can take part in, and
+    all of them are computed in one plan. Returns valid_from and valid_to (first and last day of the
+    month), ticker, rank and the metrics.
+    """
+    first = F.trunc("date", "month")
+    served = F.sequence(F.add_months(first, 1), F.add_months(first, months + 1), F.expr("INTERVAL 1 MONTH"))
+    rows = traded_days(daily).withColumn("valid_from", F.explode(served))
+    rows = rows.filter(F.col("date") >= F.add_months(F.date_sub("valid_from", 1), -months))
+    by = ("valid_from",)
+    order = Window.partitionBy(*by).orderBy(F.desc("orb_score"), F.asc("ticker"))
+    ranked = _sane(universe_metrics(_features(rows, by), by=by)).withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= n).select(
+        "valid_from", F.last_day("valid_from").alias("valid_to"), "ticker", "rank", "orb_score", "avg_price",
+        "avg_volume", "avg_dollar_volume", "avg_atr_pct")
+
+
 def universe_top_n(metrics: DataFrame, n: int = 50) -> DataFrame:
     """Top ``n`` by score (ties by ticker) among tickers with price > 1 and positive volume and ATR %.
 
     ``orderBy().limit()`` plans as a distributed top-k; only the ``n`` winners are ranked.
     """
-    sane = metrics.filter((F.col("avg_price") > 1) & (F.col("avg_volume") > 0) & (F.col("avg_atr_pct") > 0))
     order = [F.desc("orb_score"), F.asc("ticker")]
-    top = sane.orderBy(*order).limit(n)
+    top = _sane(metrics).orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
         "ticker", "rank", "orb_score", "avg_price", "avg_volume", "avg_dollar_volume", "avg_atr_pct")
 

@@ -19,8 +19,10 @@ from rangebreak.operators import trades as TR
 from rangebreak.operators import universe as U
 from rangebreak.operators.metrics import backtest_metrics as metrics_of
 from rangebreak.plans.common import (SQL_DAY_RANGES, SQL_EXITS, SQL_LBARS, SQL_PERCENT_BRACKETS, SQL_SELECTED,
-                                     SQL_VENDOR_DAILY, bar_source, selected_tickers, sql_entries, sql_round, sql_setups,
+                                     SQL_ROLLUP, SQL_VENDOR_DAILY, bar_source, selected_tickers, sql_entries, sql_round, sql_setups,
                                      vendor_daily)
+from rangebreak.plans.ingest import daily_bar_build, minute_bar_load
+from rangebreak.plans.universe import universe_upsert
 from rangebreak.sources.tables import read_parquet_if_present, read_table
 from rangebreak.workspace import new_store_root, shared_dir
 
@@ -62,6 +64,41 @@ def orb_backtest(spark: SparkSession, data_dir: str, strategy: Strategy = STRATE
     return BT.orb_backtest(bar_source(spark, data_dir, store_dir), picks, strategy, start, end)
 
 
+def load_select_backtest(spark: SparkSession, data_dir: str, strategy: Strategy = STRATEGY,
+                         store_dir: str | None = None) -> DataFrame:
+    """The whole workflow: load the landed feeds into the stores, select the universe from the stored daily
+    table, and backtest that selection on what is stored. Returns the trades; a rerun changes nothing."""
+    store_dir = store_dir or new_store_root(spark, "workflow")
+    minute_bar_load(spark, data_dir, store_dir)
+    daily_bar_build(spark, data_dir, store_dir)
+    universe_upsert(spark, data_dir, store_dir=store_dir)
+    return orb_backtest(spark, data_dir, strategy, store_dir=store_dir)
+
+
+def point_in_time_backtest(spark: SparkSession, data_dir: str, strategy: Strategy = STRATEGY,
+                           store_dir: str | None = None) -> DataFrame:
+    """Backtest in which each month trades only tickers selected from data before that month.
+
+    Writes all monthly selections with the dates they are valid for, then joins them to the trading days by
+    ticker and month. Scores look back at a ticker's days before it was selected, too.
+    """
+    shared_dir(spark)
+    store_dir = store_dir or new_store_root(spark, "universes")
+    daily = vendor_daily(spark, data_dir, store_dir)
+    path = os.path.join(store_dir, "monthly_universes")
+    U.monthly_universes(daily).write.mode("overwrite").parquet(path)
+    chosen = spark.read.parquet(path).select("ticker", "valid_from")
+
+    def selected(days: DataFrame) -> DataFrame:
+        month = F.trunc("date", "month")
+        return days.withColumn("valid_from", month).join(chosen, ["ticker", "valid_from"], "left_semi").drop("valid_from")
+
+    traded = U.universe_scan(daily, chosen, None, None)
+    scores = BT.trailing_score(traded, selected(traded).select("date").distinct(), strategy.score)
+    picks = BT.daily_candidates(selected(scores), strategy.k).checkpoint()
+    return BT.orb_backtest(bar_source(spark, data_dir, store_dir), picks, strategy)
+
+
 def trade_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross and net result of each stored trade from prices, shares and commission."""
     t = read_table(spark, data_dir, "trade_log").filter(F.col("exit_price").isNotNull())
@@ -242,9 +279,10 @@ def grid_search_run(spark: SparkSession, data_dir: str, start: dt.date | None =
 SQL_2024 = " WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'"
 
 
-def sql_scores(period: str = "") -> str:
-    """Scores on every calendar date, or on those that the condition ``period`` keeps."""
-    return SQL_VENDOR_DAILY + ", " + SQL_SELECTED + """, d AS (
+def sql_scores(period: str = "", tables: str = SQL_VENDOR_DAILY + ", " + SQL_SELECTED) -> str:
+    """Scores on every calendar date, or on those that the condition ``period`` keeps. ``tables`` defines
+    the daily rows (vdaily) and the selected tickers (selected)."""
+    return tables + """, d AS (
   SELECT * FROM vdaily WHERE ticker IN (SELECT ticker FROM selected) AND volume > 0 AND close > 0
 ), cal AS (
   SELECT DISTINCT date FROM d""" + period + """
@@ -323,10 +361,12 @@ FROM (SELECT r.run_id, CAST(json_extract_string(r.params_json, '$.sl') AS DOUBLE
             FROM trade_log GROUP BY run_id) t ON t.run_id = r.run_id)
 QUALIFY rank <= 20"""
 
-ORB_BACKTEST_SQL = "WITH RECURSIVE " + sql_scores() + """, picks AS (
+SQL_PICKS = """, picks AS (
   SELECT date, ticker, row_number() OVER (PARTITION BY date ORDER BY score DESC, ticker) AS rank FROM scores
   QUALIFY rank <= 1
-), """ + SQL_LBARS + SQL_DAY_RANGES + sql_setups("picks") + sql_entries(870) + SQL_PERCENT_BRACKETS + SQL_EXITS + """,
+)"""
+
+SQL_BACKTEST = SQL_DAY_RANGES + sql_setups("picks") + sql_entries(870) + SQL_PERCENT_BRACKETS + SQL_EXITS + """,
 t AS (
   SELECT e.*, row_number() OVER (ORDER BY e.date, p.rank, e.ticker) AS i
   FROM exits e JOIN picks p ON p.ticker = e.ticker AND p.date = e.date
@@ -348,3 +388,44 @@ SELECT CAST(t.i AS INTEGER) AS trade_id, t.ticker, t.date, t.direction, t.entry_
        """ + sql_round("t.orb_high") + " AS orb_high, " + sql_round("t.orb_low") + " AS orb_low, " + \
     sql_round("t.stop") + """ AS stop_loss, t.reason_exit
 FROM t JOIN ledger l ON l.i = t.i"""
+
+ORB_BACKTEST_SQL = "WITH RECURSIVE " + SQL_LBARS + ", " + sql_scores() + SQL_PICKS + SQL_BACKTEST
+
+
+def sql_top_n(daily: str, by: str) -> str:
+    """The 50 best tickers per group ``by`` among the daily rows of the relation ``daily``."""
+    return f"""SELECT {by}, ticker FROM (
+    SELECT {by}, ticker, avg(close) AS price, avg(volume) AS volume, avg(tr) / avg(close) * 100 AS atr,
+           avg(volume * close) / 1e8 * avg(tr) / avg(close) * 100 AS score
+    FROM (SELECT *, greatest(high - low, abs(high - pc), abs(low - pc)) AS tr
+          FROM (SELECT *, coalesce(lag(close) OVER (PARTITION BY {by}, ticker ORDER BY date), close) AS pc FROM {daily}))
+    GROUP BY {by}, ticker HAVING count(*) >= 50)
+  WHERE price > 1 AND volume > 0 AND atr > 0
+  QUALIFY row_number() OVER (PARTITION BY {by} ORDER BY score DESC, ticker) <= 50"""
+
+
+SQL_STORED_DAILY = SQL_ROLLUP + ", " + SQL_VENDOR_DAILY.replace("vdaily", "vendor", 1) + """, vdaily AS (
+  SELECT * FROM rollup UNION ALL SELECT * FROM vendor WHERE (ticker, date) NOT IN (SELECT (ticker, date) FROM rollup)
+), recent AS (
+  SELECT *, 0 AS every FROM vdaily WHERE date BETWEEN DATE '2024-06-30' AND DATE '2024-12-31' AND volume > 0 AND close > 0
+), selected AS (
+  """ + sql_top_n("recent", "every") + ")"
+
+LOAD_SELECT_BACKTEST_SQL = "WITH RECURSIVE " + sql_scores(tables=SQL_STORED_DAILY) + SQL_PICKS + SQL_BACKTEST
+
+SQL_MONTHLY_UNIVERSES = SQL_VENDOR_DAILY + """, months AS (
+  SELECT CAST(m AS DATE) AS valid_from, CAST(m AS DATE) - 1 AS as_of
+  FROM (SELECT unnest(generate_series(date_trunc('month', min(date)), max(date) + INTERVAL 8 MONTH, INTERVAL 1 MONTH)) AS m FROM vdaily)
+), lookbacks AS (
+  SELECT valid_from, v.* FROM months JOIN vdaily v ON v.date BETWEEN as_of - INTERVAL 6 MONTH AND as_of
+  WHERE volume > 0 AND close > 0
+), universes AS (
+  """ + sql_top_n("lookbacks", "valid_from") + """
+), selected AS (SELECT DISTINCT ticker FROM universes)"""
+
+POINT_IN_TIME_BACKTEST_SQL = "WITH RECURSIVE " + SQL_LBARS + ", " + sql_scores(tables=SQL_MONTHLY_UNIVERSES) + """, picks AS (
+  SELECT s.date, s.ticker, row_number() OVER (PARTITION BY s.date ORDER BY s.score DESC, s.ticker) AS rank
+  FROM scores s JOIN universes u ON u.ticker = s.ticker AND u.valid_from = date_trunc('month', s.date)
+  WHERE s.date IN (SELECT d.date FROM d JOIN universes v ON v.ticker = d.ticker AND v.valid_from = date_trunc('month', d.date))
+  QUALIFY rank <= 1
+)""" + SQL_BACKTEST

@@ -17,7 +17,7 @@ from rangebreak.config import Session
 from rangebreak.operators import bars as B
 from rangebreak.operators import daily as D
 from rangebreak.operators import loading as L
-from rangebreak.plans.common import SQL_BARS, SQL_ROLLUP, SQL_VENDOR_DAILY, regular_session_bars, vendor_daily
+from rangebreak.plans.common import SQL_BARS, SQL_LBARS, SQL_ROLLUP, SQL_VENDOR_DAILY, bar_source, regular_session_bars, vendor_daily
 from rangebreak.sources.store import BarStore, DailyTable, months_between
 from rangebreak.sources.tables import read_parquet_if_present, read_table
 from rangebreak.workspace import new_store_root
@@ -107,11 +107,12 @@ def daily_direct_load(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def daily_bar_build(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Daily table from vendor rows, then every rolled-up session replaces the vendor row of its key."""
+    """Daily table from vendor rows, then every rolled-up session replaces the vendor row of its key. The bars
+    are those of the store, if it holds any."""
     store_dir = store_dir or new_store_root(spark, "daily_bar_build")
     table = DailyTable(spark, os.path.join(store_dir, "daily"))
     table.append_unseen(vendor_daily(spark, data_dir))
-    table.replace(D.daily_rollup(regular_session_bars(spark, data_dir, SESSION), SESSION))
+    table.replace(D.daily_rollup(regular_session_bars(spark, data_dir, SESSION, store_dir=store_dir), SESSION))
     return table.rows()
 
 
@@ -199,6 +200,18 @@ def load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.load_progress(L.latest_attempts(read_table(spark, data_dir, "load_ledger")))
 
 
+def backfill_plan(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Ranges of sessions missing inside each ticker's stored history, to load again."""
+    bars = bar_source(spark, data_dir, store_dir)
+    bars = B.parse_bars(B.split_quarantine(bars)[0]) if "timestamp" in bars.columns else bars
+    return L.backfill_plan(L.traded_sessions(bars, SESSION))
+
+
+def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor daily rows beside the days rolled up from minute bars."""
+    return D.reconcile(vendor_daily(spark, data_dir), daily_rollup(spark, data_dir))
+
+
 def _require_bars(raw: DataFrame) -> DataFrame:
     if raw.limit(1).count() == 0:
         raise ValueError("the bar store is empty: nothing to plan a refresh from")
@@ -311,6 +324,24 @@ SELECT ticker, start, DATE '2025-01-31' AS "end" FROM (
   SELECT ticker, CAST(make_timestamp(max(timestamp) * 1000) AS DATE) + 1 AS start FROM bar_feed GROUP BY ticker)
 WHERE start <= DATE '2025-01-31'"""
 
+BACKFILL_PLAN_SQL = "WITH " + SQL_LBARS + """, traded AS (
+  SELECT DISTINCT ticker, date FROM lbars WHERE m >= 570 AND m < 960
+), missed AS (
+  SELECT t.ticker, c.date, c.n - row_number() OVER (PARTITION BY t.ticker ORDER BY c.date) AS run
+  FROM (SELECT ticker, min(date) AS first, max(date) AS last FROM traded GROUP BY ticker) t
+  JOIN (SELECT date, row_number() OVER (ORDER BY date) AS n FROM (SELECT DISTINCT date FROM traded)) c
+    ON c.date BETWEEN t.first AND t.last
+  WHERE (t.ticker, c.date) NOT IN (SELECT (ticker, date) FROM traded)
+)
+SELECT ticker, min(date) AS start, max(date) AS "end", count(*) AS sessions FROM missed GROUP BY ticker, run"""
+
+DAILY_RECONCILIATION_SQL = "WITH " + SQL_ROLLUP + ", " + SQL_VENDOR_DAILY + """
+SELECT ticker, date, CASE WHEN v.close IS NULL THEN 'bars' WHEN r.close IS NULL THEN 'vendor' ELSE 'both' END AS found_in,
+       v.close AS vendor_close, r.close AS bar_close, v.volume AS vendor_volume, r.volume AS bar_volume,
+       100 * (r.close / nullif(v.close, 0) - 1) AS close_diff_pct,
+       CAST(r.volume AS DOUBLE) / nullif(v.volume, 0) AS volume_ratio
+FROM vdaily v FULL JOIN rollup r USING (ticker, date)"""
+
 LANDING_AUDIT_SQL = "WITH " + SQL_BARS + """, rec AS (
   SELECT ticker, make_timestamp(timestamp * 1000) AS ts, open, high, low, close, batch, landed_at,
          min(landed_at) OVER (PARTITION BY ticker, CAST(make_timestamp(timestamp * 1000) AS DATE)) AS day_first

@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rangebreak.config import Costs, Session, SetupRules
-from rangebreak.operators import signals, trades
+from rangebreak.config import GRID_STOP_PCT, GRID_TARGET_MULT, Costs, Session, SetupRules
+from rangebreak.operators import search, signals, trades
 from rangebreak.plans.common import (SQL_DAYS, SQL_EXITS, SQL_LBARS, SQL_PERCENT_BRACKETS, SQL_RANGE_BRACKETS,
-                                     day_bars, session_bars, sql_entries)
+                                     day_bars, session_bars, sql_entries, sql_round)
 from rangebreak.workspace import shared_dir
 
 SESSION = Session()
@@ -96,6 +96,14 @@ def orb_all_tickers(spark: SparkSession, data_dir: str, store_dir: str | None =
         "ticker", "date", "month", "pnl", "reason", "dir", "orb_range", "orb_volume")
 
 
+def walk_forward_grid(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stop and target chosen each month on the six months before, over every valid ticker-day."""
+    shared_dir(spark)
+    entered = signals.with_entry(all_setup_bars(spark, data_dir, store_dir), SESSION.cutoff_m, COSTS)
+    # One row per month and grid point, read twice: for the months and for their results.
+    return search.walk_forward_grid(search.monthly_grid(search.grid_exits(entered)).checkpoint())
+
+
 def relative_volume(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Opening-range volume of each ticker-day against its previous 14 sessions."""
     from rangebreak.operators.relvol import relative_volume as rv
@@ -156,6 +164,38 @@ SELECT ticker, date, strftime(date, '%Y-%m') AS month,
        reason_exit AS reason, direction AS dir, orb_high - orb_low AS orb_range, orb_volume
 FROM (SELECT *, CAST(greatest(1, floor(1e2 / risk)) AS BIGINT) AS shares FROM exits)"""
 
+SQL_GRID_POINTS = ", ".join(f"({sl}e0, {tp}e0)" for sl in GRID_STOP_PCT for tp in GRID_TARGET_MULT)
+
+WALK_FORWARD_GRID_SQL = "WITH " + SQL_DAYS + sql_entries(870) + """, grid(sl, tp) AS (VALUES """ + SQL_GRID_POINTS + """
+), levels AS (
+  SELECT *, entry_price - side * risk AS stop, entry_price + side * risk * tp AS target
+  FROM (SELECT *, entry_price * (sl / 1e2) AS risk FROM entries, grid) WHERE risk > 0
+), bars_after AS (
+  SELECT b.*, s.ts, s.m, s.close AS bar_close,
+         CASE WHEN b.direction = 'LONG' THEN s.low <= b.stop ELSE s.high >= b.stop END AS stop_hit,
+         CASE WHEN b.direction = 'LONG' THEN s.high >= b.target ELSE s.low <= b.target END AS target_hit
+  FROM levels b JOIN setups s ON s.ticker = b.ticker AND s.date = b.date AND s.ts > b.entry_time
+), results AS (
+  SELECT sl, tp, CAST(date_trunc('month', date) AS DATE) AS month, CAST(greatest(1, floor(1e2 / risk)) AS BIGINT) AS shares,
+         side * (CASE WHEN stop_hit THEN stop WHEN target_hit THEN target ELSE bar_close END - entry_price) AS gain
+  FROM bars_after WHERE stop_hit OR target_hit OR m >= 955
+  QUALIFY row_number() OVER (PARTITION BY ticker, date, sl, tp ORDER BY ts) = 1
+), months AS (
+  SELECT month, row_number() OVER (ORDER BY month) AS i, count(*) OVER () AS n FROM (SELECT DISTINCT month FROM results)
+), totals AS (
+  SELECT m.month, m.i, m.n, g.sl, g.tp, coalesce(sum(r.gain * r.shares - greatest(r.shares * 1e-2, 2e0)), 0) AS pnl,
+         count(r.gain) AS trades
+  FROM months m CROSS JOIN grid g LEFT JOIN results r ON r.month = m.month AND r.sl = g.sl AND r.tp = g.tp
+  GROUP BY ALL
+), tests AS (
+  SELECT t.month, t.sl, t.tp, t.pnl, t.trades, sum(p.pnl) AS past FROM totals t
+  JOIN totals p ON p.sl = t.sl AND p.tp = t.tp AND p.i BETWEEN t.i - 6 AND t.i - 1
+  WHERE t.i > 6 AND t.n >= 8 GROUP BY ALL
+)
+SELECT strftime(month, '%Y-%m') AS test_month, sl, tp, past AS lookback_pnl, pnl AS test_pnl, trades AS test_trades,
+       avg(pnl) OVER (PARTITION BY month) AS mean_pnl
+FROM tests QUALIFY row_number() OVER (PARTITION BY month ORDER BY """ + sql_round("past") + """ DESC, sl, tp) = 1"""
+
 SQL_RELVOL = SQL_DAYS + """, relvol AS (
   SELECT ticker, date, orb_volume, prev_avg, CASE WHEN prev_avg <> 0 THEN orb_volume / prev_avg END AS relvol, valid
   FROM (SELECT *, avg(orb_volume) OVER (PARTITION BY ticker ORDER BY date

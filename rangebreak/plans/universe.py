@@ -17,14 +17,15 @@ NOW = dt.datetime(2025, 1, 2)
 SCAN_START, SCAN_END = dt.date(2024, 1, 1), dt.date(2024, 12, 31)
 
 
-def daily_features(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, months: int = 6) -> DataFrame:
+def daily_features(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, months: int = 6,
+                   store_dir: str | None = None) -> DataFrame:
     """True range, dollar volume, range % and return per ticker-day in the lookback."""
-    return U.daily_features(vendor_daily(spark, data_dir), as_of, months)
+    return U.daily_features(vendor_daily(spark, data_dir, store_dir), as_of, months)
 
 
-def universe_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def universe_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, store_dir: str | None = None) -> DataFrame:
     """Per-ticker liquidity and volatility over the lookback, with the breakout score."""
-    return U.universe_metrics(daily_features(spark, data_dir, as_of))
+    return U.universe_metrics(daily_features(spark, data_dir, as_of, store_dir=store_dir))
 
 
 def approx_universe_metrics(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -33,9 +34,10 @@ def approx_universe_metrics(spark: SparkSession, data_dir: str, as_of: dt.date =
     return m.select("ticker", "days", "avg_volume", "median_volume", "avg_dollar_volume", "avg_atr_pct", "orb_score")
 
 
-def universe_top_n(spark: SparkSession, data_dir: str, n: int = 50, as_of: dt.date = AS_OF) -> DataFrame:
+def universe_top_n(spark: SparkSession, data_dir: str, n: int = 50, as_of: dt.date = AS_OF,
+                   store_dir: str | None = None) -> DataFrame:
     """The ``n`` best breakout scores among sane tickers."""
-    return U.universe_top_n(universe_metrics(spark, data_dir, as_of), n)
+    return U.universe_top_n(universe_metrics(spark, data_dir, as_of, store_dir), n)
 
 
 def universe_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +47,16 @@ def universe_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def universe_upsert(spark: SparkSession, data_dir: str, now: dt.datetime = NOW, store_dir: str | None = None) -> DataFrame:
     """Clear all flags, upsert the new top 50 and replace the store's universe table with the result;
-    returns that table. The first time, the landed snapshot is the table to start from."""
+    returns that table. The first time, the landed snapshot is the table to start from. Winners are
+    selected from the store's daily table, if it has one."""
     shared_dir(spark)
     store_dir = store_dir or new_store_root(spark, "universe")
+    return _store_selection(spark, data_dir, universe_top_n(spark, data_dir, store_dir=store_dir), now, store_dir)
+
+
+def _store_selection(spark: SparkSession, data_dir: str, top: DataFrame, now: dt.datetime, store_dir: str) -> DataFrame:
     path = os.path.join(store_dir, "universe")
-    table = U.universe_upsert(universe_table(spark, data_dir, store_dir), universe_top_n(spark, data_dir), now)
+    table = U.universe_upsert(universe_table(spark, data_dir, store_dir), top, now)
     table.checkpoint().write.mode("overwrite").parquet(path)  # one row per ticker; it may replace its own source
     return spark.read.parquet(path)
 
@@ -57,8 +64,11 @@ def universe_upsert(spark: SparkSession, data_dir: str, now: dt.datetime = NOW,
 def universe_selection(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The whole selection job: metrics, top 50, the new universe table, and the summary of the
     selection (returned)."""
-    universe_upsert(spark, data_dir, store_dir=store_dir)
-    return universe_summary(spark, data_dir)
+    shared_dir(spark)
+    store_dir = store_dir or new_store_root(spark, "universe")
+    top = universe_top_n(spark, data_dir, store_dir=store_dir).checkpoint()  # 50 rows, for the table and the summary
+    _store_selection(spark, data_dir, top, NOW, store_dir)
+    return U.universe_summary(top)
 
 
 def universe_listing(spark: SparkSession, data_dir: str, selected_only: bool = True) -> DataFrame:
