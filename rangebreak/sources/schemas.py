@@ -38,6 +38,7 @@ TRADE_LOG = _struct(("trade_uid", L), ("run_id", L), ("trade_id", I), ("ticker",
 
 # Store tables written by the load jobs.
 BARS = _struct(("ticker", S), ("ts", TS), *_OHLC, ("volume", L), ("vwap", D), ("num_trades", I))
+STORED_BARS = T.StructType([*BARS.fields, *_struct(("batch", S), ("landed_at", TS)).fields])
 DAILY = _struct(("ticker", S), ("date", DT), *_OHLC, ("volume", L), ("vwap", D))
 
 SCHEMAS: dict[str, T.StructType] = {

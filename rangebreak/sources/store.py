@@ -1,10 +1,11 @@
-"""The bar store and the daily table as partitioned Parquet folders.
+"""The bar store and the daily table as versioned Parquet folders.
 
 Both are partitioned by month, so an append or a rebuild touches only the months
 it concerns and readers prune the rest. Writes are idempotent: the bar store
 appends only keys it lacks (checked against the touched months only), and the
-daily table rewrites whole touched months from rows materialized first. One
-writer per store is assumed; data is written before any ledger that records it.
+daily table rewrites whole touched months. Each write becomes visible at once (see
+``versions``), so a job can stop at any point and run again. One writer per store is
+assumed; data is written before any ledger that records it.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ from pyspark.sql import functions as F
 from rangebreak.config import Session
 from rangebreak.functions.timecols import local_date
 from rangebreak.operators.daily import DAILY_COLUMNS, DAILY_KEY
-from rangebreak.sources.schemas import BARS, DAILY
-from rangebreak.sources.tables import read_parquet_if_present
+from rangebreak.sources.schemas import BARS, DAILY, STORED_BARS
+from rangebreak.sources.versions import MONTH as PART
+from rangebreak.sources.versions import VersionedMonths
 from rangebreak.workspace import shared_dir
 
 BAR_KEY = ["ticker", "ts"]
 BAR_COLUMNS = [f.name for f in BARS.fields]
-PART = "month"
 
 
 class BarStore:
@@ -37,20 +38,19 @@ class BarStore:
     LANDING = ["batch", "landed_at"]
 
     def __init__(self, spark: SparkSession, path: str, session: Session = Session()):
-        self.spark, self.path, self.session = spark, path, session
+        self.spark, self.session, self.files = spark, session, VersionedMonths(spark, path, STORED_BARS)
         shared_dir(spark)
 
     def month_of(self, ts_col: str = "ts"):
         return F.date_format(local_date(ts_col, self.session.tz), "yyyy-MM")
 
     def exists(self) -> bool:
-        stored = read_parquet_if_present(self.spark, self.path)
-        return stored is not None and PART in stored.columns
+        return bool(self.files.current())
 
-    def read(self) -> DataFrame:
-        """Stored bars with their landing columns and partition month."""
-        stored = read_parquet_if_present(self.spark, self.path)
-        if stored is None or PART not in stored.columns:
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        """Stored bars, of all or some months, with their landing columns and partition month."""
+        stored = self.files.read(months)
+        if stored is None:
             empty = self.spark.createDataFrame([], BARS)
             return (empty.withColumn("batch", F.lit(None).cast("string"))
                     .withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
@@ -60,19 +60,16 @@ class BarStore:
     def bars(self) -> DataFrame:
         return self.read().select(*BAR_COLUMNS)
 
-    def _write(self, df: DataFrame, mode: str) -> None:
+    def _write(self, df: DataFrame, replace: bool) -> None:
         """Range-partitioned on ``ts`` (the month follows from it), so a month is written by many
         tasks and every file holds a sorted slice of time that readers can skip by its statistics."""
-        w = df.repartitionByRange("ts").sortWithinPartitions("ts", "ticker").write.mode(mode)
-        if mode == "overwrite":
-            w = w.option("partitionOverwriteMode", "dynamic")
-        w.partitionBy(PART).parquet(self.path)
+        self.files.write(df.repartitionByRange("ts").sortWithinPartitions("ts", "ticker"), replace)
 
     def stored_within(self, months: list[str], lo, hi) -> DataFrame:
-        """Stored rows of the given months within ``[lo, hi]``: literal bounds, so only those month
-        folders are listed and row groups outside the time range are skipped."""
+        """Stored rows of the given months within ``[lo, hi]``: only those month folders are listed, and
+        row groups outside the time range are skipped."""
         bound = [F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (lo, hi)]
-        return self.read().filter(F.col(PART).isin(months) & F.col("ts").between(*bound))
+        return self.read(months).filter(F.col("ts").between(*bound))
 
     def insert(self, rows: DataFrame, lo: dt.datetime, hi: dt.datetime) -> None:
         """Add ``rows`` (one per key, with ``batch`` and ``landed_at``), whose ``ts`` lie in ``[lo, hi]``.
@@ -84,20 +81,18 @@ class BarStore:
         """
         incoming = rows.select(*BAR_COLUMNS, *self.LANDING).withColumn(PART, self.month_of())
         if not self.exists():
-            self._write(incoming, "append")
+            self._write(incoming, replace=False)
             return
         day = dt.timedelta(days=1)
         stored = self.stored_within(months_between(lo - day, hi + day), lo, hi) \
             .select(*BAR_KEY, F.struct(*self.LANDING).alias("_stored"))
         better = incoming.join(stored, BAR_KEY).filter(F.struct(*self.LANDING) < F.col("_stored")) \
             .drop("_stored").checkpoint(eager=True)
-        # The files this reads were listed before the append adds new ones.
-        self._write(incoming.join(stored, BAR_KEY, "left_anti"), "append")
+        self._write(incoming.join(stored, BAR_KEY, "left_anti"), replace=False)
         months = [r[PART] for r in better.select(PART).distinct().collect()]
         if months:
-            kept = (self.read().filter(F.col(PART).isin(months))
-                    .join(better.select(*BAR_KEY), BAR_KEY, "left_anti"))
-            self._write(kept.unionByName(better).checkpoint(eager=True), "overwrite")
+            kept = self.read(months).join(better.select(*BAR_KEY), BAR_KEY, "left_anti")
+            self._write(kept.unionByName(better), replace=True)
 
 
 def months_between(lo: dt.datetime, hi: dt.datetime) -> list[str]:
@@ -109,16 +104,15 @@ class DailyTable:
     """Daily bars keyed by ``(ticker, date)``, partitioned by month."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+        self.spark, self.files = spark, VersionedMonths(spark, path, DAILY)
         shared_dir(spark)
 
     def exists(self) -> bool:
-        stored = read_parquet_if_present(self.spark, self.path)
-        return stored is not None and PART in stored.columns
+        return bool(self.files.current())
 
-    def read(self) -> DataFrame:
-        stored = read_parquet_if_present(self.spark, self.path)
-        if stored is None or PART not in stored.columns:
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        stored = self.files.read(months)
+        if stored is None:
             return self.spark.createDataFrame([], DAILY).withColumn(PART, F.lit(None).cast("string"))
         return stored.select(*DAILY_COLUMNS, PART)
 
@@ -133,20 +127,16 @@ class DailyTable:
         """Append rows whose key the table lacks; an existing row is never replaced."""
         incoming = self._month(rows.select(*DAILY_COLUMNS))
         existing = self.read().join(F.broadcast(incoming.select(PART).distinct()), PART, "left_semi")
-        new = incoming.join(existing.select(*DAILY_KEY), DAILY_KEY, "left_anti").checkpoint(eager=True)
-        new.repartition(PART).write.mode("append").partitionBy(PART).parquet(self.path)
+        new = incoming.join(existing.select(*DAILY_KEY), DAILY_KEY, "left_anti")
+        self.files.write(new.repartition(PART), replace=False)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace rows by key and rewrite only the touched months.
 
         ``rows`` replace existing rows of the same key; other rows of those months stay.
-        Months are rewritten whole from a checkpointed copy with dynamic partition overwrite,
-        so rerunning the same replacement gives the same table.
+        Months are written whole to a new version, so rerunning the same replacement gives the same table.
         """
         new = self._month(rows.select(*DAILY_COLUMNS)).checkpoint(eager=True)  # read three times below
-        touched = new.select(PART).distinct()
-        kept = (self.read().join(F.broadcast(touched), PART, "left_semi")
-                .join(new.select(*DAILY_KEY), DAILY_KEY, "left_anti"))
-        merged = kept.unionByName(new).checkpoint(eager=True)
-        (merged.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PART).parquet(self.path))
+        months = [row[PART] for row in new.select(PART).distinct().collect()]
+        kept = self.read(months).join(new.select(*DAILY_KEY), DAILY_KEY, "left_anti")
+        self.files.write(kept.unionByName(new).repartition(PART), replace=True)

@@ -4,6 +4,7 @@ an incremental refresh equals a full rebuild, and a restarted stream ends where
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -14,6 +15,7 @@ from rangebreak.operators import daily as D
 from rangebreak.plans import ingest
 from rangebreak.sources.store import BarStore, DailyTable
 from rangebreak.sources.tables import read_table
+from rangebreak.sources.versions import VersionedMonths
 from rangebreak.streaming import bar_stream
 
 
@@ -63,7 +65,7 @@ def test_incomplete_records_are_quarantined_once(spark, raw, store_dir):
 
 def test_store_is_partitioned_by_session_month(spark, raw, store_dir):
     ingest.load_bars(spark, raw, store_dir)
-    parts = sorted(p for p in os.listdir(os.path.join(store_dir, "bars")) if p.startswith("month="))
+    parts = [os.path.basename(p) for p in glob.glob(os.path.join(store_dir, "bars", "version=*", "month=*"))]
     assert parts and all(len(p) == len("month=2024-01") for p in parts)
 
 
@@ -139,3 +141,35 @@ def test_refresh_resumes_after_a_stop_between_its_writes(spark, raw, store_dir):
         B.first_landed_bars(second), *ingest.time_span(second))
     resumed = rows(ingest.refresh(spark, second, store_dir))
     assert resumed == rows(D.daily_rollup(B.day_partitioned(raw)))
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@pytest.mark.parametrize("writes_before", range(3))
+def test_a_refresh_that_stops_anywhere_can_run_again(spark, raw, store_dir, monkeypatch, writes_before):
+    # Landed late first, so the refresh has to add bars, replace stored ones and rebuild days.
+    cut = F.lit(dt.datetime(2024, 3, 1)).cast("timestamp_ntz")
+    ingest.refresh(spark, raw.filter(F.col("landed_at") >= cut), store_dir)
+    tables = BarStore(spark, os.path.join(store_dir, "bars")), DailyTable(spark, os.path.join(store_dir, "daily"))
+    before = [table.read().count() for table in tables]
+    commit, done = VersionedMonths._commit, []
+
+    def stop(self, rows):
+        if len(done) == writes_before:
+            raise Stopped
+        done.append(rows)
+        commit(self, rows)
+
+    monkeypatch.setattr(VersionedMonths, "_commit", stop)
+    try:
+        ingest.refresh(spark, raw.filter(F.col("landed_at") < cut), store_dir)
+    except Stopped:
+        assert all(table.read().count() >= rows for table, rows in zip(tables, before, strict=True))
+    monkeypatch.undo()
+    daily = rows(ingest.refresh(spark, raw.filter(F.col("landed_at") < cut), store_dir))
+    assert rows(tables[0].bars()) == rows(B.bar_store_rows(raw))
+    assert daily == rows(D.daily_rollup(B.localized_bars(raw)))
+    assert set(tables[1].files.superseded()) and not set(tables[1].files.superseded()) & {
+        folder for folders in tables[1].files.current().values() for folder in folders}
