@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,13 +78,18 @@ MONEY = ["entry_price", "exit_price", "pnl_gross", "pnl_net", "commission", "orb
 def compound_closed(closed: DataFrame, picks: DataFrame, strategy: Strategy, by: list[str]) -> DataFrame:
     """Size closed trades with compounding capital per group ``by`` in (date, pick rank) order,
     number them from 1 and round money to cents: the stored trade rows of each run."""
+    return _compounded(closed, picks, strategy, by).drop("capital_after")
+
+
+def _compounded(closed: DataFrame, picks: DataFrame, strategy: Strategy, by: list[str]) -> DataFrame:
+    """Stored trade rows with the unrounded capital after each trade."""
     ranked = closed.join(picks.select("ticker", "date", "rank"), ["ticker", "date"])
     sized = trades.compounding_ledger(ranked, by=by, order=["date", "rank", "ticker"], capital=strategy.capital,
                                       costs=strategy.costs, risk_col="risk")
     numbered = trades.number_trades(sized, by, ["date", "rank", "ticker"])
     out = numbered.withColumn("stop_loss", F.col("stop")).withColumn("slippage", F.lit(0.0))
     out = trades.round_money(out, MONEY)
-    return out.select(*by, *TRADE_COLUMNS).withColumn("shares", F.col("shares").cast("int"))
+    return out.select(*by, *TRADE_COLUMNS, "capital_after").withColumn("shares", F.col("shares").cast("int"))
 
 
 def orb_backtest(raw_bars: DataFrame, picks: DataFrame, strategy: Strategy = Strategy(),
@@ -91,11 +97,19 @@ def orb_backtest(raw_bars: DataFrame, picks: DataFrame, strategy: Strategy = Str
     """The main backtest for one parameter set: picks, breakout entry before the cutoff, percent
     bracket, first-touch exit and compounding sizing. Trades that nothing closes are dropped, unless
     the strategy closes them at the day's last bar."""
+    return continued_backtest(raw_bars, picks, strategy, start, end).drop("capital_after")
+
+
+def continued_backtest(raw_bars: DataFrame, picks: DataFrame, strategy: Strategy = Strategy(), start: dt.date | None = None,
+                       end: dt.date | None = None, capital: float | None = None, last_trade_id: int = 0) -> DataFrame:
+    """Trade rows with capital_after (not rounded), carrying on from an earlier run's capital and last trade."""
+    if capital is not None:
+        strategy = replace(strategy, capital=replace(strategy.capital, initial=capital))
     entered = candidate_setups(raw_bars, picks, strategy, start, end)
     bracketed = signals.with_bracket(entered, signals.PercentBracket(strategy.sl_pct, strategy.tp_mult))
     closed = signals.resolve_trades(bracketed, strategy.session, close_unclosed=strategy.close_unclosed).filter(F.col("reason_exit").isNotNull())
     run = closed.withColumn("run", F.lit(0))
-    return compound_closed(run, picks, strategy, ["run"]).drop("run")
+    return _compounded(run, picks, strategy, ["run"]).drop("run").withColumn("trade_id", F.col("trade_id") + last_trade_id)
 
 
 def round_trades(df: DataFrame) -> DataFrame:

@@ -139,6 +139,34 @@ def equal_weight_baseline(monthly: DataFrame, eligible: DataFrame, tickers: Data
     return j.select(*FOLD, round_half_even(F.coalesce(F.col("_pnl"), F.lit(0.0)) / F.col("_k")).alias("pnl"))
 
 
+def random_totals(monthly: DataFrame, eligible: DataFrame, tickers: DataFrame, draws: int = 10_000, seed: int = 1) -> DataFrame:
+    """What ``draws`` random pickers earned in each run: rows (run_id, totals), the totals in cents and in order.
+
+    A picker takes one ticker in each fold with eligible tickers, all fold tickers being equally likely, and
+    earns its test-month result, 0 if it was idle. The draw depends only on the seed, the run, the month
+    and the picker, never on how rows are spread.
+    """
+    live = eligible.select(*FOLD).distinct()
+    earned = _test_months(monthly).join(live, FOLD).groupBy(*FOLD).agg(
+        F.sort_array(F.collect_list(F.struct("ticker", round_half_even("_pnl").alias("pnl")))).alias("_earned"))
+    folds = live.join(earned, FOLD, "left").join(tickers.groupBy("run_id").agg(F.count(F.lit(1)).alias("_k")), "run_id")
+    drawn = folds.select("*", F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("_picker"))
+    place = F.pmod(F.xxhash64(F.lit(seed), *FOLD, "_picker"), F.col("_k")).cast("int")
+    totals = drawn.select("run_id", "_picker", F.coalesce(F.get("_earned.pnl", place), F.lit(0.0)).alias("_pnl")) \
+        .groupBy("run_id", "_picker").agg(round_half_even(F.sum("_pnl")).alias("_total"))
+    return totals.groupBy("run_id").agg(F.sort_array(F.collect_list("_total")).alias("totals"))
+
+
+def random_pick_baseline(summary: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each criterion's total beside those of random pickers: how many it beats, and their 5th, 50th and 95th percentile."""
+    n = F.size("totals")
+    beaten = F.size(F.filter("totals", lambda total: total < F.col("total_pnl")))
+    at = lambda share: F.get("totals", F.floor((n - 1) * share).cast("int"))
+    return summary.filter(F.col("criterion") != "baseline").join(totals, "run_id").select(
+        "run_id", "criterion", "total_pnl", (beaten * 100.0 / n).alias("beats_pct"), at(0.05).alias("random_low"),
+        at(0.5).alias("random_median"), at(0.95).alias("random_high"))
+
+
 def criteria_summary(oos: DataFrame, baseline: DataFrame) -> DataFrame:
     """Per run and criterion (and the baseline): months, total and mean P&L, up and down months,
     win %, and flags for the best and worst criterion (ties to the earlier criterion)."""

@@ -75,6 +75,48 @@ def load_select_backtest(spark: SparkSession, data_dir: str, strategy: Strategy
     return orb_backtest(spark, data_dir, strategy, store_dir=store_dir)
 
 
+ACCOUNT = "number int, folder string, through date, capital double, last_trade_id int"
+
+
+def resume_backtest(spark: SparkSession, data_dir: str, store_dir: str, end: dt.date | None = None,
+                    strategy: Strategy = STRATEGY) -> DataFrame:
+    """Carry the backtest of a store on over the dates after those it traded, up to ``end``.
+
+    The store keeps the trades of every run, and an account with a row for each: the last date it traded, the
+    capital then and the last trade's id. Trades count once their run is in the account, so a run that stopped
+    leaves nothing behind, and one without new dates changes nothing. Returns all trades with capital_after.
+    """
+    shared_dir(spark)
+    runs = read_parquet_if_present(spark, os.path.join(store_dir, "account"), ACCOUNT)
+    runs = sorted(runs.collect()) if runs is not None else []  # one row for each resume
+    last = runs[-1] if runs else None
+    start = last.through + dt.timedelta(days=1) if last else None
+    picks = daily_candidates(spark, data_dir, strategy.k, start, end, store_dir).checkpoint()
+    through = picks.agg(F.max("date")).first()[0]
+    if through is not None:
+        capital, trade_id = (last.capital, last.last_trade_id) if last else (strategy.capital.initial, 0)
+        folder = new_store_root(spark, "trades", os.path.join(store_dir, "account_trades"))
+        BT.continued_backtest(bar_source(spark, data_dir, store_dir), picks, strategy, start, through, capital, trade_id) \
+            .write.parquet(folder)
+        values = (F.lit(len(runs) + 1), F.lit(folder), F.lit(through), F.coalesce(F.max_by("capital_after", "trade_id"), F.lit(capital)),
+                  F.coalesce(F.max("trade_id"), F.lit(trade_id)))
+        names = [field.split()[0] for field in ACCOUNT.split(", ")]
+        record = spark.read.parquet(folder).agg(*[value.alias(name) for value, name in zip(values, names, strict=True)])
+        record.write.mode("append").parquet(os.path.join(store_dir, "account"))
+        runs.append(record.first())
+    if not runs:
+        return BT.continued_backtest(bar_source(spark, data_dir, store_dir), picks, strategy)
+    return spark.read.parquet(*[run.folder for run in runs])
+
+
+def backtest_resume(spark: SparkSession, data_dir: str, split: dt.date = dt.date(2024, 6, 30),
+                    store_dir: str | None = None) -> DataFrame:
+    """The main backtest up to ``split``, then carried on from what it stored."""
+    store_dir = store_dir or new_store_root(spark, "resumed")
+    resume_backtest(spark, data_dir, store_dir, split)
+    return resume_backtest(spark, data_dir, store_dir)
+
+
 def point_in_time_backtest(spark: SparkSession, data_dir: str, strategy: Strategy = STRATEGY,
                            store_dir: str | None = None) -> DataFrame:
     """Backtest in which each month trades only tickers selected from data before that month.
@@ -390,6 +432,7 @@ SELECT CAST(t.i AS INTEGER) AS trade_id, t.ticker, t.date, t.direction, t.entry_
 FROM t JOIN ledger l ON l.i = t.i"""
 
 ORB_BACKTEST_SQL = "WITH RECURSIVE " + SQL_LBARS + ", " + sql_scores() + SQL_PICKS + SQL_BACKTEST
+BACKTEST_RESUME_SQL = ORB_BACKTEST_SQL.replace("t.reason_exit\nFROM", "t.reason_exit, l.cap AS capital_after\nFROM")
 
 
 def sql_top_n(daily: str, by: str) -> str:

@@ -117,6 +117,13 @@ def relvol_screen(spark: SparkSession, data_dir: str, min_relvol: float | None =
     return screen(relative_volume(spark, data_dir), min_relvol, top_n)
 
 
+def relvol_portfolio(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """One account without margin that trades each day's most unusual openings side by side."""
+    from rangebreak.operators.relvol import cash_portfolio, relative_volume as rv, relvol_screen as screen
+    trades = study_trades(spark, data_dir, store_dir).withColumnRenamed("dir", "direction")
+    return cash_portfolio(screen(rv(opening_range(spark, data_dir, store_dir))), trades, costs=COSTS)
+
+
 def r_multiple_sweep(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """R-multiple statistics of the study trades under several relative-volume screens."""
     from rangebreak.operators.relvol import r_multiple_sweep as sweep

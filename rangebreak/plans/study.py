@@ -57,6 +57,10 @@ class Study:
     def baseline(self) -> DataFrame:
         return W.equal_weight_baseline(self.monthly, self.eligibility(), self.tickers)
 
+    def random_baseline(self, draws: int, seed: int) -> DataFrame:
+        totals = W.random_totals(self.monthly, self.eligibility(), self.tickers, draws, seed)
+        return W.random_pick_baseline(self.summary(), totals)
+
     def summary(self) -> DataFrame:
         return W.criteria_summary(self.out_of_sample(), self.baseline())
 
@@ -98,6 +102,11 @@ def criteria_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir).summary()
 
 
+def random_pick_baseline(spark: SparkSession, data_dir: str, draws: int = 10_000, seed: int = 1) -> DataFrame:
+    """Whether a selection criterion did better than luck: its total beside those of random monthly picks."""
+    return _stored(spark, data_dir).random_baseline(draws, seed)
+
+
 def criteria_study_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The whole study from the bars: all-symbol trades (as one run), folds, picks, out-of-sample
     results, baseline and the summary per criterion."""

@@ -41,6 +41,10 @@ BARS = _struct(("ticker", S), ("ts", TS), *_OHLC, ("volume", L), ("vwap", D), ("
 STORED_BARS = T.StructType([*BARS.fields, *_struct(("batch", S), ("landed_at", TS)).fields])
 DAILY = _struct(("ticker", S), ("date", DT), *_OHLC, ("volume", L), ("vwap", D))
 
+DAY_COUNTS = _struct(("ticker", S), ("date", DT), ("bars", L), ("first_ts", TS), ("last_ts", TS), ("volume", L),
+                     *[(name, L) for name in ("zero_volume", "bad_close", "high_below_low", "open_outside",
+                                              "close_outside", "null_vwap")])
+
 SCHEMAS: dict[str, T.StructType] = {
     "bar_feed": BAR_FEED,
     "daily_feed": DAILY_FEED,

@@ -14,10 +14,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rangebreak.config import Session
 from rangebreak.functions.timecols import local_date
-from rangebreak.operators.daily import DAILY_COLUMNS, DAILY_KEY
+from rangebreak.operators.daily import DAILY_KEY
 from rangebreak.sources.schemas import BARS, DAILY, STORED_BARS
 from rangebreak.sources.versions import MONTH as PART
 from rangebreak.sources.versions import VersionedMonths
@@ -101,10 +102,11 @@ def months_between(lo: dt.datetime, hi: dt.datetime) -> list[str]:
 
 
 class DailyTable:
-    """Daily bars keyed by ``(ticker, date)``, partitioned by month."""
+    """Rows keyed by ``(ticker, date)``, partitioned by month; daily bars unless ``schema`` says otherwise."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.files = spark, VersionedMonths(spark, path, DAILY)
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType = DAILY):
+        self.schema, self.columns = schema, schema.fieldNames()
+        self.spark, self.files = spark, VersionedMonths(spark, path, schema)
         shared_dir(spark)
 
     def exists(self) -> bool:
@@ -113,11 +115,11 @@ class DailyTable:
     def read(self, months: list[str] | None = None) -> DataFrame:
         stored = self.files.read(months)
         if stored is None:
-            return self.spark.createDataFrame([], DAILY).withColumn(PART, F.lit(None).cast("string"))
-        return stored.select(*DAILY_COLUMNS, PART)
+            return self.spark.createDataFrame([], self.schema).withColumn(PART, F.lit(None).cast("string"))
+        return stored.select(*self.columns, PART)
 
     def rows(self) -> DataFrame:
-        return self.read().select(*DAILY_COLUMNS)
+        return self.read().select(*self.columns)
 
     @staticmethod
     def _month(df: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ class DailyTable:
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Append rows whose key the table lacks; an existing row is never replaced."""
-        incoming = self._month(rows.select(*DAILY_COLUMNS))
+        incoming = self._month(rows.select(*self.columns))
         existing = self.read().join(F.broadcast(incoming.select(PART).distinct()), PART, "left_semi")
         new = incoming.join(existing.select(*DAILY_KEY), DAILY_KEY, "left_anti")
         self.files.write(new.repartition(PART), replace=False)
@@ -136,7 +138,7 @@ class DailyTable:
         ``rows`` replace existing rows of the same key; other rows of those months stay.
         Months are written whole to a new version, so rerunning the same replacement gives the same table.
         """
-        new = self._month(rows.select(*DAILY_COLUMNS)).checkpoint(eager=True)  # read three times below
+        new = self._month(rows.select(*self.columns)).checkpoint(eager=True)  # read three times below
         months = [row[PART] for row in new.select(PART).distinct().collect()]
         kept = self.read(months).join(new.select(*DAILY_KEY), DAILY_KEY, "left_anti")
         self.files.write(kept.unionByName(new).repartition(PART), replace=True)

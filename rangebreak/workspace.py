@@ -37,7 +37,6 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
-def new_store_root(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a write job, under the shared folder."""
-    root = os.path.join(shared_dir(spark), "stores", f"{job}-{uuid.uuid4().hex[:12]}")
-    return root
+def new_store_root(spark: SparkSession, job: str, parent: str | None = None) -> str:
+    """A fresh folder for one run of a write job, under ``parent`` or the shared folder."""
+    return os.path.join(parent or os.path.join(shared_dir(spark), "stores"), f"{job}-{uuid.uuid4().hex[:12]}")
