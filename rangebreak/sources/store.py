@@ -70,7 +70,7 @@ class BarStore:
         """Stored rows of the given months within ``[lo, hi]``: only those month folders are listed, and
         row groups outside the time range are skipped."""
         bound = [F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (lo, hi)]
-        return self.read(months).filter(F.col("ts").between(*bound))
+        return self.read(months).filter(F.col(PART).isin(months) & F.col("ts").between(*bound))
 
     def insert(self, rows: DataFrame, lo: dt.datetime, hi: dt.datetime) -> None:
         """Add ``rows`` (one per key, with ``batch`` and ``landed_at``), whose ``ts`` lie in ``[lo, hi]``.
