@@ -118,8 +118,9 @@ def train_language(labelled: DataFrame, training: LanguageTraining = LanguageTra
     key = F.xxhash64("text", F.lit("sample"))
     chosen = F.lit(False)
     for lang, size in sizes.items():
-        share = int(min(1.0, training.texts_per_lang / size) * 1_000_000)
-        chosen = chosen | ((F.col("lang") == lang) & (F.pmod(key, F.lit(1_000_000)) < share))
+        # Keys spread evenly over all 64-bit integers, so a sample of any share can be cut from them.
+        below = min(2**64 * training.texts_per_lang // size, 2**64) - 2**63 - 1
+        chosen = chosen | ((F.col("lang") == lang) & (key <= F.lit(below)))
     found = labelled.where(chosen).withColumn("key", key).mapInArrow(embed, "lang string, key long, vector array<float>") \
         .groupBy("lang").applyInPandas(lambda texts: _cluster(texts, training),
                                        "lang string, centroid array<float>, reach double") \

@@ -9,8 +9,10 @@ covers is reported when the log-likelihood ratio of the two models favours rando
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -78,8 +80,11 @@ def _pairs(string: str) -> np.ndarray:
     return (codes[:-1] * len(ALPHABET) + codes[1:])[both]
 
 
-def _outside(spans: list[Span], start: int, end: int) -> bool:
-    return all(end <= a or start >= b for a, _, b in spans)
+def _free(spans: list[Span]) -> Callable[[int, int], bool]:
+    """Whether a piece of text touches none of the spans, which are ordered by start."""
+    starts = [start for start, _, _ in spans]
+    reach = [0, *accumulate((end for _, _, end in spans), max)]  # how far the first spans reach
+    return lambda start, end: reach[bisect_left(starts, end)] <= start
 
 
 def train_secrets(docs: DataFrame, text_col: str = "text", training: SecretTraining = SecretTraining()) -> SecretModel:
@@ -93,7 +98,8 @@ def train_secrets(docs: DataFrame, text_col: str = "text", training: SecretTrain
         for piece in pieces(batches):
             for text in piece.column("text").to_pylist():
                 spans, values = pattern_spans(text)
-                words = [m[0] for m in _IDENTIFIER.finditer(text) if not spans or _outside(spans, *m.span())]
+                free = _free(spans)
+                words = [m[0] for m in _IDENTIFIER.finditer(text) if free(*m.span())]
                 for label, strings in ((0, values), (1, words)):
                     seen[label * size:][:size] += np.bincount(_pairs(" ".join(strings)), minlength=size)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(2 * size)), pa.array(seen)], ["pair", "n"])
@@ -111,10 +117,10 @@ def train_secrets(docs: DataFrame, text_col: str = "text", training: SecretTrain
 def find_secrets(text: str, model: SecretModel) -> tuple[list[Span], list[Span]]:
     """Pattern spans, and all spans: those and the strings that the models call random."""
     base, _ = pattern_spans(text)
-    found = []
+    free, found = _free(base), []
     for match in _STRING.finditer(text):
         start, end = match.span()
-        if text[start - 1:start].isalnum() or text[end:end + 1].isalnum() or not _outside(base, start, end):
+        if text[start - 1:start].isalnum() or text[end:end + 1].isalnum() or not free(start, end):
             continue  # part of a longer word in another script, or known already
         if len(set(match[0])) < model.least_distinct:
             continue
