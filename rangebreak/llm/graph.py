@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from rangebreak.workspace import new_store_root
 
+#: Has Spark delete the shuffle files of a query when it ends, not when the driver happens to collect garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def saved(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """Write rows to a fresh folder in the shared checkpoint folder and read them from there.
 
-    The work behind them is done once, and a lost executor costs no more than reading again.
+    The work behind them is done once, and a lost executor costs no more than reading again. Once the
+    rows are written, Spark deletes the shuffle files behind them.
     """
     path = f"{new_store_root(spark, name)}"
-    rows.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.parquet(path)
 
 
