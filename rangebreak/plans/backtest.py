@@ -366,8 +366,8 @@ WITH RECURSIVE t AS (
   SELECT run_id, i, trade_id, shares, net, cap + net FROM (
     SELECT *, side * (exit_price - entry_price) * shares - greatest(shares * 1e-2, 2e0) AS net FROM (
       SELECT t.run_id, t.i, t.trade_id, t.side, t.entry_price, t.exit_price, l.cap,
-             CAST(least(greatest(1, floor(l.cap * 1e-2 / t.risk)), greatest(1, floor(l.cap * 95e-2 / t.entry_price)))
-                  AS BIGINT) AS shares
+             CAST(least(greatest(1, floor(l.cap * 1e-2 / t.risk)), greatest(1, floor(l.cap * 95e-2 / t.entry_price)),
+                        9223372036854774784e0) AS BIGINT) AS shares
       FROM ledger l JOIN t ON t.run_id = l.run_id AND t.i = l.i + 1))
 )
 SELECT run_id, trade_id, shares, """ + sql_round("net") + """ AS pnl_net, cap AS capital_after

@@ -87,6 +87,15 @@ def test_compounding_a_long_run_is_linear(spark):
     assert last.n == 39_999 and time.time() - began < 60
 
 
+def test_compounding_goes_on_when_shares_reach_the_largest_bigint(spark):
+    trades = spark.range(8_000).select(
+        F.lit(1).alias("run"), F.col("id").alias("n"), F.lit("LONG").alias("direction"), F.lit(100.0).alias("entry_price"),
+        F.lit(102.0).alias("exit_price"), F.lit(1.0).alias("risk"))
+    before, last = compounding_ledger(trades, ["run"], ["n"]).orderBy(F.desc("n")).limit(2).collect()[::-1]
+    assert last.n == 7_999 and before.shares == last.shares == 2**63 - 1024
+    assert last.pnl_gross == 2.0 * last.shares and last.capital_after == before.capital_after + last.pnl_net
+
+
 def test_strategy_can_close_trades_at_the_last_bar(spark, data):
     closed = backtest.orb_backtest(spark, data, Strategy(close_unclosed=True))
     assert closed.count() >= backtest.orb_backtest(spark, data).count()
