@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from rangebreak.llm import token_alignment, token_shards
 from rangebreak.llm.queries import tokenizer_file
 from rangebreak.llm.wavelet import BLOCK, WaveletMatrix
+from rangebreak.llm.word_encoder import WordEncoder, word_encoder
 
 DOCS = "doc_id long, text string, id string, page int, number int"  # extra columns with names the operators use inside
 TEXTS = ["plain words, twice: plain words", None, "", " ", "\n\n", "two  spaces\n and\tmore ", "été 日本語 😀", "x" * 20_000,
@@ -39,6 +40,27 @@ def table(spark, texts):
     return spark.createDataFrame([(i, text, "other", 0, 0) for i, text in enumerate(texts)], DOCS).repartition(3)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*"ab Zé×÷ 19.,'\"( \n\t\r\x1c\x85\xa0\u2003\u3000日😀—Я\u0301²ªµ", "'s", "'ll", "<|endoftext|>"])).map("".join), max_size=4))
+def test_words_encoded_on_their_own_give_the_tokens_of_the_text(definition, plain, texts):
+    assert [ids.tolist() for ids in word_encoder(definition).encode(texts)] == [plain(text).ids for text in texts]
+
+
+def test_a_word_is_encoded_once_whatever_stands_beside_it(definition):
+    merged = []
+
+    class Model:
+        def tokenize(self, letters):
+            merged.append(letters)
+            return model.tokenize(letters)
+
+    encoder = WordEncoder(definition)
+    model, encoder._model = encoder._model, Model()
+    encoder.encode(["a word, a word. a word; a word\nand été.\nand été,\nand (word) word"])
+    encoder.encode(["a word! a word\tand"])
+    assert len(merged) == len(set(merged))
+
+
 @settings(deadline=None, max_examples=40)
 @given(st.lists(st.integers(0, 20), max_size=3 * BLOCK), st.integers(0, 31))
 def test_wavelet_matrix_answers_like_the_sequence_itself(numbers, wanted):
