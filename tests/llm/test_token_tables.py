@@ -61,6 +61,13 @@ def test_a_word_is_encoded_once_whatever_stands_beside_it(definition):
     assert len(merged) == len(set(merged))
 
 
+def test_a_word_is_aligned_once_whatever_stands_beside_it(definition):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        aligner = token_alignment.Aligner(definition, file.read())
+    aligner.align(["word, word. word; word! word\nand and, and"], True)
+    assert {len(key) for key in aligner._known} == {12}  # an id of each tokenizer and what divides them
+
+
 @settings(deadline=None, max_examples=40)
 @given(st.lists(st.integers(0, 20), max_size=3 * BLOCK), st.integers(0, 31))
 def test_wavelet_matrix_answers_like_the_sequence_itself(numbers, wanted):
